@@ -1,0 +1,25 @@
+"""DuckDB SQL stating what the batch jobs return, one file per job.
+
+Each file in ``sql/`` is named after the job it specifies and runs over
+the landed tables registered as views under their table names. The tests
+compare every job with its statement.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def sql_for(job: str) -> str:
+    """The statement for one job."""
+    return resources.files(__package__).joinpath("sql", f"{job}.sql").read_text(encoding="utf-8")
+
+
+def all_sql() -> dict[str, str]:
+    """Every statement, keyed by job name."""
+    folder = resources.files(__package__).joinpath("sql")
+    return {
+        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
+        for entry in sorted(folder.iterdir(), key=lambda e: e.name)
+        if entry.name.endswith(".sql")
+    }
