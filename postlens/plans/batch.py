@@ -8,11 +8,13 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import domains
-from postlens.operators import boards, hashtags, ingest, records, results
+from postlens.operators import approx, boards, classify, hashtags, ingest, records, results
 from postlens.sources import tables, topics, workspace
 
 TOP_K = domains.SNAPSHOT_SIZES[domains.HASHTAG]
@@ -182,3 +184,107 @@ def dashboard_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def board_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The affected board after each valid result message."""
     return boards.board_history(_messages(spark, tables_dir))
+
+
+# Classification ---------------------------------------------------------------
+
+# Hand labels from this time on are held out to measure the learned
+# classifiers; only earlier labels train them.
+HOLDOUT_FROM = dt.datetime(2026, 12, 3, tzinfo=dt.timezone.utc)
+
+# Public pretrained models the dashboard's topic and emotion boards are built for.
+PRETRAINED_MODELS = {
+    domains.CLASSIFICATION: "jonaskoenig/topic_classification_04",
+    domains.EMOTION: "j-hartmann/emotion-english-distilroberta-base",
+}
+
+
+def _learned(spark: SparkSession, tables_dir: str, kind: str, column: str):
+    posts = classify.post_texts_by_id(tables.tweet_records(spark, tables_dir))
+    training = classify.usable_labels(tables.tweet_labels(spark, tables_dir), posts, kind, column)
+    model = classify.LearnedClassifier.fit(training, kind, trained_before=HOLDOUT_FROM)
+    return posts, model
+
+
+def topic_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post labelled with a topic by the classifier learned from hand labels."""
+    posts, model = _learned(spark, tables_dir, domains.CLASSIFICATION, "topic")
+    return model.label(posts, "topic").select("id", "topic")
+
+
+def emotion_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post labelled with an emotion by the classifier learned from hand labels."""
+    posts, model = _learned(spark, tables_dir, domains.EMOTION, "emotion")
+    return model.label(posts, "emotion").select("id", "emotion")
+
+
+def topic_distribution_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per topic of the learned classifier, as the topic board shows them."""
+    return classify.label_distribution(topic_classify(spark, tables_dir), domains.CLASSIFICATION, "topic")
+
+
+def emotion_distribution_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per emotion of the learned classifier, as the emotion board shows them."""
+    return classify.label_distribution(emotion_classify(spark, tables_dir), domains.EMOTION, "emotion")
+
+
+def _pretrained_or_learned(spark: SparkSession, tables_dir: str, kind: str, column: str, texts: DataFrame,
+                           output_col: str) -> DataFrame:
+    """Label texts with the public pretrained model when it can be loaded,
+    else with the classifier learned from the hand labels."""
+    if classify.pretrained_available():
+        return classify.classify_batched(texts, classify.huggingface_loader(PRETRAINED_MODELS[kind]), output_col)
+    classify.log.warning("pretrained %s model unavailable; using the classifier learned from hand labels", kind)
+    _, model = _learned(spark, tables_dir, kind, column)
+    return model.label(texts, output_col)
+
+
+def topic_classify_pretrained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post labelled with the top topic of the pretrained topic model."""
+    posts = classify.post_texts_by_id(tables.tweet_records(spark, tables_dir))
+    return _pretrained_or_learned(spark, tables_dir, domains.CLASSIFICATION, "topic", posts, "topic").select("id", "topic")
+
+
+def emotion_classify_pretrained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post labelled with the top emotion of the pretrained emotion model."""
+    posts = classify.post_texts_by_id(tables.tweet_records(spark, tables_dir))
+    return _pretrained_or_learned(spark, tables_dir, domains.EMOTION, "emotion", posts, "emotion").select(
+        "id", "emotion"
+    )
+
+
+def _record_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.post_texts(tables.tweet_records(spark, tables_dir)).where(F.col("text").isNotNull())
+
+
+def topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per topic the model assigns, over every distinct post record."""
+    labelled = _pretrained_or_learned(
+        spark, tables_dir, domains.CLASSIFICATION, "topic", _record_texts(spark, tables_dir), "classification_result"
+    )
+    return classify.label_counts(labelled, "classification_result")
+
+
+def emotion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per emotion the model assigns, over every distinct post record."""
+    labelled = _pretrained_or_learned(
+        spark, tables_dir, domains.EMOTION, "emotion", _record_texts(spark, tables_dir), "emotion_result"
+    )
+    return classify.label_counts(labelled, "emotion_result")
+
+
+# Bounded-memory statistics ------------------------------------------------------
+
+
+def _tag_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hashtags.tag_occurrences(hashtags.record_tags(tables.tweet_records(spark, tables_dir)))
+
+
+def hashtag_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact tag occurrences and an estimate of the distinct tags."""
+    return approx.distinct_tags(_tag_occurrences(spark, tables_dir))
+
+
+def hashtag_topk_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-10 tags in bounded memory."""
+    return approx.approx_top_tags(_tag_occurrences(spark, tables_dir), TOP_K)
