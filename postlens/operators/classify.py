@@ -69,7 +69,7 @@ def usable_labels(hand_labels: DataFrame, posts: DataFrame, kind: str, column: s
     return named.where(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double")).join(posts, "id")
 
 
-def text_pipeline(max_iter: int = 100, reg_param: float = 0.01) -> Pipeline:
+def text_pipeline(max_iter: int = 20, reg_param: float = 0.003) -> Pipeline:
     """Features and model of the learned classifier, reading column ``text``."""
     return Pipeline(
         stages=[

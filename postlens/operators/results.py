@@ -32,7 +32,12 @@ def decode_messages(records: DataFrame) -> DataFrame:
     """Every distinct message with its decoding: topic, partition, offset,
     kind, counts (ordered map; null unless valid) and reason (null when the
     message is valid, else the first problem found)."""
-    msgs = distinct_records(records, "value")
+    return decode_columns(distinct_records(records, "value"))
+
+
+def decode_columns(msgs: DataFrame) -> DataFrame:
+    """Decode rows that are already one per message (see ``decode_messages``);
+    usable on a stream after streaming de-duplication."""
     content = M.json_string_content(F.col("value"))
     prefix = M.prefix_of(content)
     payload = M.payload_of(content)
