@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens import domains
+from postlens import domains, schemas
 from postlens.operators import approx, boards, classify, hashtags, ingest, records, results
 from postlens.sources import tables, topics, workspace
 
@@ -106,13 +106,19 @@ def result_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Feed ingest ----------------------------------------------------------------
 
 
+POST_COLUMNS = ["line_id", "id", "text", "edit_history_tweet_ids"]
+
+
+def backfill(lines: DataFrame, path: str) -> DataFrame:
+    """Re-ingest feed lines into the post table at ``path``, replacing
+    whatever an earlier run left there; returns the table read back."""
+    ingest.unwrap_envelopes(lines).select(*POST_COLUMNS).write.mode("overwrite").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def feed_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-ingest all landed feed lines as a batch, replacing earlier output."""
-    posts = ingest.unwrap_envelopes(tables.feed_lines(spark, tables_dir))
-    out = workspace.run_folder(spark, "feed-backfill")
-    columns = ["line_id", "id", "text", "edit_history_tweet_ids"]
-    posts.select(*columns).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return backfill(tables.feed_lines(spark, tables_dir), workspace.run_folder(spark, "feed-backfill"))
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,9 +132,16 @@ def ingest_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_ingest_capped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed ingest that stops after the first 399 messages."""
+    """Feed ingest that stops after the first 399 messages: their posts are
+    published to a posts folder as records and read back."""
     first = ingest.first_messages(tables.feed_lines(spark, tables_dir))
-    return ingest.unwrap_envelopes(first).select("line_id", "id", "text", "edit_history_tweet_ids")
+    posts = topics.FolderTopic(workspace.run_folder(spark, "feed-ingest-capped"))
+    posts.write(ingest.post_records(ingest.unwrap_envelopes(first)))
+    value = F.from_json(F.col("value").cast("string"), schemas.POST)
+    return posts.read(spark).select(
+        F.col("offset").alias("line_id"), value["id"].alias("id"), value["text"].alias("text"),
+        value["edit_history_tweet_ids"].alias("edit_history_tweet_ids"),
+    )
 
 
 def feed_hashtag_top10(spark: SparkSession, tables_dir: str) -> DataFrame:

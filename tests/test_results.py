@@ -89,3 +89,13 @@ def test_board_history_label_rows(spark, sf001):
     per_message = hist.where("kind <> 'hashtag'").groupBy("topic", "partition", "offset", "kind").count()
     sizes = {r.kind: r["count"] for r in per_message.select("kind", "count").distinct().collect()}
     assert sizes == {"classification": 10, "emotion": 7}
+
+
+def test_backfill_twice_replaces_output(spark, odd_dir, tmp_path):
+    from postlens.sources import tables
+
+    lines = tables.feed_lines(spark, odd_dir)
+    path = str(tmp_path / "posts")
+    first = sorted(map(tuple, batch.backfill(lines, path).collect()), key=repr)
+    second = sorted(map(tuple, batch.backfill(lines, path).collect()), key=repr)
+    assert first == second and len(first) > 0
