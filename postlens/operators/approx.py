@@ -1,7 +1,8 @@
 """Bounded-memory hashtag statistics for feeds with very many distinct tags.
 
-* Distinct tags: a HyperLogLog++ sketch (``approx_count_distinct``), one
-  fixed-size register array per task, merged once.
+* Distinct tags: an HLL sketch (``hll_sketch_agg``), one fixed-size
+  register array per task, merged once; sketches are mergeable, so
+  per-period sketches can be stored and unioned later.
 * Top-k tags: every task keeps a Misra-Gries summary of at most
   ``capacity`` counters over its own tags (memory bounded by capacity plus
   one Arrow batch). Summaries merge by adding counters; any tag with more
@@ -21,17 +22,22 @@ from pyspark.sql import functions as F
 
 from postlens.operators.hashtags import top_k
 
-# Relative standard deviation of the distinct-count sketch (2^16 registers).
-DISTINCT_RSD = 0.005
+# log2 of the HLL sketch size: 2^16 buckets, about 0.4% standard error.
+DISTINCT_LG_K = 16
 # Counters per task summary: the guaranteed error is N / (capacity + 1).
 SUMMARY_CAPACITY = 4096
 
 
-def distinct_tags(occurrences: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """occurrences (exact tag occurrences) and distinct_tags (estimate)."""
+def distinct_tags(occurrences: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """occurrences (exact tag occurrences) and distinct_tags (estimate).
+
+    The HLL sketch skips empty strings, so every tag is fed with a leading
+    ``#``: the empty tag is a real tag and must be counted.
+    """
+    sketch = F.hll_sketch_agg(F.concat(F.lit("#"), F.col("word")), lg_k)
     return occurrences.agg(
         F.count(F.lit(1)).alias("occurrences"),
-        F.approx_count_distinct("word", rsd).alias("distinct_tags"),
+        F.hll_sketch_estimate(sketch).alias("distinct_tags"),
     )
 
 

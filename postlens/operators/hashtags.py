@@ -16,14 +16,25 @@ from postlens.functions import posts as P
 from postlens.operators.records import distinct_records
 
 
+def explode_values(df: DataFrame, array: Column, name: str, *keep: str) -> DataFrame:
+    """One row per non-null element of ``array``, as column ``name``.
+
+    The outer generator plus a null filter gives the rows of ``explode``
+    without the ``size(array) > 0`` filter Spark would infer for ``explode``
+    and push below the de-duplication, where it would evaluate the whole
+    parse-split-clean chain a second time for every record.
+    """
+    rows = df.select(*keep, F.explode_outer(array).alias(name))
+    return rows.where(F.col(name).isNotNull())
+
+
 def tokenize(texts: DataFrame, id_cols=("partition", "offset")) -> DataFrame:
     """One row per space-separated token: id columns, pos (0-based), token.
 
     Empty text gives one empty token; null text gives none.
     """
-    return texts.select(
-        *id_cols, F.posexplode(H.tokens(F.col("text"))).alias("pos", "token")
-    ).withColumn("pos", F.col("pos").cast("bigint"))
+    rows = texts.select(*id_cols, F.posexplode_outer(H.tokens(F.col("text"))).alias("pos", "token"))
+    return rows.where(F.col("pos").isNotNull()).withColumn("pos", F.col("pos").cast("bigint"))
 
 
 def hashtag_tokens(texts: DataFrame, id_cols=("partition", "offset")) -> DataFrame:
@@ -48,12 +59,12 @@ def record_tags(records: DataFrame) -> DataFrame:
 
 def tag_occurrences(tagged: DataFrame, *keep: str) -> DataFrame:
     """One row per tag occurrence (``word``) from a ``tags`` array column."""
-    return tagged.select(*keep, F.explode("tags").alias("word"))
+    return explode_values(tagged, F.col("tags"), "word", *keep)
 
 
 def text_tags(texts: DataFrame, *keep: str) -> DataFrame:
     """One row per tag occurrence (``word``) of a ``text`` column."""
-    return texts.select(*keep, F.explode(H.tags(F.col("text"))).alias("word"))
+    return explode_values(texts, H.tags(F.col("text")), "word", *keep)
 
 
 def count_tags(occurrences: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from postlens import domains
 from postlens.functions import hashtags as H
 from postlens.functions import posts as P
-from postlens.operators.hashtags import top_k
+from postlens.operators.hashtags import tag_occurrences, top_k
 from postlens.operators.records import RECORD_KEY
 from postlens.operators.results import encode_snapshots
 from postlens.streaming import runner
@@ -37,7 +37,7 @@ def hashtag_count_stream(records: DataFrame) -> DataFrame:
     """All-time tag occurrences over a record stream: word, count."""
     text = P.parse_post(F.col("value"))["text"]
     tagged = distinct_record_stream(records, H.tags(text).alias("tags"))
-    return tagged.select(F.explode("tags").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return tag_occurrences(tagged).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def label_count_stream(records: DataFrame, labeler: Callable[[DataFrame, str], DataFrame], label_col: str
