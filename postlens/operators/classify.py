@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import importlib.util
 import logging
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 
 # Hashed feature space of the learned classifier.
 NUM_FEATURES = 1 << 14
+# Training rows per partition of the learned classifier's input.
+TRAIN_ROWS_PER_PARTITION = 50_000
 # Mentions, hashtags and links carry no topic or emotion of their own.
 NOISE_TOKENS = r"(^|\s)[@#]\S*|https?://\S*"
 
@@ -98,10 +101,19 @@ class LearnedClassifier:
         """Train on usable labels (optionally only those labelled before a time)."""
         if trained_before is not None:
             training = training.where(F.col("labeled_at") < F.lit(trained_before))
-        if training.isEmpty():
-            log.warning("no usable %s labels to learn from; every post gets the first label", kind)
-            return cls(kind, None)
-        return cls(kind, text_pipeline().fit(_clean(training.select("text", "label"))))
+        training = _clean(training.select("text", "label")).persist()
+        try:
+            n = training.count()
+            if n == 0:
+                log.warning("no usable %s labels to learn from; every post gets the first label", kind)
+                return cls(kind, None)
+            # Every optimizer iteration is one pass over the training set;
+            # partitions sized to the row count keep a pass from scheduling
+            # far more tasks than the data needs.
+            parts = max(1, min(training.rdd.getNumPartitions(), math.ceil(n / TRAIN_ROWS_PER_PARTITION)))
+            return cls(kind, text_pipeline().fit(training.coalesce(parts)))
+        finally:
+            training.unpersist()
 
     def label(self, texts: DataFrame, output_col: str) -> DataFrame:
         """Add ``output_col`` with the predicted label; other columns kept."""

@@ -26,25 +26,10 @@ def _trimmed() -> Column:
     return P.trim_whitespace(F.col("raw"))
 
 
-def _classified(lines: DataFrame) -> DataFrame:
-    """Distinct lines with their trimmed text and top-level member names."""
-    raw = _trimmed()
-    data = F.get_json_object(raw, "$.data")
-    return (
-        lines.select("line_id", "received_at", "raw")
-        .distinct()
-        .select(
-            "line_id",
-            "received_at",
-            raw.alias("trimmed"),
-            P.object_keys(raw).alias("keys"),
-            P.object_keys(data).isNotNull().alias("data_is_object"),
-        )
-    )
-
-
-def _reason(trimmed: Column, keys: Column, data_is_object: Column) -> Column:
+def _reason(trimmed: Column) -> Column:
     """Why a line yields no post (null when it yields one)."""
+    keys = P.object_keys(trimmed)
+    data_is_object = P.object_keys(F.get_json_object(trimmed, "$.data")).isNotNull()
 
     def has(name: str) -> Column:
         return F.array_contains(keys, F.lit(name))
@@ -57,51 +42,63 @@ def _reason(trimmed: Column, keys: Column, data_is_object: Column) -> Column:
     )
 
 
+def _distinct_lines(lines: DataFrame, *derived: Column) -> DataFrame:
+    """One row per line_id with columns derived from its raw text.
+
+    A line landed twice is a copy, so its derived values agree; deriving
+    before the hash ``distinct`` keeps the raw text out of the shuffle.
+    """
+    return lines.select("line_id", *derived).distinct()
+
+
 def unwrap_envelopes(lines: DataFrame) -> DataFrame:
     """One row per line that yields a post: line_id, received_at, id, text,
     edit_history_tweet_ids, and ``data`` (the post object as JSON text, all
     of its members kept, ready to be published as a record value)."""
-    c = _classified(lines)
-    reason = _reason(F.col("trimmed"), F.col("keys"), F.col("data_is_object"))
-    post = F.from_json(F.col("trimmed"), schemas.ENVELOPE)["data"]
-    return c.where(reason.isNull()).select(
-        "line_id",
-        "received_at",
+    trimmed = _trimmed()
+    post = F.from_json(trimmed, schemas.ENVELOPE)["data"]
+    yields = _reason(trimmed).isNull()
+    return _distinct_lines(
+        lines.where(yields),
+        F.col("received_at"),
         post["id"].alias("id"),
         post["text"].alias("text"),
         post["edit_history_tweet_ids"].alias("edit_history_tweet_ids"),
-        F.get_json_object(F.col("trimmed"), "$.data").alias("data"),
+        F.get_json_object(trimmed, "$.data").alias("data"),
     )
 
 
 def feed_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that yield no post: line_id, reason (blank, not_json, error,
     no_data; the first that applies)."""
-    c = _classified(lines)
-    reason = _reason(F.col("trimmed"), F.col("keys"), F.col("data_is_object"))
-    return c.select("line_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return _distinct_lines(lines, _reason(_trimmed()).alias("reason")).where(F.col("reason").isNotNull())
 
 
 def ingest_count(lines: DataFrame) -> DataFrame:
     """Totals over all lines: lines, messages (non-blank), posts (yielding)."""
-    c = _classified(lines)
-    reason = _reason(F.col("trimmed"), F.col("keys"), F.col("data_is_object"))
-    return c.agg(
+    trimmed = _trimmed()
+    flags = _distinct_lines(
+        lines,
+        (trimmed != "").alias("is_message"),
+        _reason(trimmed).isNull().alias("yields_post"),
+    )
+    return flags.agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("trimmed") != "", F.lit(1))).alias("messages"),
-        F.count(F.when(reason.isNull(), F.lit(1))).alias("posts"),
+        F.count(F.when(F.col("is_message"), F.lit(1))).alias("messages"),
+        F.count(F.when(F.col("yields_post"), F.lit(1))).alias("posts"),
     )
 
 
 def first_messages(lines: DataFrame, n: int = API_MESSAGE_QUOTA) -> DataFrame:
-    """The first ``n`` messages (non-blank lines) in ascending line_id.
+    """The lines of the first ``n`` messages (non-blank lines) in ascending
+    line_id. A message that yields no post still uses up its place.
 
-    A message that yields no post still uses up its place. The limit is the
-    feature here: ``orderBy`` + ``limit`` keeps n rows per task and merges
-    them once, never sorting the whole feed.
+    Only line ids are de-duplicated and ranked (``orderBy`` + ``limit``
+    keeps n ids per task and merges them once); the n chosen ids, a
+    broadcast of proven size, then select their lines.
     """
-    distinct = lines.select("line_id", "received_at", "raw").distinct()
-    return distinct.where(_trimmed() != "").orderBy("line_id").limit(n)
+    ids = lines.where(_trimmed() != "").select("line_id").distinct().orderBy("line_id").limit(n)
+    return lines.join(F.broadcast(ids), "line_id", "left_semi")
 
 
 def post_records(posts: DataFrame, topic: str = domains.POSTS_TOPIC, partition: int = 0) -> DataFrame:

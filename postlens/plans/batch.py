@@ -189,9 +189,14 @@ def emotion_board(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three current boards, also written as three board tables."""
-    msgs = _messages(spark, tables_dir)
-    out = workspace.run_folder(spark, "dashboard-boards")
-    return boards.write_boards(boards.dashboard_boards(msgs), out)
+    # The decoded log feeds three boards; it is one row per message, small
+    # next to the post tables, so it is decoded once and kept for the write.
+    msgs = _messages(spark, tables_dir).persist()
+    try:
+        out = workspace.run_folder(spark, "dashboard-boards")
+        return boards.write_boards(boards.dashboard_boards(msgs), out)
+    finally:
+        msgs.unpersist()
 
 
 def board_history(spark: SparkSession, tables_dir: str) -> DataFrame:
