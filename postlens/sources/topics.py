@@ -61,6 +61,15 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(schemas.RECORD).parquet(self.path).select(*RECORD_COLUMNS)
 
+    def write_stream(self, records: DataFrame, checkpoint: str, topic: str | None = None, partition: int = 0,
+                     trigger: dict | None = None):
+        """Append a record stream continuously; the parquet sink's commit log
+        lands each micro-batch once. Rows without an ``offset`` column get
+        ``monotonically_increasing_id`` offsets (unique within the batch)."""
+        out = _as_records(records, topic, partition, F.monotonically_increasing_id())
+        writer = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+        return writer.trigger(**(trigger or {"availableNow": True})).start(self.path)
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(schemas.RECORD)
         if self.max_files_per_trigger:
@@ -112,6 +121,19 @@ class KafkaTopic:
             writer = writer.option("topic", topic)
         writer.save()
 
+    def write_stream(self, records: DataFrame, checkpoint: str, topic: str | None = None, trigger: dict | None = None,
+                     **_: object):
+        """Append a record stream to the topic continuously (``key``, ``value``
+        and optional ``topic``/``partition`` columns)."""
+        cols = [c for c in ("key", "value", "topic", "partition") if c in records.columns]
+        writer = (
+            records.select(*cols).writeStream.format("kafka").outputMode("append")
+            .option("kafka.bootstrap.servers", self.bootstrap_servers).option("checkpointLocation", checkpoint)
+        )
+        if topic is not None:
+            writer = writer.option("topic", topic)
+        return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+
     def write_batch(self, records: DataFrame, batch_id: int, topic: str | None = None, **_: object) -> None:
         """Publish one stream micro-batch (at-least-once: a replayed batch
         is sent again and readers de-duplicate on content)."""

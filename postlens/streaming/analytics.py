@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from postlens import domains
 from postlens.functions import hashtags as H
 from postlens.functions import posts as P
-from postlens.operators.hashtags import tag_occurrences, top_k
+from postlens.operators.hashtags import ranking_order, tag_occurrences, top_k
 from postlens.operators.records import RECORD_KEY
 from postlens.operators.results import encode_snapshots
 from postlens.streaming import runner
@@ -57,22 +57,27 @@ class SnapshotPublisher:
     and (3) publishes one ``"<kind>_result@@{...}"`` message for the
     trigger to the kind's result topic. Every write is keyed by the batch
     id, so a replayed trigger rewrites its own output instead of adding to it.
+    With ``console_rows`` it also prints that many rows of the sorted table.
     """
 
     def __init__(self, kind: str, key: str, topic_sink, counts_path: str | None = None,
-                 snapshots_path: str | None = None, k: int | None = None):
+                 snapshots_path: str | None = None, k: int | None = None, console_rows: int = 0):
         self.kind = kind
         self.key = key
         self.sink = topic_sink
         self.counts_path = counts_path
         self.snapshots_path = snapshots_path
         self.k = k or domains.SNAPSHOT_SIZES[kind]
+        self.console_rows = console_rows
 
     def __call__(self, counts: DataFrame, batch_id: int) -> None:
         counts = counts.persist()
         try:
             if self.counts_path:
                 counts.write.mode("overwrite").parquet(self.counts_path)
+            if self.console_rows:
+                # Operator view: the sorted count table, untruncated text.
+                counts.orderBy(*ranking_order(self.key)).show(self.console_rows, truncate=False)
             snapshot = top_k(counts, self.k, self.key).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             snapshot = snapshot.persist()
             if self.snapshots_path:

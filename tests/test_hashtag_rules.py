@@ -68,3 +68,40 @@ def test_post_json_rule(spark):
     got = {r.i: r.text for r in df.select("i", P.parse_post(F.col("v"))["text"].alias("text")).collect()}
     for i, (_, expected) in enumerate(JSON_CASES):
         assert got[i] == expected, JSON_CASES[i]
+
+
+# Brute-force statement of the rule, for the property test below.
+def _python_tags(text):
+    if text is None:
+        return []
+    return [
+        "".join(c for c in tok if (c.isascii() and c.isalnum()) or c == "_")
+        for tok in text.split(" ")
+        if "#" in tok.replace("#_", "")
+    ]
+
+
+ALPHABET = "#_ aZ9é\n\tسلام😀.,/:!"
+
+
+def test_tags_match_brute_force_on_random_texts(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts_strategy = st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=25)), min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None)
+    @given(texts_strategy)
+    def check(texts):
+        df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+        got = {r.i: (r.tags or []) for r in df.select("i", H.tags(F.col("text")).alias("tags")).collect()}
+        for i, text in enumerate(texts):
+            assert got[i] == _python_tags(text), text
+        tokens = {
+            (r.offset, r.pos): r.token
+            for r in hashtags.tokenize(df.select(F.lit(0).alias("partition"), F.col("i").alias("offset"), "text")).collect()
+        }
+        want = {(i, p): tok for i, t in enumerate(texts) if t is not None for p, tok in enumerate(t.split(" "))}
+        assert tokens == want
+
+    check()

@@ -111,3 +111,20 @@ def test_publisher_message_format(spark, tmp_path):
     value = sink.read(spark).select(F.col("value").cast("string")).first()[0]
     assert value == "\"hashtag_result@@{'hi': 5, '11': 3, '': 1}\""
     assert os.path.isdir(sink.path)
+
+
+def test_folder_topic_stream_append_lands_each_batch_once(spark, odd_records, tmp_path):
+    src = _folder(tmp_path, "records")
+    _split(odd_records, src, 3)
+    sink = topics.FolderTopic(_folder(tmp_path, "copy"))
+    stream = topics.FolderTopic(src, max_files_per_trigger=1).read_stream(spark)
+    runner.drain(sink.write_stream(stream, _folder(tmp_path, "ck")))
+    assert sink.read(spark).count() == odd_records.count()
+
+
+def test_publisher_prints_sorted_table(spark, tmp_path, capsys):
+    counts = spark.createDataFrame([("b", 1), ("a", 2)], "word string, count long")
+    sink = topics.FolderTopic(_folder(tmp_path, "t1"))
+    analytics.SnapshotPublisher("hashtag", "word", sink, console_rows=5)(counts, 0)
+    printed = capsys.readouterr().out
+    assert printed.index("|a   |2    |") < printed.index("|b   |1    |")
