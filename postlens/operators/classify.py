@@ -143,6 +143,50 @@ def label_distribution(labelled: DataFrame, kind: str, label_col: str) -> DataFr
     )
 
 
+def evaluation_table(scored: DataFrame, kind: str) -> DataFrame:
+    """Per domain label of held-out rows (``truth``, ``predicted``): kind,
+    position, label, support, predicted, correct."""
+    from postlens.operators.boards import domain_frame
+
+    support = scored.groupBy(F.col("truth").alias("label")).agg(
+        F.count(F.lit(1)).alias("support"),
+        F.count(F.when(F.col("truth") == F.col("predicted"), F.lit(1))).alias("correct"),
+    )
+    predicted = scored.groupBy(F.col("predicted").alias("label")).agg(F.count(F.lit(1)).alias("predicted"))
+    domain = domain_frame(scored.sparkSession, kind)
+    zero = F.lit(0).cast("bigint")
+    return (
+        domain.join(support, "label", "left")
+        .join(predicted, "label", "left")
+        .select(
+            F.lit(kind).alias("kind"),
+            "position",
+            "label",
+            F.coalesce(F.col("support"), zero).alias("support"),
+            F.coalesce(F.col("predicted"), zero).alias("predicted"),
+            F.coalesce(F.col("correct"), zero).alias("correct"),
+        )
+    )
+
+
+def agreement(hand_labels: DataFrame, kind: str, column: str) -> DataFrame:
+    """Posts with at least two usable label rows and how many of them have
+    a single label across those rows: kind, posts, agreeing."""
+    rows = hand_labels.select("id", "annotator", "labeled_at", label_index(F.col(column), kind).alias("label"))
+    per_post = (
+        rows.where(F.col("label").isNotNull())
+        .distinct()
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("labels"))
+        .where(F.col("n") >= 2)
+    )
+    return per_post.agg(
+        F.lit(kind).alias("kind"),
+        F.count(F.lit(1)).alias("posts"),
+        F.count(F.when(F.col("labels") == 1, F.lit(1))).alias("agreeing"),
+    )
+
+
 # Pretrained models through batched inference -----------------------------------
 
 

@@ -112,6 +112,17 @@ def utc_day(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("bigint")
 
 
+def _record_tags() -> Column:
+    return H.tags(P.parse_post(F.col("value"))["text"])
+
+
+def daily_tags(records: DataFrame) -> DataFrame:
+    """One row per tag occurrence of the distinct records: day (UTC days
+    since the epoch), word."""
+    tagged = distinct_records(records, utc_day(F.col("timestamp")).alias("day"), _record_tags().alias("tags"))
+    return tag_occurrences(tagged, "day")
+
+
 def daily_snapshots(records: DataFrame, k: int = 10) -> DataFrame:
     """Running top-k tags after each UTC day of records, as a replay.
 
@@ -124,8 +135,7 @@ def daily_snapshots(records: DataFrame, k: int = 10) -> DataFrame:
     up to the tag's next day. The result has at most one row per tag and
     batch before the per-batch top-k.
     """
-    text = P.parse_post(F.col("value"))["text"]
-    tagged = distinct_records(records, utc_day(F.col("timestamp")).alias("day"), H.tags(text).alias("tags"))
+    tagged = distinct_records(records, utc_day(F.col("timestamp")).alias("day"), _record_tags().alias("tags"))
     days = tagged.select("day").distinct()
     # One row per day present: its batch id and the number of batches.
     batches = days.select(

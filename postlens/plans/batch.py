@@ -306,3 +306,42 @@ def hashtag_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hashtag_topk_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-10 tags in bounded memory."""
     return approx.approx_top_tags(_tag_occurrences(spark, tables_dir), TOP_K)
+
+
+# Trend and label-quality reports -----------------------------------------------
+
+
+def hashtag_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every tag per UTC day of record time (not running):
+    day, word, count; the series behind a trend chart."""
+    tagged = hashtags.daily_tags(tables.tweet_records(spark, tables_dir))
+    return tagged.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count")).select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "word", "count"
+    )
+
+
+def classifier_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out check of the learned classifiers, per kind and label:
+    support (held-out usable labels naming it), predicted (of those rows,
+    how many the classifier gave this label) and correct."""
+    parts = []
+    for kind, column in ((domains.CLASSIFICATION, "topic"), (domains.EMOTION, "emotion")):
+        posts, model = _learned(spark, tables_dir, kind, column)
+        usable = classify.usable_labels(tables.tweet_labels(spark, tables_dir), posts, kind, column)
+        held = usable.where(F.col("labeled_at") >= F.lit(HOLDOUT_FROM))
+        scored = model.label(held, "predicted").select(
+            classify.label_name(F.col("label"), kind).alias("truth"), "predicted"
+        )
+        parts.append(classify.evaluation_table(scored, kind))
+    return parts[0].unionByName(parts[1])
+
+
+def label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often annotators agree on posts labelled more than once, per
+    kind: posts (labelled by at least two usable rows) and agreeing (all
+    of those rows name the same label)."""
+    labels = tables.tweet_labels(spark, tables_dir)
+    parts = []
+    for kind, column in ((domains.CLASSIFICATION, "topic"), (domains.EMOTION, "emotion")):
+        parts.append(classify.agreement(labels, kind, column))
+    return parts[0].unionByName(parts[1])

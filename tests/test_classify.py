@@ -61,3 +61,14 @@ def test_label_counts_cover_every_record(spark, sf001):
     n = batch._record_texts(spark, sf001).count()
     assert sum(r["count"] for r in counts) == n
     assert {r.classification_result for r in counts} <= set(domains.TOPIC_LABELS)
+
+
+def test_classifier_evaluation_totals(spark, sf001):
+    rows = batch.classifier_evaluation(spark, sf001).collect()
+    for kind, min_acc in ((domains.CLASSIFICATION, 0.6), (domains.EMOTION, 0.5)):
+        part = [r for r in rows if r.kind == kind]
+        assert [r.label for r in sorted(part, key=lambda r: r.position)] == list(domains.LABEL_DOMAINS[kind])
+        support = sum(r.support for r in part)
+        assert support == sum(r.predicted for r in part) > 0
+        assert all(r.correct <= min(r.support, r.predicted) for r in part)
+        assert sum(r.correct for r in part) / support >= min_acc
