@@ -136,15 +136,21 @@ def daily_snapshots(records: DataFrame, k: int = 10) -> DataFrame:
     batch before the per-batch top-k.
     """
     tagged = distinct_records(records, utc_day(F.col("timestamp")).alias("day"), _record_tags().alias("tags"))
-    days = tagged.select("day").distinct()
+    # A record without tags still makes its day a batch: the outer generator
+    # keeps it as a null word. The day list is aggregated from this one
+    # per-(day, word) table, so the record scan and its shuffles run once
+    # and are reused by every branch below.
+    per_day = tagged.select("day", F.explode_outer("tags").alias("word")).groupBy("day", "word").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    days = per_day.groupBy("day").agg(F.sum("n").alias("n"))
     # One row per day present: its batch id and the number of batches.
     batches = days.select(
         "day",
         (F.row_number().over(Window.orderBy("day")) - 1).cast("bigint").alias("batch_id"),
         F.count(F.lit(1)).over(Window.partitionBy()).cast("bigint").alias("n_batches"),
     )
-
-    per_day = tag_occurrences(tagged, "day").groupBy("word", "day").agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_day.where(F.col("word").isNotNull())
     w = Window.partitionBy("word").orderBy("day")
     running = per_day.select(
         "word",
