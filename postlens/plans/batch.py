@@ -217,8 +217,16 @@ PRETRAINED_MODELS = {
 }
 
 
-def _learned(spark: SparkSession, tables_dir: str, kind: str, column: str):
-    posts = classify.post_texts_by_id(tables.tweet_records(spark, tables_dir))
+def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per post id with text, computed once and checkpointed to the
+    shared folder: training reads the labelled posts and scoring reads all
+    of them, and neither should repeat the scan, parse and shuffle."""
+    workspace.checkpoint_root(spark)
+    return classify.post_texts_by_id(tables.tweet_records(spark, tables_dir)).checkpoint(eager=True)
+
+
+def _learned(spark: SparkSession, tables_dir: str, kind: str, column: str, posts: DataFrame | None = None):
+    posts = _posts(spark, tables_dir) if posts is None else posts
     training = classify.usable_labels(tables.tweet_labels(spark, tables_dir), posts, kind, column)
     model = classify.LearnedClassifier.fit(training, kind, trained_before=HOLDOUT_FROM)
     return posts, model
@@ -253,19 +261,19 @@ def _pretrained_or_learned(spark: SparkSession, tables_dir: str, kind: str, colu
     if classify.pretrained_available():
         return classify.classify_batched(texts, classify.huggingface_loader(PRETRAINED_MODELS[kind]), output_col)
     classify.log.warning("pretrained %s model unavailable; using the classifier learned from hand labels", kind)
-    _, model = _learned(spark, tables_dir, kind, column)
+    _, model = _learned(spark, tables_dir, kind, column, texts if "id" in texts.columns else None)
     return model.label(texts, output_col)
 
 
 def topic_classify_pretrained(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post labelled with the top topic of the pretrained topic model."""
-    posts = classify.post_texts_by_id(tables.tweet_records(spark, tables_dir))
+    posts = _posts(spark, tables_dir)
     return _pretrained_or_learned(spark, tables_dir, domains.CLASSIFICATION, "topic", posts, "topic").select("id", "topic")
 
 
 def emotion_classify_pretrained(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post labelled with the top emotion of the pretrained emotion model."""
-    posts = classify.post_texts_by_id(tables.tweet_records(spark, tables_dir))
+    posts = _posts(spark, tables_dir)
     return _pretrained_or_learned(spark, tables_dir, domains.EMOTION, "emotion", posts, "emotion").select(
         "id", "emotion"
     )
@@ -325,8 +333,9 @@ def classifier_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     support (held-out usable labels naming it), predicted (of those rows,
     how many the classifier gave this label) and correct."""
     parts = []
+    posts = _posts(spark, tables_dir)
     for kind, column in ((domains.CLASSIFICATION, "topic"), (domains.EMOTION, "emotion")):
-        posts, model = _learned(spark, tables_dir, kind, column)
+        _, model = _learned(spark, tables_dir, kind, column, posts)
         usable = classify.usable_labels(tables.tweet_labels(spark, tables_dir), posts, kind, column)
         held = usable.where(F.col("labeled_at") >= F.lit(HOLDOUT_FROM))
         scored = model.label(held, "predicted").select(
