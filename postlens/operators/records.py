@@ -96,7 +96,7 @@ def offset_gap_audit(*record_tables: DataFrame) -> DataFrame:
     )
 
 
-def encode_records(df: DataFrame, key_col: str | None = None, topic: str | None = None) -> DataFrame:
+def encode_records(df: DataFrame, key_col: str | None = None) -> DataFrame:
     """Rows as broker records: ``value`` is the row as a JSON object.
 
     ``key`` is ``key_col`` as UTF-8 bytes, or null for unkeyed records.
@@ -104,10 +104,7 @@ def encode_records(df: DataFrame, key_col: str | None = None, topic: str | None
     """
     cols = [F.col(c) for c in df.columns]
     key = F.col(key_col).cast("binary") if key_col else F.lit(None).cast("binary")
-    out = df.select(key.alias("key"), F.to_json(F.struct(*cols)).cast("binary").alias("value"))
-    if topic is not None:
-        out = out.withColumn("topic", F.lit(topic))
-    return out
+    return df.select(key.alias("key"), F.to_json(F.struct(*cols)).cast("binary").alias("value"))
 
 
 def read_back_posts(records: DataFrame) -> DataFrame:

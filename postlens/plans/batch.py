@@ -34,7 +34,7 @@ def archive_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = tweet_scan(spark, tables_dir)
     out = workspace.run_folder(spark, "archive-to-topic")
     sink = topics.FolderTopic(out)
-    sink.write(records.encode_records(rows, key_col="id"), topic="tweets")
+    sink.write(records.encode_records(rows, key_col="id"), topic=domains.POSTS_TOPIC)
     return records.read_back_posts(sink.read(spark))
 
 
