@@ -5,11 +5,10 @@
   per-period sketches can be stored and unioned later.
 * Top-k tags: every task keeps a Misra-Gries summary of at most
   ``capacity`` counters over its own tags (memory bounded by capacity plus
-  one Arrow batch). Summaries merge by adding counters; any tag with more
-  than N / (capacity + 1) of the N occurrences survives the merge. The
-  surviving candidates (at most ``capacity``, so their 64-bit hashes form
-  a broadcast of proven size) are then counted exactly in a second pass,
-  which aggregates at most ``capacity`` groups plus hash collisions.
+  one Arrow batch). Summaries merge by adding counters (at most capacity
+  rows per task cross the shuffle); a merged counter undercounts its tag
+  by at most N / (capacity + 1) of the N occurrences, so one pass gives
+  the top k within that error.
 """
 
 from __future__ import annotations
@@ -69,14 +68,11 @@ def frequent_tag_candidates(occurrences: DataFrame, capacity: int = SUMMARY_CAPA
 
 
 def approx_top_tags(occurrences: DataFrame, k: int = 10, capacity: int = SUMMARY_CAPACITY) -> DataFrame:
-    """Top-k tags in bounded memory: rank, word, count.
+    """Top-k tags in bounded memory, in one pass: rank, word, count.
 
-    Candidates come from the merged summaries; their counts are then taken
-    exactly. Every tag with more than N / (capacity + 1) occurrences is a
-    candidate, so the k largest candidates are the true top k whenever the
-    k-th count exceeds that bound, and within it otherwise.
+    The count is the merged Misra-Gries counter, which is never above the
+    true count and at most N / (capacity + 1) below it. Ranking by it, every
+    returned tag is within that bound of the k-th largest true count and
+    every tag further above it is returned.
     """
-    candidates = frequent_tag_candidates(occurrences, capacity).select(F.xxhash64("word").alias("h"))
-    hits = occurrences.join(F.broadcast(candidates), F.xxhash64(occurrences["word"]) == candidates["h"], "left_semi")
-    counts = hits.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return top_k(counts, k)
+    return top_k(frequent_tag_candidates(occurrences, capacity).withColumnRenamed("estimate", "count"), k)
