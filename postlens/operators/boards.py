@@ -121,7 +121,11 @@ def board_history(messages: DataFrame) -> DataFrame:
 
 
 def write_boards(boards_df: DataFrame, path: str) -> DataFrame:
-    """Replace the board tables (one folder per kind) and read them back."""
-    boards_df.write.mode("overwrite").partitionBy("kind").parquet(path)
+    """Replace the board tables (one folder per kind) and read them back.
+
+    Boards are bounded (fixed domains plus the top entries), so they are
+    written by one task instead of one small file per shuffle partition.
+    """
+    boards_df.coalesce(1).write.mode("overwrite").partitionBy("kind").parquet(path)
     spark = boards_df.sparkSession
     return spark.read.parquet(path).select("kind", "position", "label", "count")

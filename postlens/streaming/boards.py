@@ -77,4 +77,5 @@ class BoardTablesSink:
         self.path = path
 
     def __call__(self, state: DataFrame, batch_id: int) -> None:
-        boards_from_state(state).write.mode("overwrite").partitionBy("kind").parquet(self.path)
+        # At most one row per domain label plus the top entries: one file per kind.
+        boards_from_state(state).coalesce(1).write.mode("overwrite").partitionBy("kind").parquet(self.path)
