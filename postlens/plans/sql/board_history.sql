@@ -20,7 +20,7 @@ WITH rec AS (
 ), bad_entries AS (
   SELECT DISTINCT topic, "partition", "offset" FROM entries
   WHERE NOT (type = 'BIGINT' OR (type = 'UBIGINT' AND value::UBIGINT <= 9223372036854775807))
-), judged AS (
+), checked AS (
   SELECT o.topic, o."partition", o."offset", o.jp,
     CASE o.prefix WHEN 'hashtag_result' THEN 'hashtag' WHEN 'classification_result' THEN 'classification'
       WHEN 'emotion_result' THEN 'emotion' END AS kind,
@@ -33,7 +33,7 @@ WITH rec AS (
     END AS reason
   FROM objects o LEFT JOIN bad_entries b USING (topic, "partition", "offset")
 ), valid AS (
-  SELECT * FROM judged WHERE reason IS NULL
+  SELECT * FROM checked WHERE reason IS NULL
 ), valid_entries AS (
   SELECT v.topic, v."partition", v."offset", v.kind,
     (row_number() OVER (PARTITION BY v.topic, v."partition", v."offset" ORDER BY e.entry_id) - 1)::BIGINT AS position,

@@ -1,7 +1,7 @@
 -- Every distinct feed line that yields a post, unwrapped to its post fields.
 WITH lines AS (
   SELECT DISTINCT line_id, trim(raw, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t FROM feed_lines
-), judged AS (
+), checked AS (
   SELECT line_id, t,
     CASE
       WHEN t IS NULL OR t = '' THEN 'blank'
@@ -16,6 +16,6 @@ WITH lines AS (
     json_extract_string(t, '$.data.text') AS text,
     CASE WHEN json_type(t, '$.data.edit_history_tweet_ids') = 'ARRAY'
       THEN json_extract_string(t, '$.data.edit_history_tweet_ids[*]') END AS edit_history_tweet_ids
-  FROM judged WHERE reason IS NULL
+  FROM checked WHERE reason IS NULL
 )
 SELECT * FROM posts
