@@ -123,33 +123,44 @@ def daily_tags(records: DataFrame) -> DataFrame:
     return tag_occurrences(tagged, "day")
 
 
-def daily_snapshots(records: DataFrame, k: int = 10) -> DataFrame:
-    """Running top-k tags after each UTC day of records, as a replay.
-
-    Day d of the records present is micro-batch ``batch_id`` d (from 0, in
-    day order); after each batch the top k tags over all records so far
-    are reported: batch_id, rank, word, count.
-
-    Each tag's running count only changes on days it occurs, so it is
-    summed once per (tag, day) and then held over the following batches
-    up to the tag's next day. The result has at most one row per tag and
-    batch before the per-batch top-k.
-    """
+def _daily_tables(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-(day, word) occurrences (word null for records without tags) and
+    the batches: one row per day present with batch_id and n_batches."""
     tagged = distinct_records(records, utc_day(F.col("timestamp")).alias("day"), _record_tags().alias("tags"))
     # A record without tags still makes its day a batch: the outer generator
     # keeps it as a null word. The day list is aggregated from this one
     # per-(day, word) table, so the record scan and its shuffles run once
-    # and are reused by every branch below.
+    # and are reused by every branch that needs them.
     per_day = tagged.select("day", F.explode_outer("tags").alias("word")).groupBy("day", "word").agg(
         F.count(F.lit(1)).alias("n")
     )
     days = per_day.groupBy("day").agg(F.sum("n").alias("n"))
-    # One row per day present: its batch id and the number of batches.
     batches = days.select(
         "day",
         (F.row_number().over(Window.orderBy("day")) - 1).cast("bigint").alias("batch_id"),
         F.count(F.lit(1)).over(Window.partitionBy()).cast("bigint").alias("n_batches"),
     )
+    return per_day, batches
+
+
+def daily_batches(records: DataFrame) -> DataFrame:
+    """The replay's micro-batches: day (UTC days since the epoch), batch_id."""
+    return _daily_tables(records)[1].select("day", "batch_id")
+
+
+def daily_snapshots(records: DataFrame, k: int = 10) -> DataFrame:
+    """Running top-k tags after each UTC day of records, as a replay.
+
+    Day d of the records present is micro-batch ``batch_id`` d (from 0, in
+    day order); after each batch the top k tags over all records so far
+    are reported: batch_id, rank, word, count.
+
+    Each tag's running count only changes on days it occurs, so it is
+    summed once per (tag, day) and then held over the following batches
+    up to the tag's next day. The result has at most one row per tag and
+    batch before the per-batch top-k.
+    """
+    per_day, batches = _daily_tables(records)
     per_day = per_day.where(F.col("word").isNotNull())
     w = Window.partitionBy("word").orderBy("day")
     running = per_day.select(

@@ -87,15 +87,30 @@ def quarantine(records: DataFrame) -> DataFrame:
     )
 
 
-def encode_snapshots(snapshots: DataFrame, kind: str = domains.HASHTAG, key: str = "word") -> DataFrame:
+def _entries(key: str):
+    return F.array_sort(F.collect_list(F.struct("rank", F.col(key).alias("key"), "count")))
+
+
+def encode_snapshots(snapshots: DataFrame, kind: str = domains.HASHTAG, key: str = "word",
+                     batches: DataFrame | None = None) -> DataFrame:
     """One message per snapshot: topic, batch_id, value.
 
     ``snapshots`` holds batch_id, rank, key, count rows (at most k per
-    batch, so each group gathered here is bounded by k).
+    batch, so each group gathered here is bounded by k). With ``batches``
+    (a batch_id column) every listed batch gets a message, an empty
+    snapshot giving ``{}``.
     """
-    entries = F.array_sort(F.collect_list(F.struct("rank", F.col(key).alias("key"), "count")))
-    return snapshots.groupBy("batch_id").agg(entries.alias("entries")).select(
+    entries = snapshots.groupBy("batch_id").agg(_entries(key).alias("entries"))
+    if batches is not None:
+        entries = batches.select("batch_id").join(entries, "batch_id", "left")
+    return entries.select(
         F.lit(domains.RESULT_TOPICS[kind]).alias("topic"),
         F.col("batch_id").cast("bigint").alias("batch_id"),
         M.encode_snapshot(kind, F.col("entries")).alias("value"),
     )
+
+
+def encode_snapshot(snapshot: DataFrame, kind: str = domains.HASHTAG, key: str = "word") -> DataFrame:
+    """The message of one snapshot (rank, key, count rows): one row with
+    ``value``, also when the snapshot is empty (``{}``)."""
+    return snapshot.agg(_entries(key).alias("entries")).select(M.encode_snapshot(kind, F.col("entries")).alias("value"))

@@ -99,8 +99,12 @@ def hashtag_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def result_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each daily hashtag snapshot rendered as its published message."""
-    return results.encode_snapshots(hashtag_snapshots(spark, tables_dir))
+    """Each daily hashtag snapshot rendered as its published message; a day
+    whose snapshot is still empty publishes ``{}``."""
+    recs = tables.tweet_records(spark, tables_dir)
+    return results.encode_snapshots(
+        hashtags.daily_snapshots(recs, TOP_K), batches=hashtags.daily_batches(recs)
+    )
 
 
 # Feed ingest ----------------------------------------------------------------

@@ -24,7 +24,7 @@ from postlens.functions import hashtags as H
 from postlens.functions import posts as P
 from postlens.operators.hashtags import ranking_order, tag_occurrences, top_k
 from postlens.operators.records import RECORD_KEY
-from postlens.operators.results import encode_snapshots
+from postlens.operators.results import encode_snapshot
 from postlens.streaming import runner
 
 
@@ -84,7 +84,7 @@ class SnapshotPublisher:
                 snapshot.drop("batch_id").write.mode("overwrite").parquet(
                     runner.sub(self.snapshots_path, f"batch_id={batch_id}")
                 )
-            message = encode_snapshots(snapshot, self.kind, self.key).select(F.col("value").cast("binary").alias("value"))
+            message = encode_snapshot(snapshot, self.kind, self.key).select(F.col("value").cast("binary").alias("value"))
             self.sink.write_batch(message, batch_id, topic=domains.RESULT_TOPICS[self.kind])
             snapshot.unpersist()
         finally:

@@ -99,3 +99,30 @@ def test_backfill_twice_replaces_output(spark, odd_dir, tmp_path):
     first = sorted(map(tuple, batch.backfill(lines, path).collect()), key=repr)
     second = sorted(map(tuple, batch.backfill(lines, path).collect()), key=repr)
     assert first == second and len(first) > 0
+
+
+def test_empty_snapshot_is_published_as_an_empty_object(spark, tmp_path):
+    from postlens.sources import topics
+    from postlens.streaming import analytics
+
+    empty = spark.createDataFrame([], "word string, count long")
+    sink = topics.FolderTopic(str(tmp_path / "t1"))
+    analytics.SnapshotPublisher("hashtag", "word", sink)(empty, 3)
+    rows = sink.read(spark).select(F.col("value").cast("string").alias("v"), "offset").collect()
+    assert [(r.v, r.offset) for r in rows] == [('"hashtag_result@@{}"', 3)]
+
+
+def test_days_without_tags_still_get_a_message(spark):
+    from postlens.operators import hashtags
+
+    # Made-up records: day 0 has a post without tags, day 1 one with a tag.
+    day = 86_400
+    rows = [
+        (None, b'{"id": "1", "text": "no tags here"}', "twitter", 0, 0, dt.datetime.fromtimestamp(0, dt.timezone.utc), 0),
+        (None, b'{"id": "2", "text": "#hi"}', "twitter", 0, 1, dt.datetime.fromtimestamp(day, dt.timezone.utc), 0),
+    ]
+    recs = spark.createDataFrame(rows, schemas.RECORD)
+    msgs = results.encode_snapshots(hashtags.daily_snapshots(recs), batches=hashtags.daily_batches(recs))
+    assert sorted((r.batch_id, r.value) for r in msgs.collect()) == [
+        (0, '"hashtag_result@@{}"'), (1, "\"hashtag_result@@{'hi': 1}\"")
+    ]
