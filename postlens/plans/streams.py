@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens import domains, schemas
-from postlens.operators import boards, classify, results
+from postlens.operators import classify, results
 from postlens.plans import batch
 from postlens.sources import tables, topics, workspace
 from postlens.streaming import analytics, landing, runner
