@@ -149,6 +149,29 @@ def analytics_fanout_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def analytics_shared_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three analyses of the fan-out from one scan, one de-duplication
+    and one aggregation state; the last snapshot of each kind: kind, rank,
+    key, count (the same rows as the fan-out)."""
+    out = workspace.run_folder(spark, "analytics-shared")
+    labelers = {
+        kind: _labeler(spark, tables_dir, kind, _LABEL_JOBS[kind][0]) for kind in (domains.CLASSIFICATION, domains.EMOTION)
+    }
+    sinks = {
+        kind: topics.FolderTopic(runner.sub(out, domains.RESULT_TOPICS[kind]))
+        for kind in (domains.HASHTAG, domains.CLASSIFICATION, domains.EMOTION)
+    }
+    counts = analytics.shared_count_stream(_records(spark, tables_dir), labelers)
+    with runner.stream_settings(spark):
+        q = runner.start_foreach(counts, analytics.SharedPublisher(sinks), runner.sub(out, "checkpoint"), "complete")
+    runner.drain(q)
+    parts = [
+        _last_snapshot(spark, sink, kind, "key").select(F.lit(kind).alias("kind"), "rank", "key", "count")
+        for kind, sink in sinks.items()
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 # Landing and scanning the posts topic ----------------------------------------------
 
 LANDED_SCHEMA = T.StructType(

@@ -95,3 +95,42 @@ def start_publishing(counts_stream: DataFrame, publisher: SnapshotPublisher, che
                      trigger: dict | None = None, name: str | None = None):
     """Start a complete-mode query that hands every trigger's table to a publisher."""
     return runner.start_foreach(counts_stream, publisher, checkpoint, "complete", trigger, name)
+
+
+def shared_count_stream(records: DataFrame, labelers: dict[str, Callable[[DataFrame, str], DataFrame]]
+                        ) -> DataFrame:
+    """Hashtag, topic and emotion counts from one scan, one de-duplication
+    state and one aggregation state: kind, key, count.
+
+    Every distinct record with text becomes (kind, key) rows: one per tag
+    occurrence, plus one per labeler (``{kind: labeler}``), so the three
+    analyses share the parse and the shuffle instead of reading the stream
+    three times.
+    """
+    text = P.parse_post(F.col("value"))["text"]
+    texts = distinct_record_stream(records, text.alias("text")).where(F.col("text").isNotNull())
+    for kind, labeler in labelers.items():
+        texts = labeler(texts, f"label_{kind}")
+    tag_rows = F.transform(H.tags(F.col("text")), lambda t: F.struct(F.lit(domains.HASHTAG).alias("kind"), t.alias("key")))
+    label_rows = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(f"label_{kind}").alias("key")) for kind in labelers])
+    rows = texts.select(F.explode(F.concat(tag_rows, label_rows)).alias("row")).select("row.*")
+    return rows.groupBy("kind", "key").agg(F.count(F.lit(1)).alias("count"))
+
+
+class SharedPublisher:
+    """``foreachBatch`` handler for the shared count table: one snapshot
+    message per kind and trigger, each to its kind's result topic."""
+
+    def __init__(self, sinks: dict):
+        self.sinks = sinks
+
+    def __call__(self, counts: DataFrame, batch_id: int) -> None:
+        counts = counts.persist()
+        try:
+            for kind, sink in self.sinks.items():
+                part = counts.where(F.col("kind") == kind).select("key", "count")
+                snapshot = top_k(part, domains.SNAPSHOT_SIZES[kind], "key")
+                message = encode_snapshot(snapshot, kind, "key").select(F.col("value").cast("binary").alias("value"))
+                sink.write_batch(message, batch_id, topic=domains.RESULT_TOPICS[kind])
+        finally:
+            counts.unpersist()

@@ -128,3 +128,10 @@ def test_publisher_prints_sorted_table(spark, tmp_path, capsys):
     analytics.SnapshotPublisher("hashtag", "word", sink, console_rows=5)(counts, 0)
     printed = capsys.readouterr().out
     assert printed.index("|a   |2    |") < printed.index("|b   |1    |")
+
+
+def test_shared_stream_equals_fan_out(spark, sf001):
+    shared = spark_rows(streams.analytics_shared_stream(spark, sf001))
+    fanout = spark_rows(streams.analytics_fanout_stream(spark, sf001))
+    assert shared == fanout
+    assert sum(shared[1].values()) == 27
