@@ -85,24 +85,36 @@ def hashtag_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Topics and emotions ------------------------------------------------------------
 
 
-def _labeler(spark: SparkSession, tables_dir: str, kind: str, column: str):
-    """Label texts with the pretrained model if it loads, else the learned one."""
+def _labeler(spark: SparkSession, tables_dir: str, kind: str, column: str, posts: DataFrame | None = None):
+    """Label texts with the pretrained model if it loads, else the learned
+    one (trained on ``posts`` when given, so several labelers share it)."""
     if classify.pretrained_available():
         loader = classify.huggingface_loader(batch.PRETRAINED_MODELS[kind])
         return lambda df, col: classify.classify_batched(df, loader, col)
-    _, model = batch._learned(spark, tables_dir, kind, column)
+    _, model = batch._learned(spark, tables_dir, kind, column, posts)
     return model.label
 
 
+def _labelers(spark: SparkSession, tables_dir: str) -> dict:
+    """Topic and emotion labelers, trained from one post table."""
+    posts = None if classify.pretrained_available() else batch._posts(spark, tables_dir)
+    return {
+        kind: _labeler(spark, tables_dir, kind, _LABEL_JOBS[kind][0], posts)
+        for kind in (domains.CLASSIFICATION, domains.EMOTION)
+    }
+
+
 _LABEL_JOBS = {
     domains.CLASSIFICATION: ("topic", "classification_result"),
     domains.EMOTION: ("emotion", "emotion_result"),
 }
 
 
-def _start_label_trend(spark, tables_dir: str, records: DataFrame, kind: str, out: str, trigger: dict | None = None):
+def _start_label_trend(spark, tables_dir: str, records: DataFrame, kind: str, out: str, trigger: dict | None = None,
+                       labeler=None):
     column, label_col = _LABEL_JOBS[kind]
-    counts = analytics.label_count_stream(records, _labeler(spark, tables_dir, kind, column), label_col)
+    labeler = labeler or _labeler(spark, tables_dir, kind, column)
+    counts = analytics.label_count_stream(records, labeler, label_col)
     publisher = analytics.SnapshotPublisher(
         kind, label_col, topics.FolderTopic(runner.sub(out, domains.RESULT_TOPICS[kind])),
         counts_path=runner.sub(out, f"{kind}_counts"),
@@ -135,11 +147,13 @@ def analytics_fanout_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     each: kind, rank, key, count."""
     out = workspace.run_folder(spark, "analytics-fanout")
     records = _records(spark, tables_dir)
+    labelers = _labelers(spark, tables_dir)
     with runner.stream_settings(spark):
         queries = [
             _start_hashtag_trend(spark, records, out),
-            _start_label_trend(spark, tables_dir, records, domains.CLASSIFICATION, out),
-            _start_label_trend(spark, tables_dir, records, domains.EMOTION, out),
+            _start_label_trend(spark, tables_dir, records, domains.CLASSIFICATION, out,
+                               labeler=labelers[domains.CLASSIFICATION]),
+            _start_label_trend(spark, tables_dir, records, domains.EMOTION, out, labeler=labelers[domains.EMOTION]),
         ]
     runner.drain(*queries)
     parts = []
@@ -154,9 +168,7 @@ def analytics_shared_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     and one aggregation state; the last snapshot of each kind: kind, rank,
     key, count (the same rows as the fan-out)."""
     out = workspace.run_folder(spark, "analytics-shared")
-    labelers = {
-        kind: _labeler(spark, tables_dir, kind, _LABEL_JOBS[kind][0]) for kind in (domains.CLASSIFICATION, domains.EMOTION)
-    }
+    labelers = _labelers(spark, tables_dir)
     sinks = {
         kind: topics.FolderTopic(runner.sub(out, domains.RESULT_TOPICS[kind]))
         for kind in (domains.HASHTAG, domains.CLASSIFICATION, domains.EMOTION)
