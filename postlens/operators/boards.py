@@ -47,12 +47,13 @@ def label_board(messages: DataFrame, kind: str) -> DataFrame:
     spark = messages.sparkSession
     domain = domain_frame(spark, kind)
     labels = list(domains.LABEL_DOMAINS[kind])
+    # Within one message a later entry overwrites an earlier one of the same label.
     latest = (
         messages.where(F.col("kind") == kind)
-        .select(arrival_order().alias("order"), F.explode("counts").alias("label", "value"))
+        .select("offset", "partition", "topic", F.posexplode("counts").alias("pos", "label", "value"))
         .where(F.col("label").isin(labels))
         .groupBy("label")
-        .agg(F.max_by("value", "order").alias("value"))
+        .agg(F.max_by("value", F.struct("offset", "partition", "topic", "pos")).alias("value"))
     )
     return (
         domain.join(F.broadcast(latest), "label", "left")
@@ -74,6 +75,12 @@ def dashboard_boards(messages: DataFrame) -> DataFrame:
     return out
 
 
+def _named_value(counts, label):
+    """The value a message gives a label (its last entry of that name), or null."""
+    named = F.filter(F.map_entries(counts), lambda e: e["key"] == label)
+    return F.when(F.size(named) > 0, F.element_at(named, -1)["value"])
+
+
 def board_history(messages: DataFrame) -> DataFrame:
     """The affected board right after each valid message.
 
@@ -112,9 +119,9 @@ def board_history(messages: DataFrame) -> DataFrame:
             "kind",
             F.col("position").cast("bigint").alias("position"),
             "label",
-            F.coalesce(
-                F.last(F.try_element_at("counts", F.col("label")), ignorenulls=True).over(upto_now), F.lit(0)
-            ).cast("bigint").alias("count"),
+            F.coalesce(F.last(_named_value(F.col("counts"), F.col("label")), ignorenulls=True).over(upto_now), F.lit(0))
+            .cast("bigint")
+            .alias("count"),
         )
         out = out.unionByName(folded)
     return out

@@ -66,10 +66,13 @@ WITH rec AS (
   SELECT d.kind, d.position::BIGINT AS position, d.label, coalesce(l.count, 0)::BIGINT AS count
   FROM domains d LEFT JOIN label_latest l ON l.kind = d.kind AND l.label = d.label
 )
-, grid AS (
+, last_entries AS (
+  SELECT topic, "partition", "offset", key, arg_max(count, position) AS count
+  FROM valid_entries GROUP BY topic, "partition", "offset", key
+), grid AS (
   SELECT v.topic, v."partition", v."offset", v.kind, d.position, d.label, e.count
   FROM valid v JOIN domains d ON d.kind = v.kind
-  LEFT JOIN valid_entries e ON e.topic = v.topic AND e."partition" = v."partition" AND e."offset" = v."offset" AND e.key = d.label
+  LEFT JOIN last_entries e ON e.topic = v.topic AND e."partition" = v."partition" AND e."offset" = v."offset" AND e.key = d.label
 )
 SELECT topic, "partition", "offset", kind, position, key AS label, count FROM valid_entries WHERE kind = 'hashtag'
 UNION ALL

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from postlens import domains
 from postlens.operators.boards import domain_frame
 from postlens.operators.records import RECORD_KEY
-from postlens.operators.results import arrival_order, decode_columns
+from postlens.operators.results import decode_columns
 
 _ENTRY = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.LongType())]))
 
@@ -44,9 +44,10 @@ def board_state(result_records: DataFrame) -> DataFrame:
         F.transform(F.map_entries("counts"), lambda e: F.struct(e["key"].alias("label"), e["value"].alias("count"),
                                                                 null_entries.alias("entries")))
     )
-    slots = valid.select("kind", arrival_order().alias("order"), F.explode(rows).alias("slot")).select(
-        "kind", "order", "slot.*"
-    )
+    # Arrival order, then entry position: a later entry of the same label wins.
+    slots = valid.select(
+        "kind", "offset", "partition", "topic", F.posexplode(rows).alias("pos", "slot")
+    ).select("kind", F.struct("offset", "partition", "topic", "pos").alias("order"), "slot.*")
     slots = slots.where((F.col("kind") == domains.HASHTAG) | _in_domain(F.col("kind"), F.col("label")))
     latest = slots.groupBy("kind", "label").agg(F.max_by(F.struct("count", "entries"), "order").alias("last"))
     return latest.select("kind", "label", "last.count", "last.entries")

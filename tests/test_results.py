@@ -126,3 +126,17 @@ def test_days_without_tags_still_get_a_message(spark):
     assert sorted((r.batch_id, r.value) for r in msgs.collect()) == [
         (0, '"hashtag_result@@{}"'), (1, "\"hashtag_result@@{'hi': 1}\"")
     ]
+
+
+def test_later_entry_of_a_label_wins_within_a_message(spark):
+    rows = [("classification", 0, "\"classification_result@@{'Health': 1, 'Health': 7}\"")]
+    msgs = results.valid_messages(records(spark, rows))
+    topics = {r.label: r["count"] for r in boards.label_board(msgs, "classification").collect()}
+    assert topics["Health"] == 7
+
+
+def test_history_takes_the_later_entry_of_a_label(spark):
+    rows = [("emotion", 0, "\"emotion_result@@{'joy': 1, 'joy': 4}\""), ("emotion", 1, "\"emotion_result@@{'fear': 2}\"")]
+    hist = boards.board_history(results.valid_messages(records(spark, rows)))
+    got = {(r.offset, r.label): r["count"] for r in hist.where("label in ('joy', 'fear')").collect()}
+    assert got == {(0, "joy"): 4, (0, "fear"): 0, (1, "joy"): 4, (1, "fear"): 2}
