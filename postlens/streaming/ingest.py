@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +26,16 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", "received_at", "raw").dropDuplicates(["line_id"])
 
 
+COUNTS = ("lines", "messages", "posts")
+
+
 class FeedIngestSink:
     """``foreachBatch`` handler: publish posts and record intake counts.
 
-    Both writes are keyed by the batch id, so a replayed trigger replaces
-    its own output.
+    Each trigger writes its own counts and the running totals (its counts
+    plus the previous trigger's totals), so reporting the totals reads one
+    small file whatever the number of triggers so far. Both writes are
+    keyed by the batch id, so a replayed trigger replaces its own output.
     """
 
     def __init__(self, posts_sink, counts_path: str):
@@ -39,17 +45,33 @@ class FeedIngestSink:
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         lines = lines.persist()
         try:
-            posts = ingest.post_records(ingest.unwrap_envelopes(lines))
-            self.posts_sink.write_batch(posts, batch_id)
-            counts = ingest.ingest_count(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            counts.drop("batch_id").write.mode("overwrite").parquet(runner.sub(self.counts_path, f"batch_id={batch_id}"))
-            totals = running_counts(lines.sparkSession, self.counts_path).first()
-            log.info("feed ingest after batch %d: %s lines, %s messages, %s posts", batch_id, *totals)
+            spark = lines.sparkSession
+            self.posts_sink.write_batch(ingest.post_records(ingest.unwrap_envelopes(lines)), batch_id)
+            counts = ingest.ingest_count(lines)
+            previous = self._totals(spark, batch_id - 1) if batch_id > 0 else None
+            if previous is None:
+                totals = [F.col(c).alias(f"total_{c}") for c in COUNTS]
+            else:
+                totals = [(F.col(c) + F.lit(previous[f"total_{c}"])).alias(f"total_{c}") for c in COUNTS]
+            row = counts.select(*COUNTS, *totals).first()
+            spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").parquet(self._path(batch_id))
+            log.info("feed ingest after batch %d: %s lines, %s messages, %s posts received in total",
+                     batch_id, row["total_lines"], row["total_messages"], row["total_posts"])
         finally:
             lines.unpersist()
 
+    def _path(self, batch_id: int) -> str:
+        return runner.sub(self.counts_path, f"batch_id={batch_id}")
+
+    def _totals(self, spark, batch_id: int):
+        try:
+            return spark.read.parquet(self._path(batch_id)).first()
+        except AnalysisException:
+            return None
+
 
 def running_counts(spark, counts_path: str) -> DataFrame:
-    """Running totals over all triggers so far: lines, messages, posts."""
+    """Running totals after the last trigger so far: lines, messages, posts."""
     counts = spark.read.parquet(counts_path)
-    return counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("lines", "messages", "posts")])
+    last = counts.agg(F.max("batch_id").alias("batch_id"))
+    return counts.join(last, "batch_id").select(*[F.col(f"total_{c}").cast("bigint").alias(c) for c in COUNTS])
