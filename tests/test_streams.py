@@ -135,3 +135,20 @@ def test_shared_stream_equals_fan_out(spark, sf001):
     fanout = spark_rows(streams.analytics_fanout_stream(spark, sf001))
     assert shared == fanout
     assert sum(shared[1].values()) == 27
+
+
+def test_boards_stream_resumes_after_restart(spark, odd_dir, tmp_path):
+    log = tables.result_records(spark, odd_dir)
+    late, early = log.randomSplit([0.5, 0.5], seed=11)
+    src = _folder(tmp_path, "results")
+    out = _folder(tmp_path, "boards")
+    topic = topics.FolderTopic(src, max_files_per_trigger=1)
+    # Later messages may land in the first run and earlier ones after the restart.
+    _split(late, src, 2)
+    with runner.stream_settings(spark, state_partitions=4):
+        runner.drain(streams._start_boards(spark, topic.read_stream(spark), out))
+    _split(early, src, 2)
+    with runner.stream_settings(spark, state_partitions=4):
+        runner.drain(streams._start_boards(spark, topic.read_stream(spark), out))
+    got = spark_rows(streams._boards_read_back(spark, out))
+    assert got == spark_rows(boards.dashboard_boards(results.valid_messages(log)))
