@@ -1,9 +1,10 @@
 """Hashtag operators: tokens, qualifying tokens, tags, counts, rankings.
 
-Each operator is a chain of built-in expressions (split, generator,
-filter, regexp_replace) followed by a hash aggregate, so one codegen stage
-runs from the parsed text to the partial count and the hot tag is folded
-map-side before any shuffle.
+Each operator is a chain of built-in expressions (JSON parse, split,
+filter, regexp_replace, generator) and hash aggregates: one codegen stage
+runs from the scan to the partial de-duplication of records, and another
+from the generator to the partial count, so a hot tag is folded map-side
+before any shuffle.
 """
 
 from __future__ import annotations
