@@ -113,3 +113,25 @@ def read_back_posts(records: DataFrame) -> DataFrame:
     return records.select(
         P.as_text(F.col("key")).alias("key"), post["id"].alias("id"), post["text"].alias("text")
     )
+
+
+def post_table(records: DataFrame) -> DataFrame:
+    """The distinct post records, parsed once: topic, partition, offset,
+    timestamp, day (UTC date of the record time), id, text, tags.
+
+    Written partitioned by day, it lets every later analysis skip the
+    parse and the record de-duplication shuffle, and read only the days it
+    needs (partition pruning).
+    """
+    from postlens.functions import hashtags as H
+
+    post = P.parse_post(F.col("value"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("timestamp")) / F.lit(86_400_000_000)).cast("int"))
+    return distinct_records(
+        records,
+        F.col("timestamp"),
+        day.alias("day"),
+        post["id"].alias("id"),
+        post["text"].alias("text"),
+        H.tags(post["text"]).alias("tags"),
+    )
\ No newline at end of file

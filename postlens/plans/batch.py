@@ -68,6 +68,19 @@ def offset_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def land_post_table(records_df: DataFrame, path: str) -> DataFrame:
+    """Write the parsed, de-duplicated post table partitioned by day at
+    ``path`` (replacing it) and return it read back."""
+    records.post_table(records_df).write.mode("overwrite").partitionBy("day").parquet(path)
+    return records_df.sparkSession.read.parquet(path)
+
+
+def post_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The posts topic parsed and de-duplicated once, as a day-partitioned
+    table that later analyses read without re-parsing or shuffling records."""
+    return land_post_table(tables.tweet_records(spark, tables_dir), workspace.run_folder(spark, "post-table"))
+
+
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token of every distinct post record, with its position."""
     return hashtags.tokenize(records.post_texts(tables.tweet_records(spark, tables_dir)))
