@@ -8,13 +8,13 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import domains, schemas
 from postlens.operators import approx, boards, classify, hashtags, ingest, records, results
+from postlens.plans import inputs
+from postlens.plans.inputs import HOLDOUT_FROM
 from postlens.sources import tables, topics, workspace
 
 TOP_K = domains.SNAPSHOT_SIZES[domains.HASHTAG]
@@ -170,13 +170,9 @@ def feed_hashtag_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Result log and boards --------------------------------------------------------
 
 
-def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return results.valid_messages(tables.result_records(spark, tables_dir))
-
-
 def result_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every entry of every valid result message, typed."""
-    return results.message_entries(_messages(spark, tables_dir))
+    return results.message_entries(inputs.result_messages(spark, tables_dir))
 
 
 def result_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,73 +182,47 @@ def result_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def result_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid result message routed by its payload prefix."""
-    return results.route_messages(_messages(spark, tables_dir))
+    return results.route_messages(inputs.result_messages(spark, tables_dir))
 
 
 def hashtag_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current hashtag board."""
-    return boards.hashtag_board(_messages(spark, tables_dir))
+    return boards.hashtag_board(inputs.result_messages(spark, tables_dir))
 
 
 def topic_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current topic board (10 fixed labels)."""
-    return boards.label_board(_messages(spark, tables_dir), domains.CLASSIFICATION)
+    return boards.label_board(inputs.result_messages(spark, tables_dir), domains.CLASSIFICATION)
 
 
 def emotion_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current emotion board (7 fixed labels)."""
-    return boards.label_board(_messages(spark, tables_dir), domains.EMOTION)
+    return boards.label_board(inputs.result_messages(spark, tables_dir), domains.EMOTION)
 
 
 def dashboard_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three current boards, also written as three board tables."""
-    msgs = _messages(spark, tables_dir)
+    msgs = inputs.result_messages(spark, tables_dir)
     out = workspace.run_folder(spark, "dashboard-boards")
     return boards.write_boards(boards.dashboard_boards(msgs), out)
 
 
 def board_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The affected board after each valid result message."""
-    return boards.board_history(_messages(spark, tables_dir))
+    return boards.board_history(inputs.result_messages(spark, tables_dir))
 
 
 # Classification ---------------------------------------------------------------
 
-# Hand labels from this time on are held out to measure the learned
-# classifiers; only earlier labels train them.
-HOLDOUT_FROM = dt.datetime(2026, 12, 3, tzinfo=dt.timezone.utc)
-
-# Public pretrained models the dashboard's topic and emotion boards are built for.
-PRETRAINED_MODELS = {
-    domains.CLASSIFICATION: "jonaskoenig/topic_classification_04",
-    domains.EMOTION: "j-hartmann/emotion-english-distilroberta-base",
-}
-
-
-def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per post id with text, computed once and checkpointed to the
-    shared folder: training reads the labelled posts and scoring reads all
-    of them, and neither should repeat the scan, parse and shuffle."""
-    workspace.checkpoint_root(spark)
-    return classify.post_texts_by_id(tables.tweet_records(spark, tables_dir)).checkpoint(eager=True)
-
-
-def _learned(spark: SparkSession, tables_dir: str, kind: str, column: str, posts: DataFrame | None = None):
-    posts = _posts(spark, tables_dir) if posts is None else posts
-    training = classify.usable_labels(tables.tweet_labels(spark, tables_dir), posts, kind, column)
-    model = classify.LearnedClassifier.fit(training, kind, trained_before=HOLDOUT_FROM)
-    return posts, model
-
-
 def topic_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post labelled with a topic by the classifier learned from hand labels."""
-    posts, model = _learned(spark, tables_dir, domains.CLASSIFICATION, "topic")
+    posts, model = inputs.learned_classifier(spark, tables_dir, domains.CLASSIFICATION, "topic")
     return model.label(posts, "topic").select("id", "topic")
 
 
 def emotion_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post labelled with an emotion by the classifier learned from hand labels."""
-    posts, model = _learned(spark, tables_dir, domains.EMOTION, "emotion")
+    posts, model = inputs.learned_classifier(spark, tables_dir, domains.EMOTION, "emotion")
     return model.label(posts, "emotion").select("id", "emotion")
 
 
@@ -266,47 +236,32 @@ def emotion_distribution_learned(spark: SparkSession, tables_dir: str) -> DataFr
     return classify.label_distribution(emotion_classify(spark, tables_dir), domains.EMOTION, "emotion")
 
 
-def _pretrained_or_learned(spark: SparkSession, tables_dir: str, kind: str, column: str, texts: DataFrame,
-                           output_col: str) -> DataFrame:
-    """Label texts with the public pretrained model when it can be loaded,
-    else with the classifier learned from the hand labels."""
-    if classify.pretrained_available():
-        return classify.classify_batched(texts, classify.huggingface_loader(PRETRAINED_MODELS[kind]), output_col)
-    classify.log.warning("pretrained %s model unavailable; using the classifier learned from hand labels", kind)
-    _, model = _learned(spark, tables_dir, kind, column, texts if "id" in texts.columns else None)
-    return model.label(texts, output_col)
-
-
 def topic_classify_pretrained(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post labelled with the top topic of the pretrained topic model."""
-    posts = _posts(spark, tables_dir)
-    return _pretrained_or_learned(spark, tables_dir, domains.CLASSIFICATION, "topic", posts, "topic").select("id", "topic")
+    posts = inputs.post_texts(spark, tables_dir)
+    return _pretrained_orinputs.learned_classifier(spark, tables_dir, domains.CLASSIFICATION, "topic", posts, "topic").select("id", "topic")
 
 
 def emotion_classify_pretrained(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post labelled with the top emotion of the pretrained emotion model."""
-    posts = _posts(spark, tables_dir)
-    return _pretrained_or_learned(spark, tables_dir, domains.EMOTION, "emotion", posts, "emotion").select(
+    posts = inputs.post_texts(spark, tables_dir)
+    return _pretrained_orinputs.learned_classifier(spark, tables_dir, domains.EMOTION, "emotion", posts, "emotion").select(
         "id", "emotion"
     )
 
 
-def _record_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.post_texts(tables.tweet_records(spark, tables_dir)).where(F.col("text").isNotNull())
-
-
 def topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per topic the model assigns, over every distinct post record."""
-    labelled = _pretrained_or_learned(
-        spark, tables_dir, domains.CLASSIFICATION, "topic", _record_texts(spark, tables_dir), "classification_result"
+    labelled = inputs.pretrained_or_learned(
+        spark, tables_dir, domains.CLASSIFICATION, "topic", inputs.record_texts(spark, tables_dir), "classification_result"
     )
     return classify.label_counts(labelled, "classification_result")
 
 
 def emotion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per emotion the model assigns, over every distinct post record."""
-    labelled = _pretrained_or_learned(
-        spark, tables_dir, domains.EMOTION, "emotion", _record_texts(spark, tables_dir), "emotion_result"
+    labelled = inputs.pretrained_or_learned(
+        spark, tables_dir, domains.EMOTION, "emotion", inputs.record_texts(spark, tables_dir), "emotion_result"
     )
     return classify.label_counts(labelled, "emotion_result")
 
@@ -314,18 +269,14 @@ def emotion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Bounded-memory statistics ------------------------------------------------------
 
 
-def _tag_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hashtags.tag_occurrences(hashtags.record_tags(tables.tweet_records(spark, tables_dir)))
-
-
 def hashtag_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact tag occurrences and an estimate of the distinct tags."""
-    return approx.distinct_tags(_tag_occurrences(spark, tables_dir))
+    return approx.distinct_tags(inputs.tag_occurrences(spark, tables_dir))
 
 
 def hashtag_topk_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-10 tags in bounded memory."""
-    return approx.approx_top_tags(_tag_occurrences(spark, tables_dir), TOP_K)
+    return approx.approx_top_tags(inputs.tag_occurrences(spark, tables_dir), TOP_K)
 
 
 # Trend and label-quality reports -----------------------------------------------
@@ -345,9 +296,9 @@ def classifier_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     support (held-out usable labels naming it), predicted (of those rows,
     how many the classifier gave this label) and correct."""
     parts = []
-    posts = _posts(spark, tables_dir)
+    posts = inputs.post_texts(spark, tables_dir)
     for kind, column in ((domains.CLASSIFICATION, "topic"), (domains.EMOTION, "emotion")):
-        _, model = _learned(spark, tables_dir, kind, column, posts)
+        _, model = inputs.learned_classifier(spark, tables_dir, kind, column, posts)
         usable = classify.usable_labels(tables.tweet_labels(spark, tables_dir), posts, kind, column)
         held = usable.where(F.col("labeled_at") >= F.lit(HOLDOUT_FROM))
         scored = model.label(held, "predicted").select(

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from postlens import domains, schemas
 from postlens.operators import classify, results
-from postlens.plans import batch
+from postlens.plans import inputs
 from postlens.sources import tables, topics, workspace
 from postlens.streaming import analytics, landing, runner
 from postlens.streaming import boards as board_stream
@@ -89,15 +89,15 @@ def _labeler(spark: SparkSession, tables_dir: str, kind: str, column: str, posts
     """Label texts with the pretrained model if it loads, else the learned
     one (trained on ``posts`` when given, so several labelers share it)."""
     if classify.pretrained_available():
-        loader = classify.huggingface_loader(batch.PRETRAINED_MODELS[kind])
+        loader = classify.huggingface_loader(inputs.PRETRAINED_MODELS[kind])
         return lambda df, col: classify.classify_batched(df, loader, col)
-    _, model = batch._learned(spark, tables_dir, kind, column, posts)
+    _, model = inputs.learned_classifier(spark, tables_dir, kind, column, posts)
     return model.label
 
 
 def _labelers(spark: SparkSession, tables_dir: str) -> dict:
     """Topic and emotion labelers, trained from one post table."""
-    posts = None if classify.pretrained_available() else batch._posts(spark, tables_dir)
+    posts = None if classify.pretrained_available() else inputs.post_texts(spark, tables_dir)
     return {
         kind: _labeler(spark, tables_dir, kind, _LABEL_JOBS[kind][0], posts)
         for kind in (domains.CLASSIFICATION, domains.EMOTION)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from postlens.operators import approx, hashtags
-from postlens.plans import batch
+from postlens.plans import batch, inputs
 
 
 def _exact(occurrences):
@@ -26,7 +26,7 @@ def _check_topk(result, exact, n, slack_est=0.001, slack_rank=0.002):
 
 
 def test_topk_and_distinct_on_feed(spark, sf001):
-    occ = batch._tag_occurrences(spark, sf001)
+    occ = inputs.tag_occurrences(spark, sf001)
     exact = _exact(occ)
     n = sum(exact.values())
     _check_topk(batch.hashtag_topk_approx(spark, sf001), exact, n)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from postlens import domains
 from postlens.operators import classify
-from postlens.plans import batch
+from postlens.plans import batch, inputs
 from postlens.sources import tables
 
 KINDS = [
@@ -25,8 +25,8 @@ def test_learned_classifier(spark, sf001, kind, column, job, dist_job, min_acc,
 
     usable = classify.usable_labels(tables.tweet_labels(spark, sf001), posts, kind, column)
     usable = usable.withColumn("truth", classify.label_name(F.col("label"), kind))
-    held = usable.where(F.col("labeled_at") >= F.lit(batch.HOLDOUT_FROM))
-    n_train = usable.where(F.col("labeled_at") < F.lit(batch.HOLDOUT_FROM)).count()
+    held = usable.where(F.col("labeled_at") >= F.lit(inputs.HOLDOUT_FROM))
+    n_train = usable.where(F.col("labeled_at") < F.lit(inputs.HOLDOUT_FROM)).count()
     joined = held.join(labelled, "id")
     acc = joined.select(F.avg((F.col("truth") == F.col(column)).cast("double"))).first()[0]
     if n_train >= 200:
@@ -58,7 +58,7 @@ def test_batched_inference_route(spark):
 
 def test_label_counts_cover_every_record(spark, sf001):
     counts = batch.topic_counts(spark, sf001).collect()
-    n = batch._record_texts(spark, sf001).count()
+    n = inputs.record_texts(spark, sf001).count()
     assert sum(r["count"] for r in counts) == n
     assert {r.classification_result for r in counts} <= set(domains.TOPIC_LABELS)
 
