@@ -239,13 +239,13 @@ def emotion_distribution_learned(spark: SparkSession, tables_dir: str) -> DataFr
 def topic_classify_pretrained(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post labelled with the top topic of the pretrained topic model."""
     posts = inputs.post_texts(spark, tables_dir)
-    return _pretrained_orinputs.learned_classifier(spark, tables_dir, domains.CLASSIFICATION, "topic", posts, "topic").select("id", "topic")
+    return inputs.pretrained_or_learned(spark, tables_dir, domains.CLASSIFICATION, "topic", posts, "topic").select("id", "topic")
 
 
 def emotion_classify_pretrained(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post labelled with the top emotion of the pretrained emotion model."""
     posts = inputs.post_texts(spark, tables_dir)
-    return _pretrained_orinputs.learned_classifier(spark, tables_dir, domains.EMOTION, "emotion", posts, "emotion").select(
+    return inputs.pretrained_or_learned(spark, tables_dir, domains.EMOTION, "emotion", posts, "emotion").select(
         "id", "emotion"
     )
 

@@ -32,6 +32,8 @@ def post_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def learned_classifier(spark: SparkSession, tables_dir: str, kind: str, column: str, posts: DataFrame | None = None):
+    """The post table and a classifier of ``kind`` learned from the hand
+    labels in ``column`` (labels from ``HOLDOUT_FROM`` on are left out)."""
     posts = post_texts(spark, tables_dir) if posts is None else posts
     training = classify.usable_labels(tables.tweet_labels(spark, tables_dir), posts, kind, column)
     model = classify.LearnedClassifier.fit(training, kind, trained_before=HOLDOUT_FROM)
@@ -39,19 +41,22 @@ def learned_classifier(spark: SparkSession, tables_dir: str, kind: str, column:
 
 
 def result_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid messages of the result log, decoded."""
     return results.valid_messages(tables.result_records(spark, tables_dir))
 
 
 def record_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct post record with non-null text."""
     return records.post_texts(tables.tweet_records(spark, tables_dir)).where(F.col("text").isNotNull())
 
 
 def tag_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tag occurrence of the distinct post records."""
     return hashtags.tag_occurrences(hashtags.record_tags(tables.tweet_records(spark, tables_dir)))
 
 
 def pretrained_or_learned(spark: SparkSession, tables_dir: str, kind: str, column: str, texts: DataFrame,
-                           output_col: str) -> DataFrame:
+                          output_col: str) -> DataFrame:
     """Label texts with the public pretrained model when it can be loaded,
     else with the classifier learned from the hand labels."""
     if classify.pretrained_available():
