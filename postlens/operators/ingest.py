@@ -117,3 +117,47 @@ def post_records(posts: DataFrame, topic: str = domains.POSTS_TOPIC, partition:
         F.col("received_at").alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
+
+
+def ingest_lag(lines: DataFrame, record_table: DataFrame) -> DataFrame:
+    """Per UTC hour of receipt: lines, messages, posts, forwarded (posts
+    whose id is on the posts topic) and the delay from receipt to the
+    post's first record there, as lag_us_sum and lag_us_max (microseconds).
+
+    Records are reduced to the first record time per post id before the
+    join, so the join sees one row per post id on each side.
+    """
+    trimmed = _trimmed()
+    yields = _reason(trimmed).isNull()
+    post_id = F.from_json(trimmed, schemas.ENVELOPE)["data"]["id"]
+    received = _distinct_lines(
+        lines,
+        F.col("received_at"),
+        (trimmed != "").alias("is_message"),
+        yields.alias("yields_post"),
+        F.when(yields, post_id).alias("id"),
+    )
+    value_id = P.parse_post(F.col("value"))["id"]
+    first_record = (
+        record_table.select(value_id.alias("id"), "timestamp")
+        .where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.min("timestamp").alias("published_at"))
+    )
+    lag = F.unix_micros(F.col("published_at")) - F.unix_micros(F.col("received_at"))
+    us = F.unix_micros(F.col("received_at"))
+    joined = received.join(first_record, "id", "left").select(
+        F.date_from_unix_date(F.floor(us / F.lit(86_400_000_000)).cast("int")).alias("day"),
+        (F.floor(us / F.lit(3_600_000_000)) % 24).cast("int").alias("hour"),
+        "is_message",
+        "yields_post",
+        F.when(F.col("yields_post") & F.col("published_at").isNotNull(), lag).alias("lag"),
+    )
+    return joined.groupBy("day", "hour").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("is_message"), F.lit(1))).alias("messages"),
+        F.count(F.when(F.col("yields_post"), F.lit(1))).alias("posts"),
+        F.count("lag").alias("forwarded"),
+        F.sum("lag").cast("bigint").alias("lag_us_sum"),
+        F.max("lag").cast("bigint").alias("lag_us_max"),
+    )

@@ -317,3 +317,9 @@ def label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     for kind, column in ((domains.CLASSIFICATION, "topic"), (domains.EMOTION, "emotion")):
         parts.append(classify.agreement(labels, kind, column))
     return parts[0].unionByName(parts[1])
+
+
+def ingest_lag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour of receipt: lines, messages, posts, posts found on the
+    posts topic and the receipt-to-topic delay."""
+    return ingest.ingest_lag(tables.feed_lines(spark, tables_dir), tables.tweet_records(spark, tables_dir))

@@ -140,3 +140,23 @@ def test_history_takes_the_later_entry_of_a_label(spark):
     hist = boards.board_history(results.valid_messages(records(spark, rows)))
     got = {(r.offset, r.label): r["count"] for r in hist.where("label in ('joy', 'fear')").collect()}
     assert got == {(0, "joy"): 4, (0, "fear"): 0, (1, "joy"): 4, (1, "fear"): 2}
+
+
+def test_ingest_lag_counts_forwarded_posts(spark):
+    from postlens.operators import ingest
+
+    # Made-up feed lines and records: post 7 is received at 00:00:01 and
+    # first published at 00:00:03; post 8 never reaches the topic.
+    t0 = dt.datetime(2026, 11, 2, 0, 0, 1, tzinfo=dt.timezone.utc)
+    lines = spark.createDataFrame(
+        [(1, t0, '{"data": {"id": "7", "text": "a"}}'), (2, t0, '{"data": {"id": "8", "text": "b"}}'), (3, t0, " ")],
+        schemas.FEED_LINE,
+    )
+    recs = spark.createDataFrame(
+        [(None, b'{"id": "7", "text": "a"}', "twitter", 0, 5, t0 + dt.timedelta(seconds=2), 0),
+         (None, b'{"id": "7", "text": "a"}', "twitter", 0, 9, t0 + dt.timedelta(seconds=4), 0)],
+        schemas.RECORD,
+    )
+    row = ingest.ingest_lag(lines, recs).first()
+    assert (row.hour, row.lines, row.messages, row.posts, row.forwarded) == (0, 3, 2, 2, 1)
+    assert row.lag_us_sum == row.lag_us_max == 2_000_000
