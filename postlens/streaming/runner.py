@@ -81,3 +81,19 @@ def drain(*queries: StreamingQuery) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+
+
+def serve(*queries: StreamingQuery, poll_seconds: float = 1.0) -> None:
+    """Block while continuously triggered queries run; when any of them
+    stops, stop the others and raise its error, if it failed. Only these
+    queries are watched, not others of the same session."""
+    try:
+        while all(q.isActive for q in queries):
+            queries[0].awaitTermination(poll_seconds)
+    finally:
+        failed = [q.exception() for q in queries if not q.isActive and q.exception() is not None]
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    if failed:
+        raise failed[0]

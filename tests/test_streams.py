@@ -152,3 +152,17 @@ def test_boards_stream_resumes_after_restart(spark, odd_dir, tmp_path):
         runner.drain(streams._start_boards(spark, topic.read_stream(spark), out))
     got = spark_rows(streams._boards_read_back(spark, out))
     assert got == spark_rows(boards.dashboard_boards(results.valid_messages(log)))
+
+
+def test_serve_stops_the_others_when_one_ends(spark, odd_records, tmp_path):
+    src = _folder(tmp_path, "records")
+    _split(odd_records, src, 2)
+    stream = topics.FolderTopic(src).read_stream(spark)
+    sink = topics.FolderTopic(_folder(tmp_path, "copy"))
+    finite = sink.write_stream(stream, _folder(tmp_path, "ck1"))
+    endless = topics.FolderTopic(_folder(tmp_path, "copy2")).write_stream(
+        stream, _folder(tmp_path, "ck2"), trigger={"processingTime": "1 second"}
+    )
+    runner.serve(finite, endless)
+    assert not endless.isActive and not finite.isActive
+    assert sink.read(spark).count() == odd_records.count()
