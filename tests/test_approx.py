@@ -50,3 +50,14 @@ def test_topk_with_a_hot_tag_and_tiny_summaries(spark):
     top = approx.approx_top_tags(rows, 6, capacity=20).collect()
     assert [r.word for r in top][:1] == ["hot"]
     assert {r.word for r in top} == {"hot", "warm0", "warm1", "warm2", "warm3", "warm4"}
+
+
+def test_topk_within_the_summary_bound_when_summaries_overflow(spark, sf001):
+    # 256 counters per task against thousands of distinct tags: counters are
+    # decremented, and every estimate must stay within N / 257 of the truth.
+    occ = inputs.tag_occurrences(spark, sf001)
+    exact = _exact(occ)
+    assert len(exact) > 256
+    n = sum(exact.values())
+    bound = 1 / 257
+    _check_topk(approx.approx_top_tags(occ, 10, capacity=256), exact, n, slack_est=bound, slack_rank=bound)
