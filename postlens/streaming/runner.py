@@ -31,10 +31,10 @@ def stream_settings(spark: SparkSession, state_partitions: int | None = None):
 
     ``state_partitions`` (default: the cluster's default parallelism) sets
     how many state partitions a new stateful query gets; RocksDB becomes
-    the state store unless the session names another one.
+    the state store unless the session already names one.
     """
     wanted = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
-    if not spark.conf.get(STATE_STORE, None) or spark.conf.get(STATE_STORE).endswith("HDFSBackedStateStoreProvider"):
+    if spark.conf.get(STATE_STORE, None) is None:
         wanted[STATE_STORE] = ROCKSDB
     before = {k: spark.conf.get(k, None) for k in wanted}
     for k, v in wanted.items():

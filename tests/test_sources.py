@@ -36,3 +36,21 @@ def test_command_line_lists_and_runs_jobs(spark, data_root, capsys, tmp_path):
     out = str(tmp_path / "top")
     assert main(["hashtag_top10", os.path.join(data_root, "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_stream_settings_are_restored_and_respect_a_chosen_store(spark):
+    from postlens.streaming import runner
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with runner.stream_settings(spark, state_partitions=3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+        assert spark.conf.get(runner.STATE_STORE) == runner.ROCKSDB
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.conf.get(runner.STATE_STORE, None) is None
+    chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(runner.STATE_STORE, chosen)
+    try:
+        with runner.stream_settings(spark):
+            assert spark.conf.get(runner.STATE_STORE) == chosen
+    finally:
+        spark.conf.unset(runner.STATE_STORE)
