@@ -54,3 +54,63 @@ def test_record_schema_is_the_broker_layout():
     assert [f.name for f in schemas.RECORD.fields] == [
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"
     ]
+
+
+# Brute-force statement of the feed rule, for the property test below.
+def _python_feed(raw):
+    import json
+
+    text = raw.strip(" \t\r\n\f\v") if raw is not None else None
+    if not text:
+        return "blank", None
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return "not_json", None
+    if not isinstance(obj, dict):
+        return "not_json", None
+    if "errors" in obj and "data" not in obj:
+        return "error", None
+    if not isinstance(obj.get("data"), dict):
+        return "no_data", None
+    data = obj["data"]
+
+    def as_text(v):
+        return None if v is None else (v if isinstance(v, str) else json.dumps(v))
+
+    return None, (as_text(data.get("id")), as_text(data.get("text")))
+
+
+def test_feed_rule_matches_brute_force(spark):
+    import json
+
+    from postlens.operators import ingest
+
+    values = st.one_of(st.none(), st.text(alphabet="ab #é", max_size=6), st.integers(0, 999))
+    datas = st.fixed_dictionaries({}, optional={"id": values, "text": values, "lang": st.just("en")})
+    envelopes = st.one_of(
+        datas.map(lambda d: {"data": d, "matching_rules": []}),
+        st.just({"errors": [{"title": "x"}]}),
+        st.just({"matching_rules": []}),
+        st.sampled_from(["x", 5, None, [1]]).map(lambda v: {"data": v}),
+    )
+    raws = st.one_of(
+        st.none(),
+        st.sampled_from(["", "  ", "\r\n", "not json"]),
+        st.tuples(envelopes, st.sampled_from(["", " ", "\r\n"]), st.booleans()).map(
+            lambda t: (json.dumps(t[0]) + t[1]) if not t[2] else json.dumps(t[0])[:-3]
+        ),
+    )
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(raws, min_size=1, max_size=30))
+    def check(lines):
+        df = spark.createDataFrame([(i, TS, r) for i, r in enumerate(lines)], schemas.FEED_LINE)
+        posts = {r.line_id: (r.id, r.text) for r in ingest.unwrap_envelopes(df).collect()}
+        reasons = {r.line_id: r.reason for r in ingest.feed_quarantine(df).collect()}
+        for i, raw in enumerate(lines):
+            reason, post = _python_feed(raw)
+            assert reasons.get(i) == reason, raw
+            assert posts.get(i) == post, raw
+
+    check()
