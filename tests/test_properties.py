@@ -114,3 +114,68 @@ def test_feed_rule_matches_brute_force(spark):
             assert posts.get(i) == post, raw
 
     check()
+
+
+# Brute-force statement of the message rule, for the property test below.
+def _python_message(value):
+    import json
+
+    if value is None:
+        return "null_value", None
+    try:
+        content = json.loads(value)
+    except ValueError:
+        return "unquoted", None
+    if not isinstance(content, str):
+        return "unquoted", None
+    if "@@" not in content:
+        return "no_delimiter", None
+    prefix, payload = content.split("@@", 1)
+    kinds = {"hashtag_result": "hashtag", "classification_result": "classification", "emotion_result": "emotion"}
+    if prefix not in kinds:
+        return "unknown_prefix", None
+    try:
+        parsed = json.loads(payload.replace("'", '"'), object_pairs_hook=lambda p: ("object", p))
+    except ValueError:
+        return "bad_payload", None
+    is_object = isinstance(parsed, tuple) and parsed[0] == "object"
+    pairs = parsed[1] if is_object else []
+    ok = is_object and all(
+        isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63 for _, v in pairs
+    )
+    if not payload or not ok:
+        return "bad_payload", None
+    return None, (kinds[prefix], [(k, v) for k, v in pairs])
+
+
+def test_message_rule_matches_brute_force(spark):
+    import json
+
+    keys = st.text(alphabet="ab1_ &", max_size=5)
+    counts = st.one_of(st.integers(0, 10**6), st.just(1.5), st.none(), st.just("x"))
+    payload = st.one_of(
+        st.lists(st.tuples(keys, counts), max_size=4, unique_by=lambda e: e[0]).map(
+            lambda es: "{" + ", ".join(f"'{k}': {json.dumps(v)}" for k, v in es) + "}"
+        ),
+        st.sampled_from(["", "{", "[1]", "nope"]),
+    )
+    prefix = st.sampled_from(["hashtag_result", "classification_result", "emotion_result", "other_result"])
+    content = st.one_of(st.tuples(prefix, payload).map(lambda t: f"{t[0]}@@{t[1]}"), st.just("no delimiter"))
+    value = st.one_of(st.none(), content.map(json.dumps), content)
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(value, min_size=1, max_size=30))
+    def check(values):
+        rows = [(None, v.encode() if v is not None else None, "t1", 0, i, TS, 0) for i, v in enumerate(values)]
+        recs = spark.createDataFrame(rows, schemas.RECORD)
+        decoded = {r.offset: (r.reason, r.kind) for r in results.decode_messages(recs).collect()}
+        entries = {}
+        for r in results.message_entries(results.valid_messages(recs)).orderBy("offset", "position").collect():
+            entries.setdefault(r.offset, []).append((r.key, r["count"]))
+        for i, v in enumerate(values):
+            reason, want = _python_message(v)
+            assert decoded[i][0] == reason, v
+            if want is not None:
+                assert decoded[i][1] == want[0] and entries.get(i, []) == want[1], v
+
+    check()
