@@ -12,8 +12,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Distinct pieces that a worker remembers. Beyond it the memory starts
-#: afresh; results do not change.
+#: Distinct pieces that a worker remembers: the first it meets, and so the
+#: frequent ones. Others are encoded anew each time; results do not change.
 MAX_PIECES = 500_000
 
 #: Texts whose pieces are held at a time.
@@ -36,19 +36,18 @@ class PieceIds:
         for start in range(0, len(texts), TEXTS_AT_A_TIME):
             # bytes.split() parts at ASCII white space alone; any other kind stays in its piece.
             pieces = [(text or b"").split() for text in texts.slice(start, TEXTS_AT_A_TIME).to_pylist()]
-            self._learn(pieces)
+            passing = self._learn(pieces)
             for own in pieces:
                 yield b"".join(map(self._known.__getitem__, own))
-
-    def _learn(self, pieces: list[list[bytes]]) -> None:
-        seen = set().union(*pieces)
-        new = seen - self._known.keys()
-        if len(self._known) + len(new) > self._max_pieces:
-            self._known.clear()
-            new = seen
-        new = list(new)
-        for piece, ids in zip(new, self._encode_pieces(new), strict=True):
-            self._known[piece] = ids
+            for piece in passing:
+                del self._known[piece]
+
+    def _learn(self, pieces: list[list[bytes]]) -> list[bytes]:
+        """Encode the new pieces; returns those that there is no room to remember."""
+        new = list(set().union(*pieces) - self._known.keys())
+        room = max(0, self._max_pieces - len(self._known))
+        self._known.update(zip(new, self._encode_pieces(new), strict=True))
+        return new[room:]
 
 
 def id_lists(encoded: Iterable[bytes]) -> pa.ListArray:
