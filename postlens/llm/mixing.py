@@ -163,7 +163,9 @@ def mix(docs: DataFrame, weights: Sequence[float], seed: int = 0) -> tuple[DataF
     first = F.greatest(F.col("start"), F.col("block") * width)
     pieces = pieces.select("number", "block", "doc_id", (first - F.col("start")).alias("first_word"),
                            (F.least(F.col("stop"), (F.col("block") + 1) * width) - first).alias("n_words"))
-    mixed = _slots(spark, quotas, blocks, seed).join(pieces, ["number", "block"])
+    # Spark takes the slots for as small as the range they are made from; they grow with the mix.
+    slots = _slots(spark, quotas, blocks, seed).hint("merge")
+    mixed = slots.join(pieces, ["number", "block"])
     return (sized.select("doc_id", "source", "size", "source_size", "target"),
             mixed.select("shard", "slot", "turn", "doc_id", "first_word", "n_words"))
 
