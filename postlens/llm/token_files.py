@@ -10,7 +10,7 @@ leaves no half-written file behind.
 from __future__ import annotations
 
 import functools
-import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postlens.llm.packed_blocks import pack, unpack
-from postlens.llm.piece_ids import ID_BYTES, PieceIds
+from postlens.llm.piece_ids import ID_BYTES, MAX_PIECES
 
 #: Tokens after which a run of documents ends. One document is never cut.
 RUN_TOKENS = 1 << 20
@@ -33,17 +33,30 @@ RUN = pa.schema([
 DOCUMENT = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
 
-@functools.cache
-def _piece_ids(path: str) -> PieceIds:
-    """The library's encoder for each distinct piece; one for each file and Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
+class LibraryIds(dict):
+    """The tokenizers library's ids of each distinct white-space separated piece, as unsigned 32-bit integers.
+
+    Encoding happens when a piece is first looked up. The first pieces, and
+    so the frequent ones, are remembered; others are encoded each time.
+    """
+
+    def __init__(self, path: str):
+        super().__init__()
+        self._tokenizer = Tokenizer.from_file(path)
+
+    def __missing__(self, piece: bytes) -> bytes:
+        ids = array("I", self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids).tobytes()
+        if len(self) < MAX_PIECES:
+            self[piece] = ids
+        return ids
+
+    def of(self, text: bytes | None) -> bytes:
+        """Ids of a whole text; none for a null or empty one."""
+        return b"".join(map(self.__getitem__, text.split())) if text else b""
 
-    def encode(pieces: list[bytes]) -> Iterator[bytes]:
-        for found in tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False):
-            yield np.array(found.ids, np.uint32).tobytes()
 
-    return PieceIds(encode)
+#: One encoder for each file and Python worker; what it remembers serves later tasks too.
+_library_ids = functools.cache(LibraryIds)
 
 
 def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -56,7 +69,7 @@ def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start = _piece_ids(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, shard, start = _library_ids(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.uint32(end_id).tobytes()
         names: list[int] = []
         held: list[bytes] = []
@@ -69,8 +82,9 @@ def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
             return pa.record_batch([pa.array([x], kind.type) for x, kind in zip(row, RUN, strict=True)], schema=RUN)
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
-                names.append(doc_id)
+            for doc_id, text in zip(batch.column(0), batch.column(1).cast(pa.large_binary()), strict=True):
+                ids = encoder.of(text.as_py())
+                names.append(doc_id.as_py())
                 held.append(ids + end)
                 size += len(ids) // ID_BYTES + 1
                 if size >= RUN_TOKENS:
