@@ -55,8 +55,10 @@ class LibraryIds(dict):
         return b"".join(map(self.__getitem__, text.split())) if text else b""
 
 
-#: One encoder for each file and Python worker; what it remembers serves later tasks too.
-_library_ids = functools.cache(LibraryIds)
+@functools.cache
+def _library_ids(path: str) -> LibraryIds:
+    """One encoder for each file and Python worker; what it remembers serves later tasks too."""
+    return LibraryIds(path)
 
 
 def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
