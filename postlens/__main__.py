@@ -22,6 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--rows", type=int, default=20, help="rows to show (default 20)")
     parser.add_argument("--out", help="write the whole result as parquet here instead of showing it")
+    parser.add_argument("--state", help="folder in which a stream job keeps its progress, to go on from it next time")
     parser.add_argument("--conf", action="append", default=[], help="Spark setting KEY=VALUE (repeatable)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
         key, _, value = item.partition("=")
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    result = jobs[args.job](spark, args.tables_dir)
+    result = jobs[args.job](spark, args.tables_dir, **({"state": args.state} if args.state else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

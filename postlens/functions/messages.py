@@ -49,9 +49,8 @@ def parse_counts(payload: Column) -> Column:
     """Payload as an ordered map of entry to count; null unless the payload,
     with single quotes read as double quotes, is a JSON object whose every
     value is an integer."""
-    counts = F.from_json(F.replace(payload, F.lit("'"), F.lit('"')), schemas.COUNTS)
-    all_counts = F.forall(F.map_values(counts), lambda v: v.isNotNull())
-    return F.when(F.rtrim(payload).endswith("}") & all_counts, counts)
+    counts = P.parse_object(F.replace(payload, F.lit("'"), F.lit('"')), schemas.COUNTS)
+    return F.when(F.forall(F.map_values(counts), lambda v: v.isNotNull()), counts)
 
 
 def encode_snapshot(kind: str, entries: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from postlens import schemas
 
@@ -23,14 +23,27 @@ def as_text(col: Column) -> Column:
     return col.cast("string")
 
 
+def parse_object(json_text: Column, schema: DataType) -> Column:
+    """A text that is one JSON object, read as ``schema`` (a struct or map);
+    null for anything else.
+
+    The parser stops after the first value, so the text is read as the only
+    element of an array: text after the object, or a second object, then
+    makes the array invalid or longer.
+    """
+    options = {"allowSingleQuotes": "false"}
+    whole = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), ArrayType(schema), options)
+    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
+
+
 def parse_post(value: Column, schema: StructType = schemas.POST_ID_TEXT) -> Column:
     """Parse a post record value (binary or string) into a struct."""
-    return F.from_json(as_text(value), schema)
+    return parse_object(as_text(value), schema)
 
 
 def object_keys(json_text: Column) -> Column:
     """Top-level member names of a JSON object; null when not an object."""
-    return F.json_object_keys(json_text)
+    return F.map_keys(parse_object(json_text, MapType(StringType(), StringType())))
 
 
 def trim_whitespace(col: Column) -> Column:

@@ -3,19 +3,12 @@
 * Distinct tags: an HLL sketch (``hll_sketch_agg``), one fixed-size
   register array per task, merged once; sketches are mergeable, so
   per-period sketches can be stored and unioned later.
-* Top-k tags: every task keeps a Misra-Gries summary of at most
-  ``capacity`` counters over its own tags (memory bounded by capacity plus
-  one Arrow batch). Summaries merge by adding counters (at most capacity
-  rows per task cross the shuffle); a merged counter undercounts its tag
-  by at most N / (capacity + 1) of the N occurrences, so one pass gives
-  the top k within that error.
+* Top-k tags: Spark's ``approx_top_k``, a frequent-items sketch of at most
+  ``capacity`` tags for each task, merged once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +16,7 @@ from postlens.operators.hashtags import top_k
 
 # log2 of the HLL sketch size: 2^16 buckets, about 0.4% standard error.
 DISTINCT_LG_K = 16
-# Counters per task summary: the guaranteed error is N / (capacity + 1).
+# Tags that a sketch keeps track of.
 SUMMARY_CAPACITY = 4096
 
 
@@ -40,39 +33,7 @@ def distinct_tags(occurrences: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFram
     )
 
 
-def _summarize(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counters = counters.add(batch["word"].value_counts(dropna=False), fill_value=0)
-            if len(counters) > capacity:
-                # Decrement by the (capacity + 1)-th largest counter; the
-                # capacity largest stay (some at zero) so the candidate pool
-                # never holds fewer tags than the task has seen, up to capacity.
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = (counters.nlargest(capacity) - cut).clip(lower=0)
-        yield pd.DataFrame({"word": counters.index.astype(object), "count": counters.to_numpy(dtype="int64")})
-
-    return summarize
-
-
-def frequent_tag_candidates(occurrences: DataFrame, capacity: int = SUMMARY_CAPACITY) -> DataFrame:
-    """Tags that may be frequent: word, estimate (a lower bound of the count).
-
-    Per-task Misra-Gries summaries, merged by adding counters and keeping
-    the ``capacity`` largest.
-    """
-    summaries = occurrences.select("word").mapInPandas(_summarize(capacity), "word string, count long")
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("estimate"))
-    return merged.orderBy(F.col("estimate").desc(), F.col("word")).limit(capacity)
-
-
 def approx_top_tags(occurrences: DataFrame, k: int = 10, capacity: int = SUMMARY_CAPACITY) -> DataFrame:
-    """Top-k tags in bounded memory, in one pass: rank, word, count.
-
-    The count is the merged Misra-Gries counter, which is never above the
-    true count and at most N / (capacity + 1) below it. Ranking by it, every
-    returned tag is within that bound of the k-th largest true count and
-    every tag further above it is returned.
-    """
-    return top_k(frequent_tag_candidates(occurrences, capacity).withColumnRenamed("estimate", "count"), k)
+    """Top-k tags in bounded memory, in one pass: rank, word, count (an estimate)."""
+    top = occurrences.agg(F.expr(f"approx_top_k(word, {k}, {capacity})").alias("top"))
+    return top_k(top.select(F.inline("top")).withColumnRenamed("item", "word"), k)

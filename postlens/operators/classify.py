@@ -3,9 +3,9 @@
 Two routes label a post's text:
 
 * A classifier learned on the cluster from hand labels (Spark ML:
-  tokenizer, stop-word removal, feature hashing, multinomial logistic
-  regression). Training is one distributed pass over the labelled posts
-  and scoring is a narrow JVM-side transform, with no Python in the loop.
+  tokenizer, word counts, naive Bayes on the words present). Training
+  is one distributed pass over the labelled posts and scoring is a narrow
+  JVM-side transform, with no Python in the loop.
 * A pretrained model run through Arrow-batched inference
   (``predict_batch_udf``): each Python worker loads the model once from a
   loader function and labels whole batches of texts.
@@ -16,13 +16,11 @@ Both return one of the fixed domain labels, spelled as in the domain.
 from __future__ import annotations
 
 import datetime as dt
-import importlib.util
 import logging
-import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,12 +31,12 @@ from postlens.operators.boards import domain_frame
 
 log = logging.getLogger(__name__)
 
-# Hashed feature space of the learned classifier.
-NUM_FEATURES = 1 << 14
-# Training rows per partition of the learned classifier's input.
-TRAIN_ROWS_PER_PARTITION = 50_000
+# Most words that the learned classifier knows, the commonest of the labelled posts.
+MOST_WORDS = 1 << 17
 # Mentions, hashtags and links carry no topic or emotion of their own.
 NOISE_TOKENS = r"(^|\s)[@#]\S*|https?://\S*"
+# Words of any script.
+WORDS = r"[\p{L}\p{M}']+"
 
 
 def post_texts_by_id(record_table: DataFrame) -> DataFrame:
@@ -73,14 +71,13 @@ def usable_labels(hand_labels: DataFrame, posts: DataFrame, kind: str, column: s
     return named.where(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double")).join(posts, "id")
 
 
-def text_pipeline(max_iter: int = 20, reg_param: float = 0.003) -> Pipeline:
+def text_pipeline() -> Pipeline:
     """Features and model of the learned classifier, reading column ``text``."""
     return Pipeline(
         stages=[
-            RegexTokenizer(inputCol="clean_text", outputCol="words", pattern="[a-z']+", gaps=False),
-            StopWordsRemover(inputCol="words", outputCol="terms"),
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES),
-            LogisticRegression(maxIter=max_iter, regParam=reg_param, family="multinomial"),
+            RegexTokenizer(inputCol="clean_text", outputCol="words", pattern=WORDS, gaps=False),
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=MOST_WORDS, binary=True),
+            NaiveBayes(),
         ]
     )
 
@@ -92,10 +89,11 @@ def _clean(df: DataFrame) -> DataFrame:
 class LearnedClassifier:
     """A text classifier trained from hand labels for one label kind."""
 
-    def __init__(self, kind: str, model: PipelineModel | None, fallback: float = 0.0):
+    def __init__(self, kind: str, model: PipelineModel | None, known: tuple[float, ...] = (0.0,)):
         self.kind = kind
         self.model = model
-        self.fallback = fallback
+        # Domain positions of the labels that were learned; the model numbers them from 0.
+        self.known = known
 
     @classmethod
     def fit(cls, training: DataFrame, kind: str, trained_before: dt.datetime | None = None) -> LearnedClassifier:
@@ -104,25 +102,23 @@ class LearnedClassifier:
             training = training.where(F.col("labeled_at") < F.lit(trained_before))
         training = _clean(training.select("text", "label")).persist()
         try:
-            n = training.count()
-            if n == 0:
+            known = tuple(sorted(row.label for row in training.select("label").distinct().collect()))
+            if not known:
                 log.warning("no usable %s labels to learn from; every post gets the first label", kind)
                 return cls(kind, None)
-            # Every optimizer iteration is one pass over the training set;
-            # partitions sized to the row count keep a pass from scheduling
-            # far more tasks than the data needs.
-            parts = max(1, min(training.rdd.getNumPartitions(), math.ceil(n / TRAIN_ROWS_PER_PARTITION)))
-            return cls(kind, text_pipeline().fit(training.coalesce(parts)))
+            number = F.array_position(F.array(*map(F.lit, known)), F.col("label")) - 1
+            return cls(kind, text_pipeline().fit(training.withColumn("label", number.cast("double"))), known)
         finally:
             training.unpersist()
 
     def label(self, texts: DataFrame, output_col: str) -> DataFrame:
         """Add ``output_col`` with the predicted label; other columns kept."""
         if self.model is None:
-            return texts.withColumn(output_col, label_name(F.lit(self.fallback), self.kind))
+            return texts.withColumn(output_col, label_name(F.lit(self.known[0]), self.kind))
         scored = self.model.transform(_clean(texts))
         keep = [c for c in texts.columns]
-        return scored.select(*keep, label_name(F.col("prediction"), self.kind).alias(output_col))
+        position = F.element_at(F.array(*map(F.lit, self.known)), F.col("prediction").cast("int") + 1)
+        return scored.select(*keep, label_name(position, self.kind).alias(output_col))
 
 
 def label_counts(labelled: DataFrame, label_col: str) -> DataFrame:
@@ -187,32 +183,55 @@ def agreement(hand_labels: DataFrame, kind: str, column: str) -> DataFrame:
 # Pretrained models through batched inference -----------------------------------
 
 
-def huggingface_loader(model_name: str, max_length: int = 512, batch_size: int = 64):
-    """A ``make_predict_fn`` for a text-classification model from the
-    Hugging Face hub. ``transformers`` is imported on the worker when the
-    function runs, so the driver needs neither the library nor the weights;
-    long texts are truncated to the model's input size."""
+# Words in a piece of text that a pretrained model labels, and words that
+# two neighbouring pieces share. With common subword vocabularies a piece
+# stays below a model's 512 tokens.
+PIECE_WORDS, SHARED_WORDS = 250, 50
+
+
+def text_pieces(text: str) -> list[str]:
+    """A text in overlapping pieces that together hold all of its words."""
+    words = text.split()
+    step = PIECE_WORDS - SHARED_WORDS
+    return [" ".join(words[i : i + PIECE_WORDS]) for i in range(0, max(1, len(words) - SHARED_WORDS), step)]
+
+
+def label_pieces(texts, label_scores) -> list[str]:
+    """One label for each text: the one with the highest score summed over its pieces.
+
+    ``label_scores`` gives a mapping of label to score for each piece.
+    """
+    pieces = [text_pieces(str(t)) for t in texts]
+    scores = iter(label_scores([p for own in pieces for p in own]))
+    labels = []
+    for own in pieces:
+        total: dict[str, float] = {}
+        for _ in own:
+            for label, score in next(scores).items():
+                total[label] = total.get(label, 0.0) + score
+        labels.append(max(total, key=total.get))
+    return labels
+
+
+def folder_loader(model_folder: str, batch_size: int = 64):
+    """A ``make_predict_fn`` for a text-classification model saved in a
+    folder that every worker can read. ``transformers`` is imported on the
+    worker, so the driver needs neither the library nor the weights."""
 
     def make_predict_fn():
         import numpy as np
         from transformers import pipeline
 
-        model = pipeline("text-classification", model=model_name, truncation=True, max_length=max_length)
+        model = pipeline("text-classification", model=model_folder, top_k=None)
 
-        def predict(texts):
-            out = model([str(t) for t in texts], batch_size=batch_size)
-            return np.array([o["label"] for o in out], dtype=object)
+        def label_scores(pieces):
+            return [{x["label"]: x["score"] for x in found} for found in model(pieces, batch_size=batch_size)]
 
-        return predict
+        return lambda texts: np.array(label_pieces(texts, label_scores), dtype=object)
 
     return make_predict_fn
 
 
-def pretrained_available() -> bool:
-    """Whether the libraries for pretrained models can be imported here."""
-    return importlib.util.find_spec("transformers") is not None
-
-
 def classify_batched(df: DataFrame, make_predict_fn, output_col: str, batch_size: int = 64,
                      text_col: str = "text") -> DataFrame:
     """Label ``text_col`` with a model loaded once per Python worker and run

@@ -158,8 +158,8 @@ def daily_snapshots(records: DataFrame, k: int = 10) -> DataFrame:
 
     Each tag's running count only changes on days it occurs, so it is
     summed once per (tag, day) and then held over the following batches
-    up to the tag's next day. The result has at most one row per tag and
-    batch before the per-batch top-k.
+    up to the tag's next day. Only the day's top k are held, so the rows
+    before the per-batch top-k are at most k for each two days.
     """
     per_day, batches = _daily_tables(records)
     per_day = per_day.where(F.col("word").isNotNull())
@@ -170,6 +170,10 @@ def daily_snapshots(records: DataFrame, k: int = 10) -> DataFrame:
         F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("count"),
         F.lead("day").over(w).alias("next_day"),
     )
+    # Of the tags that changed on a day, those below its top k can't be in a
+    # later top k before they change again: the k above them only grow.
+    leading = F.row_number().over(Window.partitionBy("day").orderBy(*ranking_order()))
+    running = running.withColumn("leading", leading).where(F.col("leading") <= k).drop("leading")
     start = batches.withColumnRenamed("batch_id", "first_batch")
     stop = batches.select(F.col("day").alias("next_day"), F.col("batch_id").alias("stop_batch"))
     held = (

@@ -29,7 +29,7 @@ def _trimmed() -> Column:
 def _reason(trimmed: Column) -> Column:
     """Why a line yields no post (null when it yields one)."""
     keys = P.object_keys(trimmed)
-    data_is_object = P.object_keys(F.get_json_object(trimmed, "$.data")).isNotNull()
+    data_is_object = P.parse_object(trimmed, schemas.ENVELOPE)["data"].isNotNull()
 
     def has(name: str) -> Column:
         return F.array_contains(keys, F.lit(name))
@@ -56,7 +56,7 @@ def unwrap_envelopes(lines: DataFrame) -> DataFrame:
     edit_history_tweet_ids, and ``data`` (the post object as JSON text, all
     of its members kept, ready to be published as a record value)."""
     trimmed = _trimmed()
-    post = F.from_json(trimmed, schemas.ENVELOPE)["data"]
+    post = P.parse_object(trimmed, schemas.ENVELOPE)["data"]
     yields = _reason(trimmed).isNull()
     return _distinct_lines(
         lines.where(yields),
@@ -94,11 +94,11 @@ def first_messages(lines: DataFrame, n: int = API_MESSAGE_QUOTA) -> DataFrame:
     line_id. A message that yields no post still uses up its place.
 
     Only line ids are de-duplicated and ranked (``orderBy`` + ``limit``
-    keeps n ids per task and merges them once); the n chosen ids, a
-    broadcast of proven size, then select their lines.
+    keeps n ids per task and merges them once); the n chosen ids then
+    select their lines.
     """
     ids = lines.where(_trimmed() != "").select("line_id").distinct().orderBy("line_id").limit(n)
-    return lines.join(F.broadcast(ids), "line_id", "left_semi")
+    return lines.join(ids, "line_id", "left_semi")
 
 
 def post_records(posts: DataFrame, topic: str = domains.POSTS_TOPIC, partition: int = 0) -> DataFrame:
@@ -129,7 +129,7 @@ def ingest_lag(lines: DataFrame, record_table: DataFrame) -> DataFrame:
     """
     trimmed = _trimmed()
     yields = _reason(trimmed).isNull()
-    post_id = F.from_json(trimmed, schemas.ENVELOPE)["data"]["id"]
+    post_id = P.parse_object(trimmed, schemas.ENVELOPE)["data"]["id"]
     received = _distinct_lines(
         lines,
         F.col("received_at"),
@@ -146,7 +146,9 @@ def ingest_lag(lines: DataFrame, record_table: DataFrame) -> DataFrame:
     )
     lag = F.unix_micros(F.col("published_at")) - F.unix_micros(F.col("received_at"))
     us = F.unix_micros(F.col("received_at"))
-    joined = received.join(first_record, "id", "left").select(
+    # Lines without a post have no id; they skip the join, where they would all meet in one task.
+    without = received.where(F.col("id").isNull()).withColumn("published_at", F.lit(None).cast("timestamp"))
+    joined = received.where(F.col("id").isNotNull()).join(first_record, "id", "left").unionByName(without).select(
         F.date_from_unix_date(F.floor(us / F.lit(86_400_000_000)).cast("int")).alias("day"),
         (F.floor(us / F.lit(3_600_000_000)) % 24).cast("int").alias("hour"),
         "is_message",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import domains, schemas
+from postlens.functions import posts as post_json
 from postlens.operators import approx, boards, classify, hashtags, ingest, records, results
 from postlens.plans import inputs
 from postlens.plans.inputs import HOLDOUT_FROM
@@ -154,7 +155,7 @@ def feed_ingest_capped(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = ingest.first_messages(tables.feed_lines(spark, tables_dir))
     posts = topics.FolderTopic(workspace.run_folder(spark, "feed-ingest-capped"))
     posts.write(ingest.post_records(ingest.unwrap_envelopes(first)))
-    value = F.from_json(F.col("value").cast("string"), schemas.POST)
+    value = post_json.parse_post(F.col("value"), schemas.POST)
     return posts.read(spark).select(
         F.col("offset").alias("line_id"), value["id"].alias("id"), value["text"].alias("text"),
         value["edit_history_tweet_ids"].alias("edit_history_tweet_ids"),
@@ -239,30 +240,24 @@ def emotion_distribution_learned(spark: SparkSession, tables_dir: str) -> DataFr
 def topic_classify_pretrained(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post labelled with the top topic of the pretrained topic model."""
     posts = inputs.post_texts(spark, tables_dir)
-    return inputs.pretrained_or_learned(spark, tables_dir, domains.CLASSIFICATION, "topic", posts, "topic").select("id", "topic")
+    return inputs.pretrained(posts, domains.CLASSIFICATION, "topic").select("id", "topic")
 
 
 def emotion_classify_pretrained(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post labelled with the top emotion of the pretrained emotion model."""
     posts = inputs.post_texts(spark, tables_dir)
-    return inputs.pretrained_or_learned(spark, tables_dir, domains.EMOTION, "emotion", posts, "emotion").select(
-        "id", "emotion"
-    )
+    return inputs.pretrained(posts, domains.EMOTION, "emotion").select("id", "emotion")
 
 
 def topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per topic the model assigns, over every distinct post record."""
-    labelled = inputs.pretrained_or_learned(
-        spark, tables_dir, domains.CLASSIFICATION, "topic", inputs.record_texts(spark, tables_dir), "classification_result"
-    )
+    labelled = inputs.pretrained(inputs.record_texts(spark, tables_dir), domains.CLASSIFICATION, "classification_result")
     return classify.label_counts(labelled, "classification_result")
 
 
 def emotion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per emotion the model assigns, over every distinct post record."""
-    labelled = inputs.pretrained_or_learned(
-        spark, tables_dir, domains.EMOTION, "emotion", inputs.record_texts(spark, tables_dir), "emotion_result"
-    )
+    labelled = inputs.pretrained(inputs.record_texts(spark, tables_dir), domains.EMOTION, "emotion_result")
     return classify.label_counts(labelled, "emotion_result")
 
 

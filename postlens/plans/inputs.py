@@ -16,11 +16,8 @@ from postlens.sources import tables, workspace
 # classifiers; only earlier labels train them.
 HOLDOUT_FROM = dt.datetime(2026, 12, 3, tzinfo=dt.timezone.utc)
 
-# Public pretrained models the dashboard's topic and emotion boards are built for.
-PRETRAINED_MODELS = {
-    domains.CLASSIFICATION: "jonaskoenig/topic_classification_04",
-    domains.EMOTION: "j-hartmann/emotion-english-distilroberta-base",
-}
+# Spark setting that names the folder of the pretrained models, one subfolder for each kind.
+MODELS_SETTING = "spark.postlens.models"
 
 
 def post_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,12 +52,10 @@ def tag_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hashtags.tag_occurrences(hashtags.record_tags(tables.tweet_records(spark, tables_dir)))
 
 
-def pretrained_or_learned(spark: SparkSession, tables_dir: str, kind: str, column: str, texts: DataFrame,
-                          output_col: str) -> DataFrame:
-    """Label texts with the public pretrained model when it can be loaded,
-    else with the classifier learned from the hand labels."""
-    if classify.pretrained_available():
-        return classify.classify_batched(texts, classify.huggingface_loader(PRETRAINED_MODELS[kind]), output_col)
-    classify.log.warning("pretrained %s model unavailable; using the classifier learned from hand labels", kind)
-    _, model = learned_classifier(spark, tables_dir, kind, column, texts if "id" in texts.columns else None)
-    return model.label(texts, output_col)
+def pretrained(texts: DataFrame, kind: str, output_col: str) -> DataFrame:
+    """Label texts with the pretrained model of a kind. Raises ``ValueError``
+    if the session names no folder of models."""
+    folder = texts.sparkSession.conf.get(MODELS_SETTING, None)
+    if not folder:
+        raise ValueError(f"set {MODELS_SETTING} to the folder that holds the pretrained models")
+    return classify.classify_batched(texts, classify.folder_loader(f"{folder.rstrip('/')}/{kind}"), output_col)

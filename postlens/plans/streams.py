@@ -3,9 +3,10 @@
 Each job reads a landed table folder as a stream (new files are new
 input), runs its queries with an available-now trigger so they drain the
 input in micro-batches and stop, and returns what the sinks hold. Output
-and checkpoints live in a fresh folder under the session's checkpoint
-folder; a deployment passes its own folders, sources and triggers to the
-same builders.
+and checkpoints live in the folder given as ``state``: a later call with
+the same folder reads only what has landed since and goes on from there.
+Without it each call starts afresh, in a new folder under the session's
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens import domains, schemas
-from postlens.operators import classify, results
+from postlens.functions import posts as post_json
+from postlens.operators import results
 from postlens.plans import inputs
 from postlens.sources import tables, topics, workspace
 from postlens.streaming import analytics, landing, runner
@@ -30,7 +32,9 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     """A table written by a stream sink; empty when no trigger wrote it."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -64,18 +68,18 @@ def _start_hashtag_trend(spark, records: DataFrame, out: str, trigger: dict | No
     )
 
 
-def hashtag_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hashtag_stream_counts(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """All-time tag counts kept by a stream; the complete table after the last trigger."""
-    out = workspace.run_folder(spark, "hashtag-stream-counts")
+    out = state or workspace.run_folder(spark, "hashtag-stream-counts")
     with runner.stream_settings(spark):
         q = _start_hashtag_trend(spark, _records(spark, tables_dir), out)
     runner.drain(q)
     return _read(spark, runner.sub(out, "counts"), COUNTS_SCHEMA)
 
 
-def hashtag_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hashtag_trend_stream(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Running top-10 tags published per trigger; the last published snapshot."""
-    out = workspace.run_folder(spark, "hashtag-trend-stream")
+    out = state or workspace.run_folder(spark, "hashtag-trend-stream")
     with runner.stream_settings(spark):
         q = _start_hashtag_trend(spark, _records(spark, tables_dir), out)
     runner.drain(q)
@@ -86,18 +90,15 @@ def hashtag_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _labeler(spark: SparkSession, tables_dir: str, kind: str, column: str, posts: DataFrame | None = None):
-    """Label texts with the pretrained model if it loads, else the learned
-    one (trained on ``posts`` when given, so several labelers share it)."""
-    if classify.pretrained_available():
-        loader = classify.huggingface_loader(inputs.PRETRAINED_MODELS[kind])
-        return lambda df, col: classify.classify_batched(df, loader, col)
+    """Label texts with the classifier learned from the hand labels (trained
+    on ``posts`` when given, so several labelers share it)."""
     _, model = inputs.learned_classifier(spark, tables_dir, kind, column, posts)
     return model.label
 
 
 def _labelers(spark: SparkSession, tables_dir: str) -> dict:
     """Topic and emotion labelers, trained from one post table."""
-    posts = None if classify.pretrained_available() else inputs.post_texts(spark, tables_dir)
+    posts = inputs.post_texts(spark, tables_dir)
     return {
         kind: _labeler(spark, tables_dir, kind, _LABEL_JOBS[kind][0], posts)
         for kind in (domains.CLASSIFICATION, domains.EMOTION)
@@ -198,8 +199,8 @@ LANDED_SCHEMA = T.StructType(
 )
 
 
-def _land(spark: SparkSession, records: DataFrame, job: str) -> DataFrame:
-    out = workspace.run_folder(spark, job)
+def _land(spark: SparkSession, records: DataFrame, job: str, state: str | None) -> DataFrame:
+    out = state or workspace.run_folder(spark, job)
     table = runner.sub(out, "table")
     with runner.stream_settings(spark):
         q = runner.start_files(landing.landed_records(records), table, runner.sub(out, "checkpoint"))
@@ -207,14 +208,15 @@ def _land(spark: SparkSession, records: DataFrame, job: str) -> DataFrame:
     return _read(spark, table, LANDED_SCHEMA)
 
 
-def topic_stream_scan(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_stream_scan(spark: SparkSession, tables_dir: str, state: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The posts topic read as a stream of decoded records, one per record key."""
-    return _land(spark, _records(spark, tables_dir, max_files_per_trigger), "topic-stream-scan")
+    return _land(spark, _records(spark, tables_dir, max_files_per_trigger), "topic-stream-scan", state)
 
 
-def topic_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_landing(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """The posts topic landed into a table, each record exactly once."""
-    return _land(spark, _records(spark, tables_dir), "topic-landing")
+    return _land(spark, _records(spark, tables_dir), "topic-landing", state)
 
 
 # Feed ingest ------------------------------------------------------------------
@@ -233,17 +235,17 @@ def _start_feed_ingest(spark, lines: DataFrame, out: str, trigger: dict | None =
 
 def _posts_read_back(spark: SparkSession, out: str) -> DataFrame:
     recs = _topic_records(spark, topics.FolderTopic(runner.sub(out, "posts")))
-    post = F.from_json(F.col("value").cast("string"), schemas.POST)
+    post = post_json.parse_post(F.col("value"), schemas.POST)
     return recs.select(
         F.col("offset").alias("line_id"), post["id"].alias("id"), post["text"].alias("text"),
         post["edit_history_tweet_ids"].alias("edit_history_tweet_ids"),
     )
 
 
-def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_ingest(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Feed lines unwrapped continuously into post records on the posts
     topic; the posts read back from the topic."""
-    out = workspace.run_folder(spark, "feed-ingest")
+    out = state or workspace.run_folder(spark, "feed-ingest")
     with runner.stream_settings(spark):
         q = _start_feed_ingest(spark, _feed(spark, tables_dir), out)
     runner.drain(q)
@@ -267,9 +269,9 @@ def _boards_read_back(spark: SparkSession, out: str) -> DataFrame:
     return _read(spark, runner.sub(out, "boards"), BOARD_SCHEMA).select("kind", "position", "label", "count")
 
 
-def boards_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def boards_stream(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """The three boards kept current from the result log read as a stream."""
-    out = workspace.run_folder(spark, "boards-stream")
+    out = state or workspace.run_folder(spark, "boards-stream")
     log = topics.landed_stream(spark, tables_dir, tables.RESULT_RECORDS, schemas.RECORD)
     with runner.stream_settings(spark):
         q = _start_boards(spark, log, out)
@@ -277,10 +279,10 @@ def boards_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _boards_read_back(spark, out)
 
 
-def live_hashtag_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_hashtag_board(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Feed lines ingested, hashtags ranked and published, messages folded
     into the hashtag board, as three chained streams; the board at the end."""
-    out = workspace.run_folder(spark, "live-hashtag-board")
+    out = state or workspace.run_folder(spark, "live-hashtag-board")
     with runner.stream_settings(spark):
         runner.drain(_start_feed_ingest(spark, _feed(spark, tables_dir), out))
         posts = topics.FolderTopic(runner.sub(out, "posts")).read_stream(spark)

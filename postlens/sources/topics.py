@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schemas
@@ -19,14 +20,23 @@ from postlens import schemas
 RECORD_COLUMNS = [f.name for f in schemas.RECORD.fields]
 
 
-def _as_records(df: DataFrame, topic: str | None, partition: int, offset: Column | None) -> DataFrame:
-    """Fill the broker columns a producer does not set itself."""
+# Rows of one task and write, as ``monotonically_increasing_id`` counts them.
+TASK_ROWS = 1 << 33
+
+
+def _as_records(df: DataFrame, topic: str | None, partition: int, base_offset: int) -> DataFrame:
+    """Fill the broker columns a producer does not set itself.
+
+    Each task is a partition of its own and numbers its rows from
+    ``base_offset``, so no two rows of a write share a record key.
+    """
+    offset = F.monotonically_increasing_id() % TASK_ROWS + F.lit(base_offset)
     cols = set(df.columns)
     return df.select(
         (F.col("key") if "key" in cols else F.lit(None)).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         (F.lit(topic) if topic is not None else F.col("topic")).cast("string").alias("topic"),
-        (F.col("partition") if "partition" in cols else F.lit(partition)).cast("int").alias("partition"),
+        (F.col("partition") if "partition" in cols else F.spark_partition_id() + F.lit(partition)).cast("int").alias("partition"),
         (F.col("offset") if "offset" in cols else offset).cast("bigint").alias("offset"),
         (F.col("timestamp") if "timestamp" in cols else F.current_timestamp()).alias("timestamp"),
         (F.col("timestampType") if "timestampType" in cols else F.lit(0)).cast("int").alias("timestampType"),
@@ -39,23 +49,31 @@ class FolderTopic:
 
     Records are appended as new files; readers see every file, and a stream
     reader picks up new files as they land (``max_files_per_trigger``
-    bounds the intake of one trigger). Offsets of rows written without an
-    ``offset`` column come from ``monotonically_increasing_id`` on top of
-    ``base_offset``: unique and increasing, with gaps.
+    bounds the intake of one trigger). Rows written without an ``offset``
+    column get offsets above all earlier ones, unique in their partition.
     """
 
     path: str
     max_files_per_trigger: int | None = None
 
-    def write(self, records: DataFrame, topic: str | None = None, partition: int = 0, base_offset: int = 0,
-              mode: str = "append") -> None:
-        offset = F.monotonically_increasing_id() + F.lit(base_offset)
-        _as_records(records, topic, partition, offset).write.mode(mode).parquet(self.path)
+    def write(self, records: DataFrame, topic: str | None = None, partition: int = 0, mode: str = "append") -> None:
+        """Append records. One writer at a time: offsets go on from the highest one there."""
+        base = 0 if "offset" in records.columns else self._next_offset(records.sparkSession)
+        _as_records(records, topic, partition, base).write.mode(mode).parquet(self.path)
+
+    def _next_offset(self, spark: SparkSession) -> int:
+        try:
+            last = self.read(spark).agg(F.max("offset")).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            last = None
+        return 0 if last is None else last + 1
 
     def write_batch(self, records: DataFrame, batch_id: int, topic: str | None = None, partition: int = 0) -> None:
         """Idempotent append of one stream micro-batch: a replay of the same
         batch id replaces its own files instead of adding copies."""
-        out = _as_records(records, topic, partition, F.lit(batch_id))
+        out = _as_records(records, topic, partition, batch_id * TASK_ROWS)
         out.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -63,12 +81,14 @@ class FolderTopic:
 
     def write_stream(self, records: DataFrame, checkpoint: str, topic: str | None = None, partition: int = 0,
                      trigger: dict | None = None):
-        """Append a record stream continuously; the parquet sink's commit log
-        lands each micro-batch once. Rows without an ``offset`` column get
-        ``monotonically_increasing_id`` offsets (unique within the batch)."""
-        out = _as_records(records, topic, partition, F.monotonically_increasing_id())
-        writer = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-        return writer.trigger(**(trigger or {"availableNow": True})).start(self.path)
+        """Append a record stream continuously, each micro-batch once (see
+        ``write_batch``). Producer rows need no ``offset`` column."""
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            self.write_batch(batch, batch_id, topic, partition)
+
+        writer = records.writeStream.foreachBatch(append).outputMode("append").option("checkpointLocation", checkpoint)
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(schemas.RECORD)
@@ -92,6 +112,13 @@ class KafkaTopic:
     fail_on_data_loss: bool = False
     max_offsets_per_trigger: int | None = None
     options: dict = field(default_factory=dict)
+    keep_partitions: bool = False
+
+    def _sent(self, records: DataFrame) -> DataFrame:
+        """The columns that go to the broker. It deals records over its own
+        partitions unless ``keep_partitions`` asks for the given ones."""
+        names = ("key", "value", "topic", "partition") if self.keep_partitions else ("key", "value", "topic")
+        return records.select(*[c for c in names if c in records.columns])
 
     def _options(self) -> dict:
         opts = {
@@ -115,8 +142,7 @@ class KafkaTopic:
         return spark.readStream.format("kafka").options(**opts).load()
 
     def write(self, records: DataFrame, topic: str | None = None, **_: object) -> None:
-        cols = [c for c in ("key", "value", "topic", "partition") if c in records.columns]
-        writer = records.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
+        writer = self._sent(records).write.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
         if topic is not None:
             writer = writer.option("topic", topic)
         writer.save()
@@ -124,10 +150,9 @@ class KafkaTopic:
     def write_stream(self, records: DataFrame, checkpoint: str, topic: str | None = None, trigger: dict | None = None,
                      **_: object):
         """Append a record stream to the topic continuously (``key``, ``value``
-        and optional ``topic``/``partition`` columns)."""
-        cols = [c for c in ("key", "value", "topic", "partition") if c in records.columns]
+        and optional ``topic`` columns)."""
         writer = (
-            records.select(*cols).writeStream.format("kafka").outputMode("append")
+            self._sent(records).writeStream.format("kafka").outputMode("append")
             .option("kafka.bootstrap.servers", self.bootstrap_servers).option("checkpointLocation", checkpoint)
         )
         if topic is not None:
@@ -142,9 +167,11 @@ class KafkaTopic:
 
 def landed_stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int | None = None
                   ) -> DataFrame:
-    """A landed table folder read as a stream: files named ``<name>*.parquet``
-    in ``tables_dir`` are the input, new ones are picked up as they land."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """The landed table ``<name>.parquet`` read as a stream, be it one file or
+    a folder of files; new files in the folder are picked up as they land."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    # A stream source takes a folder or a pattern, so the name is given as a
+    # pattern that only it matches.
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")

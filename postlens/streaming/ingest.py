@@ -66,7 +66,9 @@ class FeedIngestSink:
     def _totals(self, spark, batch_id: int):
         try:
             return spark.read.parquet(self._path(batch_id)).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
 

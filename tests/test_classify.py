@@ -1,5 +1,7 @@
 """Learned classifiers: held-out quality, coverage and the batched route."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +17,10 @@ KINDS = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01", "sf0.1"])
 @pytest.mark.parametrize("kind,column,job,dist_job,min_acc,max_share_gap", KINDS)
-def test_learned_classifier(spark, sf001, kind, column, job, dist_job, min_acc, max_share_gap):
+def test_learned_classifier(spark, data_root, folder, kind, column, job, dist_job, min_acc, max_share_gap):
+    sf001 = os.path.join(data_root, folder)
     labelled = job(spark, sf001).cache()
     posts = classify.post_texts_by_id(tables.tweet_records(spark, sf001))
     assert labelled.count() == posts.count() == labelled.select("id").distinct().count()
@@ -56,11 +60,28 @@ def test_batched_inference_route(spark):
     assert got == {"1": "Sports", "2": "Health"}
 
 
-def test_label_counts_cover_every_record(spark, sf001):
-    counts = batch.topic_counts(spark, sf001).collect()
-    n = inputs.record_texts(spark, sf001).count()
-    assert sum(r["count"] for r in counts) == n
-    assert {r.classification_result for r in counts} <= set(domains.TOPIC_LABELS)
+def test_pretrained_jobs_need_a_model_folder(spark, sf001):
+    with pytest.raises(ValueError, match=inputs.MODELS_SETTING):
+        batch.topic_counts(spark, sf001)
+
+
+def test_long_texts_are_labelled_in_pieces_that_hold_every_word():
+    text = " ".join(f"w{i}" for i in range(1234))
+    assert {w for piece in classify.text_pieces(text) for w in piece.split()} == set(text.split())
+    assert classify.text_pieces("") == [""]
+
+    def label_scores(pieces):  # a made-up model that knows one word
+        return [{"Sports": 0.9, "Health": 0.1} if "goal" in p else {"Sports": 0.3, "Health": 0.35} for p in pieces]
+
+    assert classify.label_pieces(["a " * 700 + "goal", "a " * 700, ""], label_scores) == ["Sports", "Health", "Health"]
+
+
+def test_words_of_every_script_count(spark):
+    # Made-up posts in Greek and Japanese.
+    rows = [("υγεία γιατρός", 4.0), ("γκολ ομάδα", 5.0), ("医者 健康", 4.0)] * 3
+    model = classify.LearnedClassifier.fit(spark.createDataFrame(rows, "text string, label double"), domains.CLASSIFICATION)
+    got = model.label(spark.createDataFrame([("γκολ",), ("健康",)], "text string"), "topic").collect()
+    assert [r.topic for r in got] == [domains.TOPIC_LABELS[5], domains.TOPIC_LABELS[4]]
 
 
 def test_classifier_evaluation_totals(spark, sf001):
