@@ -199,7 +199,7 @@ LANDED_SCHEMA = T.StructType(
 )
 
 
-def _land(spark: SparkSession, records: DataFrame, job: str, state: str | None) -> DataFrame:
+def _land(spark: SparkSession, records: DataFrame, job: str, state: str | None = None) -> DataFrame:
     out = state or workspace.run_folder(spark, job)
     table = runner.sub(out, "table")
     with runner.stream_settings(spark):

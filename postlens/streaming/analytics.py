@@ -85,7 +85,7 @@ class SnapshotPublisher:
                     runner.sub(self.snapshots_path, f"batch_id={batch_id}")
                 )
             message = encode_snapshot(snapshot, self.kind, self.key).select(F.col("value").cast("binary").alias("value"))
-            self.sink.write_batch(message, batch_id, topic=domains.RESULT_TOPICS[self.kind])
+            self.sink.write_batch(message.withColumn("offset", F.lit(batch_id)), batch_id, topic=domains.RESULT_TOPICS[self.kind])
             snapshot.unpersist()
         finally:
             counts.unpersist()
@@ -131,6 +131,6 @@ class SharedPublisher:
                 part = counts.where(F.col("kind") == kind).select("key", "count")
                 snapshot = top_k(part, domains.SNAPSHOT_SIZES[kind], "key")
                 message = encode_snapshot(snapshot, kind, "key").select(F.col("value").cast("binary").alias("value"))
-                sink.write_batch(message, batch_id, topic=domains.RESULT_TOPICS[kind])
+                sink.write_batch(message.withColumn("offset", F.lit(batch_id)), batch_id, topic=domains.RESULT_TOPICS[kind])
         finally:
             counts.unpersist()
