@@ -33,9 +33,9 @@ from postlens.llm.columns import small
 from postlens.llm.components import components
 from postlens.llm.storage import stored
 
-#: Column groups in which two similar rows have to agree at the least. More than one, so that groups
-#: without any n-gram need no comparing, but for the few rows that have so many of them.
-AGREEING = 2
+#: Column groups in which two similar rows have to agree, as a share of those in which they may differ.
+#: A row that has fewer groups in common with others is discarded; stock phrases alone seldom reach it.
+AGREEING = 0.25
 
 #: N-grams in a block of rows: bounds a task's memory.
 BLOCK_GRAMS = 2_000_000
@@ -99,23 +99,31 @@ class SizeClasses:
         return 2 * (100 - self.percent) * (self._lows[number + 1] - 1) // (100 + self.percent)
 
 
-def group_keys(row: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """Hashes of what the row has in each column group, for its own size class and the next."""
+def group_keys(row: np.ndarray, classes: SizeClasses) -> tuple[np.ndarray, int]:
+    """Hashes of what the row has in each column group, for its own size class and the next,
+    and how many of them it must share with a row that it links to.
+
+    Groups without an n-gram count only for a row with so many of them that
+    it could agree with another in nothing else.
+    """
     if not len(row):
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), 0
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(row + _ODD[0]))])
-    found = []
+    found, least = [], []
     for number in (own := classes.of(len(row)), own + 1):
         differing = classes.differing(number)
         if not differing:
             continue  # only equal rows link, and these are one
-        groups = differing + AGREEING
+        agreeing = max(2, int(AGREEING * differing))
+        groups = differing + agreeing
         group = ((row >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
         ends = np.searchsorted(group, np.arange(groups + 1, dtype=np.uint64))
         keys = _mix(sums[ends[1:]] - sums[ends[:-1]] + _mix(np.uint64(number << 32) + np.arange(groups, dtype=np.uint64)))
         filled = ends[1:] > ends[:-1]
-        found.append(keys if groups - filled.sum() >= AGREEING else keys[filled])
-    return np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
+        empty = groups - int(filled.sum())
+        found.append(keys if empty >= agreeing else keys[filled])
+        least.append(agreeing if empty >= agreeing else agreeing - empty)
+    return (np.concatenate(found).view(np.int64), min(least)) if found else (np.empty(0, np.int64), 0)
 
 
 def block_links(names: np.ndarray, rows: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -161,24 +169,32 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     with a null component.
     """
 
-    @F.arrow_udf("n_shingles long, row long, keys array<long>")
+    @F.arrow_udf("n_shingles long, row long, keys array<long>, least int")
     def signed(texts: pa.Array) -> pa.Array:
-        classes, sizes, names, keys = SizeClasses(percent), [], [], []
+        classes, sizes, names, found = SizeClasses(percent), [], [], []
         for text in texts.cast(pa.large_binary()):
             row = grams(text.as_py(), n)
             sizes.append(len(row))
             names.append(xxhash.xxh3_64_intdigest(row.tobytes()) - (1 << 63) if len(row) else None)
-            keys.append(group_keys(row, classes))
-        columns = [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(columns, ["n_shingles", "row", "keys"])
+            found.append(group_keys(row, classes))
+        columns = [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array([k for k, _ in found], pa.list_(pa.int64())),
+                   pa.array([n for _, n in found], pa.int32())]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "row", "keys", "least"])
 
     rows = stored(docs.select("doc_id", signed("text").alias("s")).select("doc_id", "s.*"), "rows")
 
-    # Rows that agree in a column group, each linked to the group's first.
-    keys = rows.select("row", F.explode("keys").alias("key"))
-    groups = keys.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
-    groups = stored(groups.select("key", "first"), "groups")
-    clusters = stored(components(keys.join(small(groups, BROADCAST_ROWS), "key").select("row", "first")), "clusters")
+    # Rows that share enough column groups with others; then each is linked to a group's first such row.
+    def shared(keys: DataFrame) -> DataFrame:
+        groups = keys.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
+        return keys.join(small(stored(groups.select("key", "first"), "groups"), BROADCAST_ROWS), "key")
+
+    keys = rows.select("row", "least", F.explode("keys").alias("key"))
+    # Copies have equal keys: one of them is counted, so the keys of each are divided by their number.
+    counts = shared(keys).groupBy("row", "least").agg(F.count("*").alias("shared"))
+    copies = rows.groupBy("row").agg(F.count("*").alias("copies"))
+    able = counts.join(copies, "row").where(F.col("shared") >= F.col("least") * F.col("copies")).select("row")
+    keys = keys.join(small(stored(able, "able"), BROADCAST_ROWS), "row", "left_semi").select("row", "key")
+    clusters = stored(components(shared(keys).select("row", "first")), "clusters")
 
     # One document stands for all with an equal row. Large clusters are cut into blocks of rows, and each
     # two blocks meet once.
