@@ -12,44 +12,29 @@ prefix stay on the stack and only the new letters are worked out.
 from __future__ import annotations
 
 import functools
-import json
 import os
-import re
 from array import array
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from postlens.llm.columns import packed, unpacked
 from postlens.llm.piece_ids import PieceIds, id_lists
+from postlens.llm.word_split import WordSplitter, byte_symbols
 
 #: Moves a word's last character into a range of its own, so that one
 #: character stands for one symbol, word end included.
 WORD_END = 0x1000
 
-#: Pieces made of these characters are normalised and split here; all
-#: others by the tokenizer's own steps, which know all of Unicode.
-PLAIN = re.compile(r"[!-~¡-¬®-įı-ſ]+")
-
 END_OF_TIME = 1 << 60
 
 #: Token pairs whose compatibility a worker remembers.
 MAX_PAIRS = 500_000
 
 
-def byte_symbols() -> str:
-    """The character that byte-level BPE writes for each of the 256 bytes."""
-    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    hidden = (b for b in range(256) if b not in shown)
-    moved = {b: 0x100 + i for i, b in enumerate(hidden)}
-    return "".join(chr(moved.get(b, b)) for b in range(256))
-
-
 class WordBpe:
     """Encoder for a tokenizers file with a byte-level BPE over words with a word-end suffix.
 
@@ -58,17 +43,12 @@ class WordBpe:
     """
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        model = spec["model"]
+        splitter = WordSplitter(path)
+        self._tokenizer, self._words_of = splitter.tokenizer, splitter.split
+        model = splitter.spec["model"]
         suffix = model.get("end_of_word_suffix")
-        steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
-        if model["type"] != "BPE" or not suffix or steps[0].get("behavior") != "Removed" or not steps[0].get("invert"):
+        if model["type"] != "BPE" or not suffix:
             raise ValueError(f"{path} isn't a BPE over words with a word-end suffix")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._words = regex.compile(steps[0]["pattern"]["Regex"])
-        self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self._at_special = re.compile("|".join(["(" + "|".join(map(re.escape, self._special)) + ")"])) if self._special else None
 
         def symbols(token: str) -> str:
             if not token.endswith(suffix):
@@ -87,7 +67,6 @@ class WordBpe:
         missing = [c for c in byte_symbols() if c not in self._ids or chr(ord(c) + WORD_END) not in self._ids]
         if missing:
             raise ValueError(f"{path} lacks {len(missing)} byte symbols")
-        self._bytes = {b: c for b, c in enumerate(byte_symbols())}
         self._fits: dict[tuple[int, int], bool] = {}
         self._spines: dict[tuple[int, int], list[tuple[int, int]]] = {}
         # A token that its own letters never merge into can't be part of any encoding.
@@ -159,24 +138,10 @@ class WordBpe:
             previous = word
         return out
 
-    def _symbols(self, word: str) -> str:
-        if not word.isascii():  # printable ASCII stands for itself
-            word = word.encode().decode("latin-1").translate(self._bytes)
-        return word[:-1] + chr(ord(word[-1]) + WORD_END)
-
     def _split(self, piece: str) -> list[str | bytes]:
-        """The words of a piece as symbols; special tokens as ids."""
-        if PLAIN.fullmatch(piece) and not (self._at_special and "<|" in piece):
-            return [self._symbols(w) for w in self._words.findall(piece.lower())]
-        found: list[str | bytes] = []
-        for part in self._at_special.split(piece) if self._at_special else [piece]:
-            if part in self._special:
-                found.append(array("I", [self._special[part]]).tobytes())
-            elif part:
-                clean = self._tokenizer.normalizer.normalize_str(part)
-                for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(clean):
-                    found.append(word[:-1] + chr(ord(word[-1]) + WORD_END))
-        return found
+        """The words of a piece with their ends marked; special tokens as unsigned 32-bit ids."""
+        return [word[:-1] + chr(ord(word[-1]) + WORD_END) if isinstance(word, str) else array("I", [word]).tobytes()
+                for word in self._words_of(piece)]
 
     def encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
         """Ids of each piece of text without ASCII white space."""

@@ -11,17 +11,17 @@ from __future__ import annotations
 
 import functools
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from postlens.llm.packed_blocks import pack, unpack
 from postlens.llm.piece_ids import ID_BYTES, MAX_PIECES
+from postlens.llm.word_split import WordSplitter
 
 #: Tokens after which a run of documents ends. One document is never cut.
 RUN_TOKENS = 1 << 20
@@ -33,26 +33,44 @@ RUN = pa.schema([
 DOCUMENT = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
 
-class LibraryIds(dict):
-    """The tokenizers library's ids of each distinct white-space separated piece, as unsigned 32-bit integers.
+class _Remembered(dict):
+    """Encoded strings by string, each worked out when first looked up.
 
-    Encoding happens when a piece is first looked up. The first pieces, and
-    so the frequent ones, are remembered; others are encoded each time.
+    The first ones, and so the frequent ones, are remembered; others are
+    encoded each time.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, encode: Callable[[str | bytes], bytes]):
         super().__init__()
-        self._tokenizer = Tokenizer.from_file(path)
+        self._encode = encode
 
-    def __missing__(self, piece: bytes) -> bytes:
-        ids = array("I", self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids).tobytes()
+    def __missing__(self, key: str | bytes) -> bytes:
+        ids = self._encode(key)
         if len(self) < MAX_PIECES:
-            self[piece] = ids
+            self[key] = ids
         return ids
 
+
+class LibraryIds:
+    """The tokenizers library's ids of whole texts, as unsigned 32-bit integers.
+
+    Its model encodes each distinct word once; pieces between white space
+    are put together from their words.
+    """
+
+    def __init__(self, path: str):
+        splitter = WordSplitter(path)
+        model = splitter.tokenizer.model
+        words = _Remembered(lambda word: array("I", [token.id for token in model.tokenize(word)]).tobytes())
+
+        def encoded(piece: bytes) -> bytes:
+            return b"".join([words[w] if isinstance(w, str) else array("I", [w]).tobytes() for w in splitter.split(piece.decode())])
+
+        self._pieces = _Remembered(encoded)
+
     def of(self, text: bytes | None) -> bytes:
         """Ids of a whole text; none for a null or empty one."""
-        return b"".join(map(self.__getitem__, text.split())) if text else b""
+        return b"".join(map(self._pieces.__getitem__, text.split())) if text else b""
 
 
 @functools.cache
@@ -66,7 +84,7 @@ def write(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
 
     ``docs`` has doc_id (unique, not null) and text; other columns are not
     stored. Each document ends with ``end_id``, also one whose text is null
-    or empty. The tokenizer must drop white space (see ``piece_ids``). An
+    or empty. The tokenizer must split text into words in lower case (see ``word_split``). An
     empty table makes a folder that reads back as no documents.
     """
 
