@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from postlens.llm.columns import packed, unpacked
 from postlens.llm.piece_ids import PieceIds, id_lists
@@ -44,7 +45,7 @@ class WordBpe:
 
     def __init__(self, path: str):
         splitter = WordSplitter(path)
-        self._tokenizer, self._words_of = splitter.tokenizer, splitter.split
+        self._words_of = splitter.split
         model = splitter.spec["model"]
         suffix = model.get("end_of_word_suffix")
         if model["type"] != "BPE" or not suffix:
@@ -150,18 +151,18 @@ class WordBpe:
         for words in split:
             yield b"".join([known.get(word, word) for word in words])
 
-    @functools.cached_property
-    def tokens(self) -> pa.Array:
-        """The vocabulary's strings by id."""
-        size = self._tokenizer.get_vocab_size(with_added_tokens=True)
-        return pa.array([self._tokenizer.id_to_token(i) or "" for i in range(size)], pa.string())
+
+@functools.cache
+def _vocabulary(path: str) -> pa.Array:
+    """The vocabulary's strings by id; decoding needs nothing else."""
+    tokenizer = Tokenizer.from_file(path)
+    return pa.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(with_added_tokens=True))], pa.string())
 
 
 @functools.cache
-def _model(path: str) -> tuple[WordBpe, PieceIds]:
+def _piece_ids(path: str) -> PieceIds:
     """One encoder for each file and Python worker; what it has learned serves later tasks too."""
-    model = WordBpe(path)
-    return model, PieceIds(model.encode_pieces)
+    return PieceIds(WordBpe(path).encode_pieces)
 
 
 def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", output: str = "ids") -> DataFrame:
@@ -174,9 +175,10 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", output: str
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        return id_lists(_model(tokenizer_path)[1].encode(texts))
+        return id_lists(_piece_ids(tokenizer_path).encode(texts))
 
-    work = docs.select(packed(docs), ids(docs[text]).alias("ids"))
+    # Spark would encode again for each use of the ids in later Python functions; it never repeats a nondeterministic one.
+    work = docs.select(packed(docs), ids.asNondeterministic()(docs[text]).alias("ids"))
     return work.select(unpacked(docs, {output: F.col("ids")}))
 
 
@@ -191,7 +193,7 @@ def decode(docs: DataFrame, tokenizer_path: str, ids: str = "ids", output: str =
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        tokens = _model(tokenizer_path)[0].tokens
+        tokens = _vocabulary(tokenizer_path)
         joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens.take(lists.values)), " ")
         return pc.if_else(lists.is_null(), None, joined) if lists.null_count else joined
 
