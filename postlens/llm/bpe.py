@@ -165,6 +165,12 @@ def _piece_ids(path: str) -> PieceIds:
     return PieceIds(WordBpe(path).encode_pieces)
 
 
+def _texts(lists: pa.ListArray, path: str) -> pa.Array:
+    """The tokens of each list of ids, joined with blanks."""
+    joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, _vocabulary(path).take(lists.values)), " ")
+    return pc.if_else(lists.is_null(), None, joined) if lists.null_count else joined
+
+
 def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", output: str = "ids") -> DataFrame:
     """Add the token ids of each whole text as an array of integers.
 
@@ -177,8 +183,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", output: str
     def ids(texts: pa.Array) -> pa.Array:
         return id_lists(_piece_ids(tokenizer_path).encode(texts))
 
-    # Spark would encode again for each use of the ids in later Python functions; it never repeats a nondeterministic one.
-    work = docs.select(packed(docs), ids.asNondeterministic()(docs[text]).alias("ids"))
+    work = docs.select(packed(docs), ids(docs[text]).alias("ids"))
     return work.select(unpacked(docs, {output: F.col("ids")}))
 
 
@@ -193,9 +198,22 @@ def decode(docs: DataFrame, tokenizer_path: str, ids: str = "ids", output: str =
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        tokens = _vocabulary(tokenizer_path)
-        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens.take(lists.values)), " ")
-        return pc.if_else(lists.is_null(), None, joined) if lists.null_count else joined
+        return _texts(lists, tokenizer_path)
 
     work = docs.select(packed(docs), texts(docs[ids]).alias("text"))
     return work.select(unpacked(docs, {output: F.col("text")}))
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """Add ``ids`` and ``decoded``, as ``encode`` and then ``decode`` do, but encode only once.
+
+    Spark repeats a Python function for each later one that uses its result.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        lists = id_lists(_piece_ids(tokenizer_path).encode(texts))
+        return pa.StructArray.from_arrays([lists, _texts(lists, tokenizer_path)], ["ids", "decoded"])
+
+    work = docs.select(packed(docs), both(docs[text]).alias("found"))
+    return work.select(unpacked(docs, {"ids": F.col("found.ids"), "decoded": F.col("found.decoded")}))

@@ -32,8 +32,7 @@ def _hex(value: Column) -> Column:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count, and digests of the ids and the decoded text, of each document."""
-    docs = bpe.encode(_documents(spark, tables_dir).select("doc_id", "text"), tokenizer_path()).drop("text")
-    decoded = bpe.decode(docs, tokenizer_path())
+    decoded = bpe.round_trip(_documents(spark, tables_dir).select("doc_id", "text"), tokenizer_path())
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           _hex(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
                           _hex(F.col("decoded")).alias("decoded_sha256"))
