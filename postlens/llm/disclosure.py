@@ -5,8 +5,8 @@ pattern. Terms that stand near such an entity may reveal it as well, such
 as a name beside an address. How strongly they do is measured on the whole
 corpus: the pointwise mutual information of term and entity, as a share of
 the entity's own information content. Terms over the threshold are
-personal data too in documents that hold the entity. Sanitising replaces
-all of it by the name of its kind.
+personal data too, in every document: a name gives the address away
+wherever it stands. Sanitising replaces all of it by the name of its kind.
 
 Everything is built from DataFrame operations and built-in functions.
 """
@@ -91,6 +91,11 @@ def _term(word: Column) -> Column:
     return F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
 
 
+def _terms(text: Column) -> Column:
+    """The different terms of a text."""
+    return F.array_distinct(F.transform(F.array_distinct(words_of(text)), _term))
+
+
 def _entity(span: Column) -> Column:
     return F.xxhash64(span["kind"], F.lower(span["value"]))
 
@@ -181,15 +186,15 @@ def sanitise(docs: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text. Spans are structs of kind (email, ip,
     card, phone, then term), start and end in code points, end exclusive,
     ordered by kind as listed, then start. A null text has none and stays
-    null. Rows with equal doc_id share the terms that their texts reveal.
-    Other columns stay; those named like an output are replaced.
+    null. Other columns stay; those named like an output are replaced.
     """
     held = entities(docs).checkpoint()
     terms = revealing_terms(docs, held).checkpoint()
-    told = held.join(small(terms, BROADCAST_ROWS), "entity").groupBy(F.col("doc_id").alias("told_id"))
-    told = told.agg(F.collect_set("term").alias("terms")).checkpoint()
+    words = docs.select(F.col("doc_id").alias("told_id"), F.explode(_terms(docs["text"])).alias("term"))
+    told = words.join(small(terms.select("term").distinct(), BROADCAST_ROWS), "term")
+    told = told.groupBy("told_id").agg(F.collect_set("term").alias("terms")).checkpoint()
     work = docs.select(packed(docs), docs["doc_id"].alias("id"), docs["text"].alias("text"), _spans(docs["text"]).alias("spans"))
-    work = work.join(small(told, BROADCAST_ROWS), F.col("id") == F.col("told_id"), "left")
+    work = work.join(small(told, BROADCAST_ROWS), F.col("id").eqNullSafe(F.col("told_id")), "left")
     base = F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     more = F.when(F.col("terms").isNotNull(), _term_spans(F.col("text"), F.col("terms"))).otherwise(F.array().cast(SPAN))
     work = work.select(ROW, "text", F.concat(base, more).alias("spans"))

@@ -130,3 +130,13 @@ def test_terms_that_reveal_an_entity_go_with_it(spark):
     assert found[103].sanitised == "Notice by Example Works, write to [EMAIL] for the terms."
     assert found[999].sanitised is None and found[999].spans == []
     assert len(found) == len(rows)
+
+
+def test_revealing_terms_go_from_documents_without_the_entity(spark):
+    # A made-up person whose name also stands in texts without the address.
+    rows = [(i, f"w{i} x{i} y{i} Quimby <jq@corp.example> z{i} u{i} v{i} t{i} s{i}") for i in range(12)]
+    rows += [(900, "Ask Quimby, please."), (None, "Or (quimby) again.")] + [(200 + i, f"nothing here {i}") for i in range(400)]
+    found = {r.doc_id: r for r in disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[900].sanitised == "Ask [TERM], please."
+    assert found[None].sanitised == "Or ([TERM]) again."
+    assert found[207].sanitised == "nothing here 7" and len(found) == len(rows)
