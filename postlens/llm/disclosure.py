@@ -1,8 +1,8 @@
 """Personal data and the terms that give it away.
 
 E-mail and IP addresses, payment cards and phone numbers are found by
-pattern. Terms that stand near such an entity may reveal it as well, such
-as a name beside an address. How strongly they do is measured on the whole
+pattern. Terms that share a text with such an entity may reveal it as well,
+such as a name at the top of a letter that ends with an address. How strongly they do is measured on the whole
 corpus: the pointwise mutual information of term and entity, as a share of
 the entity's own information content. Terms over the threshold are
 personal data too, in every document: a name gives the address away
@@ -35,14 +35,11 @@ _IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})(?:\.|$)){4}$"
 
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 
-#: Words on either side of an entity that count as near it, and the characters in which they are looked for.
-NEAR_WORDS, NEAR_CHARS = 5, 120
-
 #: Share of the entity's information content that a term has to disclose.
 LEAST_DISCLOSED = 0.8
 
-#: Different surroundings in which a term has to meet the entity, at all and for each meeting. Copies of
-#: a passage repeat its surroundings, so words that merely stand in copied text don't count.
+#: Different texts in which a term has to meet the entity, at all and for each meeting. Copies of a
+#: text repeat its words, so words that merely stand in copied text don't count.
 LEAST_CONTEXTS, CONTEXTS_A_MEETING = 3, 0.5
 
 #: Rows up to which a table of terms or documents is broadcast; larger ones are shuffled.
@@ -105,42 +102,38 @@ def _spans(text: Column) -> Column:
 
 
 def entities(docs: DataFrame) -> DataFrame:
-    """A row for each entity of each text: ``doc_id``, ``entity``, the terms ``near`` it and their ``context``.
-
-    The context is a hash of the outermost words near the entity.
-    """
-    each = docs.select("doc_id", "text", _spans(docs["text"]).alias("spans")).select("doc_id", "text", F.explode("spans").alias("span"))
-    start, end = F.col("span.start"), F.col("span.end")
-    before = F.substring(F.col("text"), F.greatest(F.lit(1), start + 1 - NEAR_CHARS), F.least(start, F.lit(NEAR_CHARS)))
-    after = F.substring(F.col("text"), end + 1, F.lit(NEAR_CHARS))
-    each = each.select("doc_id", _entity(F.col("span")).alias("entity"),
-                       F.slice(F.reverse(words_of(before)), 1, NEAR_WORDS).alias("before"),
-                       F.slice(words_of(after), 1, NEAR_WORDS).alias("after"))
-    outer = F.xxhash64(F.slice("before", NEAR_WORDS - 1, 2), F.slice("after", NEAR_WORDS - 1, 2))
-    return each.select("doc_id", "entity", F.transform(F.concat("before", "after"), _term).alias("near"), outer.alias("context"))
+    """``text_id``, how many ``copies`` there are and the different ``entities``, for each different text."""
+    found = docs.select(F.xxhash64("text").alias("text_id"), F.array_distinct(F.transform(_spans(docs["text"]), _entity)).alias("entities"))
+    return found.groupBy("text_id").agg(F.count("*").alias("copies"), F.first("entities").alias("entities"))
 
 
 def revealing_terms(docs: DataFrame, held: DataFrame) -> DataFrame:
     """Pairs of ``entity`` and ``term`` over the disclosure threshold, with the share ``disclosed``.
 
-    ``held`` has the entities of ``docs``. Probabilities are shares of all documents.
+    Any term of a text may reveal the entities in it, however far away it
+    stands. ``held`` has the entities of ``docs``. Probabilities are shares
+    of all different texts.
     """
-    meetings = held.select("doc_id", "entity", "context", F.explode(F.array_distinct("near")).alias("term")).where(F.length("term") >= 3)
-    pairs = meetings.groupBy("entity", "term", "context").agg(F.count("*").alias("meetings"))
-    pairs = pairs.groupBy("entity", "term").agg(F.sum("meetings").alias("meetings"), F.count("*").alias("contexts"))
-    pairs = pairs.where((F.col("contexts") >= LEAST_CONTEXTS) & (F.col("contexts") >= CONTEXTS_A_MEETING * F.col("meetings")))
-    pairs = pairs.select("entity", "term").checkpoint()
-
-    # How many documents there are, and how many hold the entity, the term, and both.
-    both = meetings.join(small(pairs, BROADCAST_ROWS), ["entity", "term"], "left_semi")
-    both = both.groupBy("entity", "term").agg(F.countDistinct("doc_id").alias("both"))
-    with_entity = held.join(small(pairs.select("entity").distinct(), BROADCAST_ROWS), "entity", "left_semi")
-    with_entity = with_entity.groupBy("entity").agg(F.countDistinct("doc_id").alias("with_entity"))
-    terms = docs.select(F.explode(F.array_distinct(words_of(F.col("text")))).alias("word")).select(_term(F.col("word")).alias("term"))
-    terms = terms.join(small(pairs.select("term").distinct(), BROADCAST_ROWS), "term", "left_semi")
-    with_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))
-    counted = both.join(with_entity, "entity").join(with_term, "term")
-    every = F.lit(docs.count())
+    each = held.select("text_id", "copies", F.explode("entities").alias("entity"))
+    often = each.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= LEAST_CONTEXTS).checkpoint()
+    each = each.join(small(often, BROADCAST_ROWS), "entity").select("text_id", "copies", "entity").checkpoint()
+
+    # Only texts with such an entity are taken apart, once for all their copies and entities.
+    holders = each.select("text_id").distinct()
+    texts = docs.select(F.xxhash64("text").alias("text_id"), "text").join(small(holders, BROADCAST_ROWS), "text_id", "left_semi")
+    texts = texts.groupBy("text_id").agg(F.first("text").alias("text")).select("text_id", _terms(F.col("text")).alias("terms")).checkpoint()
+    meetings = each.join(texts, "text_id").select("entity", "copies", F.explode("terms").alias("term")).where(F.length("term") >= 3)
+    both = meetings.groupBy("entity", "term").agg(F.count("*").alias("both"), F.sum("copies").alias("meetings"))
+    both = both.where((F.col("both") >= LEAST_CONTEXTS) & (F.col("both") >= CONTEXTS_A_MEETING * F.col("meetings"))).checkpoint()
+
+    # Each of a text's copies counts as its share of one text.
+    copied = held.where("copies > 1").select("text_id", "copies")
+    words = docs.select(F.xxhash64("text").alias("text_id"), "text").join(small(copied, BROADCAST_ROWS), "text_id", "left")
+    words = words.select((1 / F.coalesce("copies", F.lit(1))).alias("share"), F.explode(_terms(F.col("text"))).alias("term"))
+    words = words.join(small(both.select("term").distinct(), BROADCAST_ROWS), "term", "left_semi")
+    with_term = words.groupBy("term").agg(F.round(F.sum("share")).alias("with_term"))
+    counted = both.join(often, "entity").join(with_term, "term")
+    every = F.lit(held.count())
     information = F.log(every / F.col("with_entity"))
     mutual = F.log(F.col("both") * every / (F.col("with_entity") * F.col("with_term")))
     disclosed = F.when(information > 0, mutual / information).otherwise(0.0)

@@ -140,3 +140,17 @@ def test_revealing_terms_go_from_documents_without_the_entity(spark):
     assert found[900].sanitised == "Ask [TERM], please."
     assert found[None].sanitised == "Or ([TERM]) again."
     assert found[207].sanitised == "nothing here 7" and len(found) == len(rows)
+
+
+def test_terms_far_from_the_entity_reveal_it(spark):
+    # Made-up people: one named at the start of a long signature, one at the top of letters that end with the address.
+    def filler(i, n):
+        return " ".join(f"w{i}x{k}" for k in range(n))
+
+    rows = [(i, f"{filler(i, 30)}\nHuberta, Head of Sales, Example Works, Vienna office: sales.head@works.example") for i in range(8)]
+    rows += [(100 + i, f"From Quimby\n\n{filler(100 + i, 60)}\n\n{filler(200 + i, 60)}\n\n+49 30 1234567") for i in range(8)]
+    rows += [(1000 + i, f"From the Head of Sales, Example Works, Vienna office {i}") for i in range(400)]
+    found = {r.doc_id: r for r in disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[3].sanitised == f"{filler(3, 30)}\n[TERM], Head of Sales, Example Works, Vienna office: [EMAIL]"
+    assert found[103].sanitised == f"From [TERM]\n\n{filler(103, 60)}\n\n{filler(203, 60)}\n\n[PHONE]"
+    assert found[1007].sanitised == rows[23][1]
