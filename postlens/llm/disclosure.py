@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.columns import BLANKS, ROW, packed, small, unpacked, words_of
+from postlens.llm.columns import BLANKS, ROW, let, packed, small, unpacked, words_of
+from postlens.llm.components import components
 
 #: Patterns by kind. A look-behind lets a match start only where a run of its characters starts, or
 #: where the last match ended, so that long runs are read once.
@@ -38,9 +39,13 @@ SPAN = "array<struct<kind:string,start:int,end:int>>"
 #: Share of the entity's information content that a term has to disclose.
 LEAST_DISCLOSED = 0.8
 
-#: Different texts in which a term has to meet the entity, at all and for each meeting. Copies of a
-#: text repeat its words, so words that merely stand in copied text don't count.
-LEAST_CONTEXTS, CONTEXTS_A_MEETING = 3, 0.5
+#: Different texts in which a term has to meet the entity. Copies and near copies of a text repeat its
+#: words, so they count as one, and words that merely stand in copied text reveal nothing.
+LEAST_CONTEXTS = 3
+
+#: Two texts are near copies if they agree in one of so many marks, each made of so many least hashes of
+#: neighbouring words: nearly sure for texts that share two thirds of these, rare below a fifth.
+MARKS, MARK_HASHES = 16, 4
 
 #: Rows up to which a table of terms or documents is broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 100_000
@@ -101,6 +106,26 @@ def _spans(text: Column) -> Column:
     return F.concat(*[_matches(F.coalesce(text, F.lit("")), kind) for kind in PATTERNS])
 
 
+def _marks(words: Column) -> Column:
+    """Hashes of which near copies have some in common."""
+    def least(pairs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.lit(MARKS * MARK_HASHES)),
+                           lambda k: F.array_min(F.transform(pairs, lambda pair: F.xxhash64(pair, k))))
+
+    pairs = let(words, lambda w: F.transform(w, lambda word, i: F.xxhash64(word, F.get(w, i + 1))))
+    return let(let(pairs, least), lambda found: F.transform(
+        F.sequence(F.lit(0), F.lit(MARKS - 1)), lambda k: F.xxhash64(k, F.slice(found, k * MARK_HASHES + 1, MARK_HASHES))))
+
+
+def _origins(texts: DataFrame) -> DataFrame:
+    """``text_id`` and ``origin``, the same for near copies, of texts with ``marks``."""
+    marks = texts.select("text_id", F.explode("marks").alias("mark"))
+    firsts = marks.groupBy("mark").agg(F.min("text_id").alias("first"), F.max("text_id").alias("last")).where("first < last")
+    linked = components(marks.join(firsts, "mark").select("text_id", "first"))
+    found = texts.select("text_id").join(small(linked, BROADCAST_ROWS), F.col("text_id") == F.col("node"), "left")
+    return found.select("text_id", F.coalesce("component", "text_id").alias("origin"))
+
+
 def entities(docs: DataFrame) -> DataFrame:
     """``text_id``, how many ``copies`` there are and the different ``entities``, for each different text."""
     found = docs.select(F.xxhash64("text").alias("text_id"), F.array_distinct(F.transform(_spans(docs["text"]), _entity)).alias("entities"))
@@ -114,17 +139,22 @@ def revealing_terms(docs: DataFrame, held: DataFrame) -> DataFrame:
     stands. ``held`` has the entities of ``docs``. Probabilities are shares
     of all different texts.
     """
-    each = held.select("text_id", "copies", F.explode("entities").alias("entity"))
-    often = each.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= LEAST_CONTEXTS).checkpoint()
-    each = each.join(small(often, BROADCAST_ROWS), "entity").select("text_id", "copies", "entity").checkpoint()
+    each = held.select("text_id", F.explode("entities").alias("entity"))
+    often = each.groupBy("entity").agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_CONTEXTS).select("entity").checkpoint()
+    each = each.join(small(often, BROADCAST_ROWS), "entity").checkpoint()
 
     # Only texts with such an entity are taken apart, once for all their copies and entities.
     holders = each.select("text_id").distinct()
     texts = docs.select(F.xxhash64("text").alias("text_id"), "text").join(small(holders, BROADCAST_ROWS), "text_id", "left_semi")
-    texts = texts.groupBy("text_id").agg(F.first("text").alias("text")).select("text_id", _terms(F.col("text")).alias("terms")).checkpoint()
-    meetings = each.join(texts, "text_id").select("entity", "copies", F.explode("terms").alias("term")).where(F.length("term") >= 3)
-    both = meetings.groupBy("entity", "term").agg(F.count("*").alias("both"), F.sum("copies").alias("meetings"))
-    both = both.where((F.col("both") >= LEAST_CONTEXTS) & (F.col("both") >= CONTEXTS_A_MEETING * F.col("meetings"))).checkpoint()
+    texts = texts.groupBy("text_id").agg(F.first("text").alias("text"))
+    texts = texts.select("text_id", _terms(F.col("text")).alias("terms"), _marks(words_of(F.col("text"))).alias("marks")).checkpoint()
+    each = each.join(_origins(texts), "text_id").checkpoint()
+    with_entity = each.groupBy("entity").agg(F.countDistinct("origin").alias("with_entity")).where(F.col("with_entity") >= LEAST_CONTEXTS)
+    each = each.join(small(with_entity, BROADCAST_ROWS), "entity")
+    meetings = each.join(texts, "text_id").select("entity", "with_entity", "origin", F.explode("terms").alias("term")).where(F.length("term") >= 3)
+    both = meetings.groupBy("entity", "with_entity", "term", "origin").agg(F.count("*").alias("texts"))
+    both = both.groupBy("entity", "with_entity", "term").agg(F.count("*").alias("both"), F.sum("texts").alias("texts"))
+    both = both.where(F.col("both") >= LEAST_CONTEXTS).checkpoint()
 
     # Each of a text's copies counts as its share of one text.
     copied = held.where("copies > 1").select("text_id", "copies")
@@ -132,7 +162,8 @@ def revealing_terms(docs: DataFrame, held: DataFrame) -> DataFrame:
     words = words.select((1 / F.coalesce("copies", F.lit(1))).alias("share"), F.explode(_terms(F.col("text"))).alias("term"))
     words = words.join(small(both.select("term").distinct(), BROADCAST_ROWS), "term", "left_semi")
     with_term = words.groupBy("term").agg(F.round(F.sum("share")).alias("with_term"))
-    counted = both.join(often, "entity").join(with_term, "term")
+    # Near copies with both count as one there too.
+    counted = both.join(with_term, "term").withColumn("with_term", F.col("with_term") - F.col("texts") + F.col("both"))
     every = F.lit(held.count())
     information = F.log(every / F.col("with_entity"))
     mutual = F.log(F.col("both") * every / (F.col("with_entity") * F.col("with_term")))

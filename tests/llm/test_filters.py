@@ -154,3 +154,19 @@ def test_terms_far_from_the_entity_reveal_it(spark):
     assert found[3].sanitised == f"{filler(3, 30)}\n[TERM], Head of Sales, Example Works, Vienna office: [EMAIL]"
     assert found[103].sanitised == f"From [TERM]\n\n{filler(103, 60)}\n\n{filler(203, 60)}\n\n[PHONE]"
     assert found[1007].sanitised == rows[23][1]
+
+
+def test_copies_neither_hide_nor_make_revealing_terms(spark):
+    # A made-up person in ten letters, one of them copied often, and a notice whose near copies differ in a word each.
+    def words(i, n):
+        return [f"w{i}x{k}" for k in range(n)]
+
+    rows = [(i, " ".join([*words(i, 40), "Quimby jq@corp.example"])) for i in range(10)]
+    rows += [(100 + i, rows[0][1]) for i in range(300)]
+    notice = [*words(99, 60), "info@works.example", *words(98, 60)]
+    rows += [(1000 + i, " ".join([*notice[: 3 * i], f"new{i}", *notice[3 * i + 1 :]])) for i in range(20)]
+    rows += [(2000 + i, f"nothing here {i}") for i in range(400)]
+    found = {r.doc_id: r for r in disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in (0, 7, 250):
+        assert found[i].sanitised == " ".join([*words(i if i < 10 else 0, 40), "[TERM] [EMAIL]"])
+    assert {s.kind for i in range(20) for s in found[1000 + i].spans} == {"email"}
