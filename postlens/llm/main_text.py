@@ -10,7 +10,9 @@ short paragraphs and headings within it stay.
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,18 @@ from postlens.llm.columns import packed, unpacked
 LEFT_OUT = frozenset(
     "script style noscript template head nav footer aside form button select textarea option iframe object svg canvas dialog menu".split())
 
-#: Words in class, id or role that mark such an element.
+#: Words in class, id or role that mark such an element, unless it holds the page's main part: a layout
+#: "with sidebar" is named after what stands in it.
 LEFT_OUT_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsored promo nav navbar navigation menu breadcrumb breadcrumbs sidebar footer "
     "cookie cookies consent notice popup modal newsletter subscribe share sharing social related comment comments disqus "
     "contentinfo complementary search hidden".split())
 
+#: Those of them that mark texts of their own, which can be longer than a short article.
+OWN_TEXT_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising sponsored promo cookie cookies consent notice popup modal newsletter "
+    "related comment comments disqus".split())
+
 #: Elements that start and end a block; all others run on within one.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html "
@@ -44,15 +52,24 @@ REGIONS = frozenset("article main section div td body".split())
 SPREAD = 1.0
 
 
-def _marked(attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether attributes hide an element or name it as something beside the main text."""
-    for name, value in attrs:
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name in ("class", "id", "role") and value:
-            if not LEFT_OUT_WORDS.isdisjoint(value.lower().replace("-", " ").replace("_", " ").split()):
-                return True
-    return False
+def _hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+
+
+def _marks(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    """Words by which attributes name an element as something beside the main text."""
+    words = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
+    return LEFT_OUT_WORDS.intersection(words.lower().replace("-", " ").replace("_", " ").split()) if words else frozenset()
+
+
+class _Open(NamedTuple):
+    """An open element: its region, and the last marked element and the last article or main around its text."""
+
+    tag: str
+    region: int
+    marked: int
+    article: int
+    out: bool
 
 
 class _Lines(HTMLParser):
@@ -60,16 +77,18 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
-        self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, region, left out
+        self._lines: list[tuple[list[tuple[str, int]], int, int]] = []
+        self._open = [_Open("", 0, 0, 0, False)]
         self._regions = 0
-        self._text: list[str] = []
+        self._marked: list[tuple[int, frozenset[str]]] = [(0, frozenset())]  # the marked element around it, words
+        self._articles = [0]  # the last marked element around each, or itself
+        self._sizes: Counter[tuple[int, int]] = Counter()  # characters by marked element and article
+        self._text: list[tuple[str, int]] = []
         self._tags = 0
 
     def end_line(self) -> None:
-        text = " ".join("".join(self._text).split())
-        if text:
-            self.lines.append((text, self._tags, self._open[-1][1]))
+        if any(text.strip() for text, _ in self._text):
+            self._lines.append((self._text, self._tags, self._open[-1].region))
             self._tags = 0
         self._text = []
 
@@ -77,34 +96,78 @@ class _Lines(HTMLParser):
         self._tags += 1
         if tag in BLOCKS:
             self.end_line()
-            if tag == "p" and self._open[-1][0] == "p":
+            if tag == "p" and self._open[-1].tag == "p":
                 self._open.pop()
         elif tag == "br":
-            self._text.append(" ")
+            self._text.append((" ", self._open[-1].marked))
         if tag in VOID:
             return
-        _, region, out = self._open[-1]
-        out = out or tag in LEFT_OUT or bool(attrs) and tag not in ("html", "body") and _marked(attrs)
+        _, region, marked, article, out = self._open[-1]
+        if attrs and tag not in ("html", "body"):
+            out = out or _hidden(attrs)
+            if words := _marks(attrs):
+                self._marked.append((marked, words))
+                marked = len(self._marked) - 1
+        out = out or tag in LEFT_OUT
         if tag in REGIONS or tag == "header":
-            inside = any(x[0] in ("article", "main") for x in self._open)
-            out = out or tag == "header" and not inside
-            if not inside:  # what an article holds is one region with it
+            out = out or tag == "header" and not article
+            if not article:  # what an article holds is one region with it
                 self._regions += 1
                 region = self._regions
-        self._open.append((tag, region, out))
+        if tag in ("article", "main"):
+            self._articles.append(marked)
+            article = len(self._articles) - 1
+        self._open.append(_Open(tag, region, marked, article, out))
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
         if tag in BLOCKS:
             self.end_line()
         for at in range(len(self._open) - 1, 0, -1):
-            if self._open[at][0] == tag:
+            if self._open[at].tag == tag:
                 del self._open[at:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
-            self._text.append(data)
+        _, _, marked, article, out = self._open[-1]
+        if not out:
+            self._text.append((data, marked))
+            self._sizes[marked, article] += len(data.strip())
+
+    def _left_out(self) -> list[bool]:
+        """Which marked elements are left out.
+
+        One stays if it holds the article or main element with the most text
+        of its own, or more than half of the page's text. Advertisements and
+        comments can be longer than an article, so beside one they go.
+        """
+        held, own = [0] * len(self._marked), [0] * len(self._articles)
+        for (marked, article), size in self._sizes.items():
+            held[marked] += size
+            own[article] += size * (marked == self._articles[article])  # not what is marked within it
+        for at in range(len(held) - 1, 0, -1):
+            held[self._marked[at][0]] += held[at]
+        own[0] = 0
+        largest = max(range(len(own)), key=own.__getitem__)
+        around, at = set(), self._articles[largest]
+        while at:
+            around.add(at)
+            at = self._marked[at][0]
+        out = [False]
+        for at, (outer, words) in enumerate(self._marked[1:], 1):
+            most = 2 * held[at] > held[0] and (not largest or OWN_TEXT_WORDS.isdisjoint(words))
+            out.append(out[outer] or not (at in around or most))
+        return out
+
+    def lines(self) -> list[tuple[str, int, int]]:
+        """Text, tags and region of each block that isn't left out."""
+        out, found, before = self._left_out(), [], 0
+        for parts, tags, region in self._lines:
+            before += tags
+            if text := " ".join("".join(text for text, marked in parts if not out[marked]).split()):
+                found.append((text, before, region))
+                before = 0
+        return found
 
 
 def _smooth(ratios: np.ndarray) -> np.ndarray:
@@ -119,9 +182,9 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    if not parser.lines:
+    if not (lines := parser.lines()):
         return ""
-    texts, tags, regions = zip(*parser.lines, strict=True)
+    texts, tags, regions = zip(*lines, strict=True)
     ratios = _smooth(np.array([len(t) / max(1, n) for t, n in zip(texts, tags, strict=True)]))
     dense = ratios >= ratios.std()
     if not dense.any():

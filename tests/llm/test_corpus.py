@@ -81,6 +81,17 @@ def test_main_text_is_the_whole_article(spark):
     assert {r.page_id: r.text for r in found} == {1: want, 2: "", 3: "", 4: "Only this", 5: "plain <text>", 6: ""}
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-sidebar", "post comments-open", "overflow-hidden"])
+def test_a_layout_named_after_its_parts_is_kept(name):
+    body = "<h1>Title</h1><p>A first paragraph that is long enough to be the text of a page.</p><p>Short.</p>"
+    beside = '<div class="sidebar"><article>Another page</article></div>'
+    comments = f'<div id="comments"><p>{"I disagree with all of it. " * 20}</p></div>'
+    want = "Title\n\nA first paragraph that is long enough to be the text of a page.\n\nShort."
+    assert main_text.main_text(f'<div class="{name}"><article>{body}</article>{beside}</div>{comments}') == want
+    assert main_text.main_text(f'<main><article class="{name}">{body}</article>{comments}</main>') == want
+    assert main_text.main_text(f'<div class="{name}">{body}<div class="share">Share this</div></div>') == want
+
+
 def test_fingerprints_show_where_texts_differ(spark):
     draw = random.Random(7)
     lines = [" ".join(f"w{draw.randrange(900)}" for _ in range(30)) for _ in range(12)]
