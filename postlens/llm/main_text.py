@@ -4,8 +4,9 @@ The standard library's streaming parser cuts a page into lines, one for
 each block of text. A line's text-to-tag ratio, smoothed with a Gaussian
 over its neighbours, is high inside articles and low among menus and
 notices; lines over the page's threshold mark the regions to keep. A
-region is the whole article (or other container) around such lines, so
-short paragraphs and headings within it stay.
+region is the whole article around such lines or, on a page without one,
+the smallest container of them all, so short paragraphs and headings
+within it stay.
 """
 
 from __future__ import annotations
@@ -79,7 +80,8 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self._lines: list[tuple[list[tuple[str, int]], int, int]] = []
         self._open = [_Open("", 0, 0, 0, False)]
-        self._regions = 0
+        self.around = [0]  # the region around each
+        self.article_regions: set[int] = set()
         self._marked: list[tuple[int, frozenset[str]]] = [(0, frozenset())]  # the marked element around it, words
         self._articles = [0]  # the last marked element around each, or itself
         self._sizes: Counter[tuple[int, int]] = Counter()  # characters by marked element and article
@@ -112,9 +114,10 @@ class _Lines(HTMLParser):
         if tag in REGIONS or tag == "header":
             out = out or tag == "header" and not article
             if not article:  # what an article holds is one region with it
-                self._regions += 1
-                region = self._regions
+                self.around.append(region)
+                region = len(self.around) - 1
         if tag in ("article", "main"):
+            self.article_regions.add(region)
             self._articles.append(marked)
             article = len(self._articles) - 1
         self._open.append(_Open(tag, region, marked, article, out))
@@ -170,6 +173,19 @@ class _Lines(HTMLParser):
         return found
 
 
+def _within(regions: set[int], around: list[int]) -> set[int]:
+    """All regions in the smallest one that holds the given ones."""
+    left = set(regions)
+    while len(left) > 1:  # a region has a higher number than the one around it
+        last = max(left)
+        left.remove(last)
+        left.add(around[last])
+    for region in range(min(left) + 1, len(around)):
+        if around[region] in left:
+            left.add(region)
+    return left
+
+
 def _smooth(ratios: np.ndarray) -> np.ndarray:
     reach = int(3 * SPREAD)
     weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SPREAD) ** 2)
@@ -190,6 +206,8 @@ def main_text(html: str | None) -> str:
     if not dense.any():
         dense = ratios == ratios.max()
     kept = {region for region, content in zip(regions, dense, strict=True) if content}
+    if kept.isdisjoint(parser.article_regions):
+        kept = _within(kept, parser.around)
     return "\n\n".join(text for text, region in zip(texts, regions, strict=True) if region in kept)
 
 

@@ -92,6 +92,13 @@ def test_a_layout_named_after_its_parts_is_kept(name):
     assert main_text.main_text(f'<div class="{name}">{body}<div class="share">Share this</div></div>') == want
 
 
+def test_short_paragraphs_between_long_ones_stay_without_an_article():
+    long = "A paragraph that is long enough to be taken for the text of a page, and then some more of it. " * 3
+    parts = ["Title", long, long, *[f"Short {i}." for i in range(9)], long, "End."]
+    page = "<div><div>Home</div><div>About</div></div><div>" + "".join(f"<div><div>{part}</div></div>" for part in parts) + "</div><div>Imprint</div>"
+    assert main_text.main_text(f"<body>{page}</body>") == "\n\n".join(part.strip() for part in parts)
+
+
 def test_fingerprints_show_where_texts_differ(spark):
     draw = random.Random(7)
     lines = [" ".join(f"w{draw.randrange(900)}" for _ in range(30)) for _ in range(12)]
