@@ -34,7 +34,7 @@ MOST_REPEATS = 3
 #: Documents whose running positions one task adds up.
 DOCUMENTS_TOGETHER = 20_000
 
-#: Most blocks from which numpy draws exactly; larger ranges of shards share their blocks out evenly.
+#: Fewest blocks from which numpy can't draw exactly; from so many on, the exact distribution is approximated.
 MOST_DRAWN = 10**9
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -58,6 +58,26 @@ def targets(sizes: Sequence[int], weights: Sequence[float], most_repeats: float
     return found
 
 
+def _large_draw(random: np.random.Generator, blocks: np.ndarray, slots: int) -> np.ndarray:
+    """How many of so many ``slots``, filled at random from all ``blocks``, go to each source.
+
+    Source by source, held to what it has and to what the others can fill.
+    A small source is drawn from a binomial distribution, others from a
+    normal one with the exact mean and variance.
+    """
+    draw, total = [], int(blocks.sum())
+    for own in blocks.tolist():
+        rest, share = total - own, slots / max(1, total)
+        if own < total / 1000:
+            found = int(random.binomial(own, share))
+        else:
+            found = round(random.normal(own * share, (own * share * (1 - share) * rest / max(1, total - 1)) ** 0.5))
+        found = min(max(found, slots - rest, 0), own, slots)
+        draw.append(found)
+        slots, total = slots - found, rest
+    return np.array(draw, np.int64)
+
+
 def shard_draws(quotas: np.ndarray, shard: int, shards: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Blocks of each source in all earlier shards and in this one.
 
@@ -70,11 +90,11 @@ def shard_draws(quotas: np.ndarray, shard: int, shards: int, seed: int) -> tuple
     while high - low > 1:
         middle = (low + high) // 2
         slots = total * middle // shards - total * low // shards
+        random = np.random.default_rng([seed, low, high])
         if own.sum() < MOST_DRAWN:
-            draw = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(own, slots, method="marginals")
+            draw = random.multivariate_hypergeometric(own, slots, method="marginals")
         else:
-            ends = np.cumsum(own)
-            draw = np.diff([int(e) * slots // int(ends[-1]) for e in ends], prepend=0)
+            draw = _large_draw(random, own, slots)
         if shard < middle:
             high, own = middle, draw
         else:

@@ -26,6 +26,17 @@ def test_draws_use_up_the_quotas_and_permutations_are_whole():
         assert sorted(mixing.permuted(np.arange(size), size, 5)) == list(range(size))
 
 
+def test_large_mixes_are_drawn_at_random_too():
+    quotas = np.array([2 * 10**9, 0, 400, 10**9])
+    draws = np.array([mixing.shard_draws(quotas, 0, 2, seed)[1] for seed in range(200)])
+    assert (draws.sum(axis=1) == quotas.sum() // 2).all() and (draws <= quotas).all() and (draws >= 0).all()
+    for source, spread in ((0, (10**9 / 6) ** 0.5), (2, 10), (3, (10**9 / 6) ** 0.5)):
+        assert abs(draws[:, source].mean() - quotas[source] / 2) < spread / 2
+        assert 0.8 < draws[:, source].std() / spread < 1.2
+    rest = [mixing.shard_draws(quotas, 1, 2, seed)[1] for seed in range(200)]
+    assert (draws + rest == quotas).all()
+
+
 def test_mix_meets_its_targets_and_repeats_itself(spark):
     draw = random.Random(4)
     rows = [(i, "w " * draw.choice([0, 1, 50, 400]), draw.choice(["a", "a", "a", "b", None])) for i in range(600)]
