@@ -104,7 +104,8 @@ def group_keys(row: np.ndarray, classes: SizeClasses) -> tuple[np.ndarray, int]:
     and how many of them it must share with a row that it links to.
 
     Groups without an n-gram count only for a row with so many of them that
-    it could agree with another in nothing else.
+    it could agree with another in nothing else. The other may have fewer and
+    not count them, so such a row is sure to share one hash only.
     """
     if not len(row):
         return np.empty(0, np.int64), 0
@@ -122,7 +123,7 @@ def group_keys(row: np.ndarray, classes: SizeClasses) -> tuple[np.ndarray, int]:
         filled = ends[1:] > ends[:-1]
         empty = groups - int(filled.sum())
         found.append(keys if empty >= agreeing else keys[filled])
-        least.append(agreeing if empty >= agreeing else agreeing - empty)
+        least.append(1 if empty >= agreeing else agreeing - empty)
     return (np.concatenate(found).view(np.int64), min(least)) if found else (np.empty(0, np.int64), 0)
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from postlens.llm import disclosure, near_copies, quality
@@ -75,6 +76,14 @@ def test_near_copies_are_exactly_the_linked_documents(spark):
     assert found == _groups(rows, 3, 90)
 
 
+def test_short_near_copies_share_as_many_keys_as_asked_for():
+    draw, classes = np.random.default_rng(1), near_copies.SizeClasses(80)
+    for _ in range(5000):
+        longer = np.unique(draw.integers(1 << 64, size=12, dtype=np.uint64))
+        found = [near_copies.group_keys(row, classes) for row in (longer, np.sort(draw.choice(longer, 10, replace=False)))]
+        assert len(np.intersect1d(found[0][0], found[1][0])) >= max(least for _, least in found)
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert near_copies.near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
