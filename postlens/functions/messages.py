@@ -21,8 +21,7 @@ KINDS = (domains.HASHTAG, domains.CLASSIFICATION, domains.EMOTION)
 
 def json_string_content(value: Column) -> Column:
     """Content of a value that is one JSON string; null for anything else."""
-    parsed = F.try_parse_json(P.as_text(value))
-    return F.when(F.schema_of_variant(parsed) == F.lit("STRING"), F.try_variant_get(parsed, "$", "string"))
+    return P.parse_string(P.as_text(value))
 
 
 def prefix_of(content: Column) -> Column:

@@ -26,6 +26,18 @@ def _trimmed() -> Column:
     return P.trim_whitespace(F.col("raw"))
 
 
+# A number with more digits than a double holds.
+LONG_DECIMAL = r"\d\.\d{15}|\d{15}\d*\.\d"
+
+
+def _data_text(trimmed: Column) -> Column:
+    """The ``data`` member as JSON text. Texts with long decimals are read as
+    variants, which keep up to 38 digits where doubles would round."""
+    exact = F.to_json(F.try_variant_get(F.try_parse_json(trimmed), "$.data", "variant"))
+    plain = F.get_json_object(trimmed, "$.data")
+    return F.when(trimmed.rlike(LONG_DECIMAL), F.coalesce(exact, plain)).otherwise(plain)
+
+
 def _reason(trimmed: Column) -> Column:
     """Why a line yields no post (null when it yields one)."""
     keys = P.object_keys(trimmed)
@@ -64,7 +76,7 @@ def unwrap_envelopes(lines: DataFrame) -> DataFrame:
         post["id"].alias("id"),
         post["text"].alias("text"),
         post["edit_history_tweet_ids"].alias("edit_history_tweet_ids"),
-        F.get_json_object(trimmed, "$.data").alias("data"),
+        _data_text(trimmed).alias("data"),
     )
 
 

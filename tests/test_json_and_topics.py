@@ -1,5 +1,6 @@
 """Strict JSON parsing, topic writing, folder tables and streams that go on where they stopped."""
 
+import json
 import os
 
 import pytest
@@ -13,6 +14,7 @@ from postlens.sources import topics
 # Made-up values that hold a post, and ones that only look like it.
 POSTS = ['{"id":"1","text":"a"}', ' {"text":"a","id":"1"}\n', '{"id":1,"text":"a","x":{"y":[1]}}']
 NOT_POSTS = ['{"text":"a"} junk', "{'text':'a'}", '{"text":"a"}{"text":"b"}', '{"text":"a"},{"text":"b"}', '{"text":"a\tb"}', '{"text":"a\nb"}',
+             '{"text":"a"}] junk', '{"text":"a"}] {"x":1}', '{"text":"a"} ] ', '{"text":"a"}} junk', '{"text":"a"},"x":1', '{"text":"a"},{}]',
              '["a"]', '"a"', "", "{", None]
 
 
@@ -37,7 +39,21 @@ def test_envelopes_need_an_object_as_data(spark):
         1: "no_data", 2: "not_json", 3: "not_json", 4: "not_json", 5: "no_data", 6: "error", 7: "blank"}
 
 
-@pytest.mark.parametrize("payload,counts", [
+def test_posts_keep_their_members_and_decimals(spark):
+    # Made-up feed lines whose numbers have more digits than a double.
+    raws = ['{"data":{"id":"1","at":0.12345678901234567890123}}', '{"data":{"id":"1","at":0.5,"entities":[{"a":[1]}]}}']
+    table = spark.createDataFrame([(i, raw) for i, raw in enumerate(raws)], "line_id long, raw string").withColumn("received_at", F.current_timestamp())
+    data = {r.line_id: json.loads(r.data, parse_float=str) for r in ingest.unwrap_envelopes(table).collect()}
+    assert data == {0: {"id": "1", "at": "0.12345678901234567890123"}, 1: {"id": "1", "at": "0.5", "entities": [{"a": [1]}]}}
+
+
+@pytest.mark.parametrize("value,content", [
+    ('"a@@{}"', "a@@{}"), (' "a" ', "a"), ('"a" x', None), ('"a"] x', None), ('"a","b"', None), ('{"a":1}', None), ("1", None), ("", None), (None, None)])
+def test_messages_are_one_json_string(spark, value, content):
+    assert _column(spark, [value], posts.parse_string) == [content]
+
+
+@pytest.mark.parametrize("payload,counts", [("{'a': 1}] x", None), ("{'a': 1}]", None),
     ("{'a': 1, '': 2}", {"a": 1, "": 2}), ("{'a': 1}\n", {"a": 1}), ("{}", {}), ("{'a': 1} x}", None), ("{'a': 'b'}", None), ("[1]", None), ("", None)])
 def test_payloads_are_objects_of_counts(spark, payload, counts):
     assert _column(spark, [payload], messages.parse_counts) == [counts]

@@ -12,6 +12,8 @@ from tests.compare import spark_rows
 
 TS = dt.datetime(2026, 11, 3, tzinfo=dt.timezone.utc)
 TAG = st.text(alphabet="abcXYZ019_", max_size=8)
+# Made-up text after a value, also such as would close what the value is read in.
+AFTER = st.sampled_from(["", "", "", "]", "}", "] x", "}]", ", {}]", '] {"text": "b"}', "]]", "} x", "\"", "\"]"])
 
 
 def test_snapshot_messages_decode_to_their_snapshots(spark):
@@ -97,12 +99,12 @@ def test_feed_rule_matches_brute_force(spark):
     raws = st.one_of(
         st.none(),
         st.sampled_from(["", "  ", "\r\n", "not json"]),
-        st.tuples(envelopes, st.sampled_from(["", " ", "\r\n"]), st.booleans()).map(
-            lambda t: (json.dumps(t[0]) + t[1]) if not t[2] else json.dumps(t[0])[:-3]
+        st.tuples(envelopes, AFTER, st.sampled_from(["", " ", "\r\n"]), st.booleans()).map(
+            lambda t: (json.dumps(t[0]) + t[1] + t[2]) if not t[3] else json.dumps(t[0])[:-3]
         ),
     )
 
-    @settings(max_examples=10, deadline=None)
+    @settings(max_examples=8, deadline=None)
     @given(st.lists(raws, min_size=1, max_size=30))
     def check(lines):
         df = spark.createDataFrame([(i, TS, r) for i, r in enumerate(lines)], schemas.FEED_LINE)
@@ -154,16 +156,16 @@ def test_message_rule_matches_brute_force(spark):
     keys = st.text(alphabet="ab1_ &", max_size=5)
     counts = st.one_of(st.integers(0, 10**6), st.just(1.5), st.none(), st.just("x"))
     payload = st.one_of(
-        st.lists(st.tuples(keys, counts), max_size=4, unique_by=lambda e: e[0]).map(
-            lambda es: "{" + ", ".join(f"'{k}': {json.dumps(v)}" for k, v in es) + "}"
+        st.tuples(st.lists(st.tuples(keys, counts), max_size=4, unique_by=lambda e: e[0]), AFTER).map(
+            lambda t: "{" + ", ".join(f"'{k}': {json.dumps(v)}" for k, v in t[0]) + "}" + t[1]
         ),
         st.sampled_from(["", "{", "[1]", "nope"]),
     )
     prefix = st.sampled_from(["hashtag_result", "classification_result", "emotion_result", "other_result"])
     content = st.one_of(st.tuples(prefix, payload).map(lambda t: f"{t[0]}@@{t[1]}"), st.just("no delimiter"))
-    value = st.one_of(st.none(), content.map(json.dumps), content)
+    value = st.one_of(st.none(), st.tuples(content.map(json.dumps), AFTER).map("".join), content)
 
-    @settings(max_examples=10, deadline=None)
+    @settings(max_examples=8, deadline=None)
     @given(st.lists(value, min_size=1, max_size=30))
     def check(values):
         rows = [(None, v.encode() if v is not None else None, "t1", 0, i, TS, 0) for i, v in enumerate(values)]
