@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens import domains, schemas
 from postlens.functions import posts as post_json
-from postlens.operators import approx, boards, classify, hashtags, ingest, records, results
+from postlens.operators import approx, boards, classify, hashtags, ingest, records, related, results
 from postlens.plans import inputs
 from postlens.plans.inputs import HOLDOUT_FROM
 from postlens.sources import tables, topics, workspace
@@ -107,6 +107,13 @@ def hashtag_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hashtags.top_k(hashtag_counts(spark, tables_dir), TOP_K)
 
 
+def related_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every tag, the ten tags most closely used together with it."""
+    workspace.checkpoint_root(spark)
+    sets = related.tag_sets(tables.tweet_records(spark, tables_dir)).checkpoint()
+    return related.related_tags(sets, TOP_K)
+
+
 def hashtag_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running top-10 after each UTC day of records, as the stream publishes it."""
     return hashtags.daily_snapshots(tables.tweet_records(spark, tables_dir), TOP_K)

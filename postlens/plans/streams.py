@@ -24,6 +24,7 @@ from postlens.sources import tables, topics, workspace
 from postlens.streaming import analytics, landing, runner
 from postlens.streaming import boards as board_stream
 from postlens.streaming import ingest as ingest_stream
+from postlens.streaming import trends as trend_stream
 
 COUNTS_SCHEMA = "word STRING, count BIGINT"
 
@@ -86,6 +87,24 @@ def hashtag_trend_stream(spark: SparkSession, tables_dir: str, state: str | None
     return _last_snapshot(spark, topics.FolderTopic(runner.sub(out, "t1")), domains.HASHTAG, "word")
 
 
+def _start_rising_tags(spark, records: DataFrame, out: str, trigger: dict | None = None):
+    return runner.start_foreach(
+        trend_stream.hourly_count_stream(records), trend_stream.RisingTagsSink(out), runner.sub(out, "checkpoint"),
+        "update", trigger,
+    )
+
+
+def trending_hashtags(spark: SparkSession, tables_dir: str, state: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ten tags that rise fastest in each hour against the day before it,
+    kept by a stream that ranks again only the hours a trigger touches."""
+    out = state or workspace.run_folder(spark, "trending-hashtags")
+    with runner.stream_settings(spark):
+        q = _start_rising_tags(spark, _records(spark, tables_dir, max_files_per_trigger), out)
+    runner.drain(q)
+    return trend_stream.RisingTagsSink(out).rising(spark, runner.last_batch(spark, runner.sub(out, "checkpoint")))
+
+
 # Topics and emotions ------------------------------------------------------------
 
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 import contextlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,6 +66,18 @@ def start_foreach(df: DataFrame, handler, checkpoint: str, output_mode: str, tri
     return with_trigger(writer, trigger).start()
 
 
+def last_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The last trigger that a query completed, from its checkpoint; null
+    before the first. Each completed trigger leaves one file there."""
+    try:
+        done = spark.read.format("binaryFile").load(sub(checkpoint, "commits", "[0-9]*")).select("path")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return done.agg(F.max(F.regexp_extract("path", r"(\d+)(\.compact)?$", 1).cast("bigint"))).first()[0]
+
+
 def start_files(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                 partition_by: list[str] | None = None) -> StreamingQuery:
     """Append a stream to a parquet table; the sink's commit log makes a
