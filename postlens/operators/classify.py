@@ -15,7 +15,6 @@ Both return one of the fixed domain labels, spelled as in the domain.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens import domains
-from postlens.operators import records
+from postlens.functions import hashtags as H
+from postlens.functions import posts as P
 from postlens.operators.boards import domain_frame
 
 log = logging.getLogger(__name__)
@@ -39,16 +39,35 @@ NOISE_TOKENS = r"(^|\s)[@#]\S*|https?://\S*"
 WORDS = r"[\p{L}\p{M}']+"
 
 
-def post_texts_by_id(record_table: DataFrame) -> DataFrame:
-    """One row per post id with non-null text: id, text.
+def _posts(record_table: DataFrame) -> DataFrame:
+    """Every record of a post: id, text, neither of them null."""
+    post = P.parse_post(F.col("value"))
+    return record_table.select(post["id"].alias("id"), post["text"].alias("text")).where(
+        F.col("id").isNotNull() & F.col("text").isNotNull()
+    )
+
+
+def post_texts_by_id(record_table: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """One row per post id with non-null text: id, text; with ``ids`` only those.
 
     Repeated records and re-sent posts give one post. The text of a post
     id is the same in every record of it; ``min`` picks one deterministically.
     """
-    posts = records.parse_posts(record_table).where(F.col("id").isNotNull() & F.col("text").isNotNull())
+    posts = _posts(record_table)
+    if ids is not None:
+        posts = posts.join(ids, "id", "left_semi")
     return posts.groupBy("id").agg(F.min("text").alias("text"))
 
 
+def label_posts(record_table: DataFrame, classifier: LearnedClassifier, output_col: str) -> DataFrame:
+    """One row per post id with non-null text: id, ``output_col``.
+
+    Records are labelled as they are read and then reduced to one row for
+    each id, so that labels cross the shuffle and texts don't.
+    """
+    return classifier.label(_posts(record_table), output_col).groupBy("id").agg(F.min(output_col).alias(output_col))
+
+
 def label_index(raw: Column, kind: str) -> Column:
     """Domain position of a hand label, trimmed and compared without case;
     null when it names no domain label."""
@@ -96,10 +115,8 @@ class LearnedClassifier:
         self.known = known
 
     @classmethod
-    def fit(cls, training: DataFrame, kind: str, trained_before: dt.datetime | None = None) -> LearnedClassifier:
-        """Train on usable labels (optionally only those labelled before a time)."""
-        if trained_before is not None:
-            training = training.where(F.col("labeled_at") < F.lit(trained_before))
+    def fit(cls, training: DataFrame, kind: str) -> LearnedClassifier:
+        """Train on usable labels: text, label (position in the domain)."""
         training = _clean(training.select("text", "label")).persist()
         try:
             known = tuple(sorted(row.label for row in training.select("label").distinct().collect()))
@@ -121,6 +138,22 @@ class LearnedClassifier:
         return scored.select(*keep, label_name(position, self.kind).alias(output_col))
 
 
+def tag_labels(record_table: DataFrame, classifier: LearnedClassifier) -> DataFrame:
+    """Per tag, the posts that carry it in any of their records, and how many
+    of them have each label: word, posts, one column for each domain label.
+
+    A post's label is that of ``label_posts``. Records are first reduced to
+    one row for each post, with its label and its set of tags.
+    """
+    labelled = classifier.label(_posts(record_table), "label").select("id", "label", H.tags(F.col("text")).alias("tags"))
+    posts = labelled.groupBy("id").agg(
+        F.min("label").alias("label"), F.array_distinct(F.flatten(F.collect_set("tags"))).alias("tags")
+    )
+    carried = posts.select("label", F.explode("tags").alias("word"))
+    counts = [F.count_if(F.col("label") == label).alias(label) for label in domains.LABEL_DOMAINS[classifier.kind]]
+    return carried.groupBy("word").agg(F.count(F.lit(1)).alias("posts"), *counts)
+
+
 def label_counts(labelled: DataFrame, label_col: str) -> DataFrame:
     """Number of rows per label: label_col, count, largest first."""
     return labelled.groupBy(label_col).agg(F.count(F.lit(1)).alias("count")).orderBy(

@@ -224,14 +224,33 @@ def board_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post labelled with a topic by the classifier learned from hand labels."""
-    posts, model = inputs.learned_classifier(spark, tables_dir, domains.CLASSIFICATION, "topic")
-    return model.label(posts, "topic").select("id", "topic")
+    model = inputs.learned_classifier(spark, tables_dir, domains.CLASSIFICATION)
+    return classify.label_posts(tables.tweet_records(spark, tables_dir), model, "topic")
 
 
 def emotion_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post labelled with an emotion by the classifier learned from hand labels."""
-    posts, model = inputs.learned_classifier(spark, tables_dir, domains.EMOTION, "emotion")
-    return model.label(posts, "emotion").select("id", "emotion")
+    model = inputs.learned_classifier(spark, tables_dir, domains.EMOTION)
+    return classify.label_posts(tables.tweet_records(spark, tables_dir), model, "emotion")
+
+
+def label_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored topic and emotion classifiers, fitted if their examples are
+    new: kind, position, label, posts (examples with the label), model (name)."""
+    parts = []
+    for kind in inputs.LABEL_COLUMNS:
+        _, entry = inputs.stored_model(spark, tables_dir, kind)
+        posts = F.get(F.array(*map(F.lit, entry.posts)), F.col("position").cast("int")).cast("bigint")
+        parts.append(boards.domain_frame(spark, kind).select(
+            F.lit(kind).alias("kind"), "position", "label", posts.alias("posts"), F.lit(entry.name).alias("model")
+        ))
+    return parts[0].unionByName(parts[1])
+
+
+def hashtag_emotions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The posts that carry each tag, split by the emotion of the learned classifier."""
+    model = inputs.learned_classifier(spark, tables_dir, domains.EMOTION)
+    return classify.tag_labels(tables.tweet_records(spark, tables_dir), model)
 
 
 def topic_distribution_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,9 +317,9 @@ def classifier_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     support (held-out usable labels naming it), predicted (of those rows,
     how many the classifier gave this label) and correct."""
     parts = []
-    posts = inputs.post_texts(spark, tables_dir)
-    for kind, column in ((domains.CLASSIFICATION, "topic"), (domains.EMOTION, "emotion")):
-        _, model = inputs.learned_classifier(spark, tables_dir, kind, column, posts)
+    posts = inputs.labelled_posts(spark, tables_dir)
+    for kind, column in inputs.LABEL_COLUMNS.items():
+        model = inputs.learned_classifier(spark, tables_dir, kind)
         usable = classify.usable_labels(tables.tweet_labels(spark, tables_dir), posts, kind, column)
         held = usable.where(F.col("labeled_at") >= F.lit(HOLDOUT_FROM))
         scored = model.label(held, "predicted").select(

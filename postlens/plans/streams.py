@@ -108,32 +108,20 @@ def trending_hashtags(spark: SparkSession, tables_dir: str, state: str | None =
 # Topics and emotions ------------------------------------------------------------
 
 
-def _labeler(spark: SparkSession, tables_dir: str, kind: str, column: str, posts: DataFrame | None = None):
-    """Label texts with the classifier learned from the hand labels (trained
-    on ``posts`` when given, so several labelers share it)."""
-    _, model = inputs.learned_classifier(spark, tables_dir, kind, column, posts)
-    return model.label
-
-
-def _labelers(spark: SparkSession, tables_dir: str) -> dict:
-    """Topic and emotion labelers, trained from one post table."""
-    posts = inputs.post_texts(spark, tables_dir)
-    return {
-        kind: _labeler(spark, tables_dir, kind, _LABEL_JOBS[kind][0], posts)
-        for kind in (domains.CLASSIFICATION, domains.EMOTION)
-    }
-
-
-_LABEL_JOBS = {
-    domains.CLASSIFICATION: ("topic", "classification_result"),
-    domains.EMOTION: ("emotion", "emotion_result"),
-}
-
-
-def _start_label_trend(spark, tables_dir: str, records: DataFrame, kind: str, out: str, trigger: dict | None = None,
-                       labeler=None):
-    column, label_col = _LABEL_JOBS[kind]
-    labeler = labeler or _labeler(spark, tables_dir, kind, column)
+def _labelers(spark: SparkSession, tables_dir: str, out: str) -> dict:
+    """Topic and emotion labelers of a stream job, from the store of fitted
+    classifiers. The job notes which ones it began with in its own folder and
+    keeps them when it goes on, so its counts all come from the same ones."""
+    noted = runner.sub(out, "classifiers")
+    names = {row.kind: row.name for row in _read(spark, noted, "kind STRING, name STRING").collect()}
+    if not names:
+        names = {kind: inputs.stored_model(spark, tables_dir, kind)[1].name for kind in inputs.LABEL_COLUMNS}
+        spark.createDataFrame(list(names.items()), "kind STRING, name STRING").coalesce(1).write.mode("overwrite").parquet(noted)
+    return {kind: inputs.named_classifier(spark, kind, name).label for kind, name in names.items()}
+
+
+def _start_label_trend(spark, records: DataFrame, kind: str, labeler, out: str, trigger: dict | None = None):
+    label_col = domains.prefix(kind)
     counts = analytics.label_count_stream(records, labeler, label_col)
     publisher = analytics.SnapshotPublisher(
         kind, label_col, topics.FolderTopic(runner.sub(out, domains.RESULT_TOPICS[kind])),
@@ -142,38 +130,37 @@ def _start_label_trend(spark, tables_dir: str, records: DataFrame, kind: str, ou
     return analytics.start_publishing(counts, publisher, runner.sub(out, "checkpoints", kind), trigger)
 
 
-def _label_trend(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    out = workspace.run_folder(spark, f"{kind}-trend-stream")
+def _label_trend(spark: SparkSession, tables_dir: str, kind: str, state: str | None) -> DataFrame:
+    out = state or workspace.run_folder(spark, f"{kind}-trend-stream")
+    labeler = _labelers(spark, tables_dir, out)[kind]
     with runner.stream_settings(spark):
-        q = _start_label_trend(spark, tables_dir, _records(spark, tables_dir), kind, out)
+        q = _start_label_trend(spark, _records(spark, tables_dir), kind, labeler, out)
     runner.drain(q)
     topic = topics.FolderTopic(runner.sub(out, domains.RESULT_TOPICS[kind]))
     return _last_snapshot(spark, topic, kind, "label")
 
 
-def topic_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_trend_stream(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Running posts per topic, top 10 published per trigger; the last snapshot."""
-    return _label_trend(spark, tables_dir, domains.CLASSIFICATION)
+    return _label_trend(spark, tables_dir, domains.CLASSIFICATION, state)
 
 
-def emotion_trend_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def emotion_trend_stream(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Running posts per emotion, all 7 published per trigger; the last snapshot."""
-    return _label_trend(spark, tables_dir, domains.EMOTION)
+    return _label_trend(spark, tables_dir, domains.EMOTION, state)
 
 
-def analytics_fanout_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def analytics_fanout_stream(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Hashtag, topic and emotion analyses run concurrently over one post
     stream, each with its own state and result topic; the last snapshot of
     each: kind, rank, key, count."""
-    out = workspace.run_folder(spark, "analytics-fanout")
+    out = state or workspace.run_folder(spark, "analytics-fanout")
     records = _records(spark, tables_dir)
-    labelers = _labelers(spark, tables_dir)
+    labelers = _labelers(spark, tables_dir, out)
     with runner.stream_settings(spark):
         queries = [
             _start_hashtag_trend(spark, records, out),
-            _start_label_trend(spark, tables_dir, records, domains.CLASSIFICATION, out,
-                               labeler=labelers[domains.CLASSIFICATION]),
-            _start_label_trend(spark, tables_dir, records, domains.EMOTION, out, labeler=labelers[domains.EMOTION]),
+            *[_start_label_trend(spark, records, kind, labeler, out) for kind, labeler in labelers.items()],
         ]
     runner.drain(*queries)
     parts = []
@@ -183,12 +170,12 @@ def analytics_fanout_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def analytics_shared_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def analytics_shared_stream(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """The three analyses of the fan-out from one scan, one de-duplication
     and one aggregation state; the last snapshot of each kind: kind, rank,
     key, count (the same rows as the fan-out)."""
-    out = workspace.run_folder(spark, "analytics-shared")
-    labelers = _labelers(spark, tables_dir)
+    out = state or workspace.run_folder(spark, "analytics-shared")
+    labelers = _labelers(spark, tables_dir, out)
     sinks = {
         kind: topics.FolderTopic(runner.sub(out, domains.RESULT_TOPICS[kind]))
         for kind in (domains.HASHTAG, domains.CLASSIFICATION, domains.EMOTION)

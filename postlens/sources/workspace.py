@@ -35,6 +35,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def kept_folder(spark: SparkSession, name: str) -> str:
+    """A folder for what later sessions use again. Spark adds a part of its own
+    to the checkpoint folder in each session; this one lies beside these."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return _join(root, "postlens", name)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
