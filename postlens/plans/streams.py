@@ -59,7 +59,7 @@ def _topic_records(spark: SparkSession, topic: topics.FolderTopic) -> DataFrame:
 # Hashtags ---------------------------------------------------------------------
 
 
-def _start_hashtag_trend(spark, records: DataFrame, out: str, trigger: dict | None = None):
+def _start_hashtag_counts(spark, records: DataFrame, out: str, trigger: dict | None = None):
     publisher = analytics.SnapshotPublisher(
         domains.HASHTAG, "word", topics.FolderTopic(runner.sub(out, "t1")),
         counts_path=runner.sub(out, "counts"), snapshots_path=runner.sub(out, "snapshots"),
@@ -69,11 +69,19 @@ def _start_hashtag_trend(spark, records: DataFrame, out: str, trigger: dict | No
     )
 
 
+def _start_hashtag_trend(spark, records: DataFrame, out: str, trigger: dict | None = None):
+    """As ``_start_hashtag_counts``, without the count table: publishes from changed rows only."""
+    counts = analytics.hashtag_count_stream(records).select(F.lit(domains.HASHTAG).alias("kind"), F.col("word").alias("key"), "count")
+    sinks = {domains.HASHTAG: topics.FolderTopic(runner.sub(out, domains.RESULT_TOPICS[domains.HASHTAG]))}
+    publisher = analytics.LeadersPublisher(sinks, runner.sub(out, "leaders"))
+    return runner.start_foreach(counts, publisher, runner.sub(out, "checkpoints", "hashtags"), "update", trigger)
+
+
 def hashtag_stream_counts(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """All-time tag counts kept by a stream; the complete table after the last trigger."""
     out = state or workspace.run_folder(spark, "hashtag-stream-counts")
     with runner.stream_settings(spark):
-        q = _start_hashtag_trend(spark, _records(spark, tables_dir), out)
+        q = _start_hashtag_counts(spark, _records(spark, tables_dir), out)
     runner.drain(q)
     return _read(spark, runner.sub(out, "counts"), COUNTS_SCHEMA)
 
@@ -170,23 +178,29 @@ def analytics_fanout_stream(spark: SparkSession, tables_dir: str, state: str | N
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def _result_topics(out: str) -> dict:
+    return {kind: topics.FolderTopic(runner.sub(out, name)) for kind, name in domains.RESULT_TOPICS.items()}
+
+
+def _start_analyses(records: DataFrame, labelers: dict, out: str, trigger: dict | None = None):
+    """Hashtags, topics and emotions counted by one query and published from the changed rows."""
+    publisher = analytics.LeadersPublisher(_result_topics(out), runner.sub(out, "leaders"))
+    counts = analytics.shared_count_stream(records, labelers)
+    return runner.start_foreach(counts, publisher, runner.sub(out, "checkpoints", "analyses"), "update", trigger)
+
+
 def analytics_shared_stream(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """The three analyses of the fan-out from one scan, one de-duplication
     and one aggregation state; the last snapshot of each kind: kind, rank,
     key, count (the same rows as the fan-out)."""
     out = state or workspace.run_folder(spark, "analytics-shared")
     labelers = _labelers(spark, tables_dir, out)
-    sinks = {
-        kind: topics.FolderTopic(runner.sub(out, domains.RESULT_TOPICS[kind]))
-        for kind in (domains.HASHTAG, domains.CLASSIFICATION, domains.EMOTION)
-    }
-    counts = analytics.shared_count_stream(_records(spark, tables_dir), labelers)
     with runner.stream_settings(spark):
-        q = runner.start_foreach(counts, analytics.SharedPublisher(sinks), runner.sub(out, "checkpoint"), "complete")
+        q = _start_analyses(_records(spark, tables_dir), labelers, out)
     runner.drain(q)
     parts = [
         _last_snapshot(spark, sink, kind, "key").select(F.lit(kind).alias("kind"), "rank", "key", "count")
-        for kind, sink in sinks.items()
+        for kind, sink in _result_topics(out).items()
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -297,3 +311,37 @@ def live_hashtag_board(spark: SparkSession, tables_dir: str, state: str | None =
         runner.drain(_start_boards(spark, t1, out))
     board = _boards_read_back(spark, out).where(F.col("kind") == domains.HASHTAG)
     return board.select((F.col("position") + 1).alias("rank"), F.col("label").alias("word"), "count")
+
+
+# The whole system ---------------------------------------------------------------
+
+
+def dashboard_stages(spark: SparkSession, tables_dir: str, out: str, trigger: dict | None = None,
+                     max_files_per_trigger: int | None = None) -> list:
+    """The stages of the live dashboard, in order, as functions that start
+    their query: feed ingest, analyses, boards.
+
+    They share nothing but the topics below ``out``, and each keeps its own
+    checkpoint there. They may run side by side (with a processing-time
+    trigger) or one after another, and be stopped and started in any order:
+    every topic is read from where its reader left off, and repeated records
+    are dropped by their key.
+    """
+    posts = topics.FolderTopic(runner.sub(out, "posts"), max_files_per_trigger).create(spark)
+    published = [topic.create(spark) for topic in _result_topics(out).values()]
+    labelers = _labelers(spark, tables_dir, out)
+    return [
+        lambda: _start_feed_ingest(spark, _feed(spark, tables_dir, max_files_per_trigger), out, trigger),
+        lambda: _start_analyses(posts.read_stream(spark), labelers, out, trigger),
+        lambda: _start_boards(spark, results.merge_topics(*[topic.read_stream(spark) for topic in published]), out, trigger),
+    ]
+
+
+def live_dashboard(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Feed lines ingested, hashtags, topics and emotions analysed, results
+    published and all three boards kept current; the boards at the end."""
+    out = state or workspace.run_folder(spark, "live-dashboard")
+    with runner.stream_settings(spark):
+        for start in dashboard_stages(spark, tables_dir, out):
+            runner.drain(start())
+    return _boards_read_back(spark, out)

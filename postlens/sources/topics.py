@@ -43,6 +43,17 @@ def _as_records(df: DataFrame, topic: str | None, partition: int, base_offset: i
     )
 
 
+def _written(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to a folder came to its end, which Spark marks by a file."""
+    try:
+        spark.read.text(f"{folder}/_SUCCESS")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 @dataclass
 class FolderTopic:
     """A topic log kept as parquet files in the broker record layout.
@@ -71,10 +82,17 @@ class FolderTopic:
         return 0 if last is None else last + 1
 
     def write_batch(self, records: DataFrame, batch_id: int, topic: str | None = None, partition: int = 0) -> None:
-        """Idempotent append of one stream micro-batch: a replay of the same
-        batch id replaces its own files instead of adding copies."""
-        out = _as_records(records, topic, partition, batch_id * TASK_ROWS)
-        out.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/batch_id={batch_id}")
+        """Idempotent append of one stream micro-batch: a replay of a batch id
+        replaces what an unfinished write left. A finished one stays as it is,
+        for a query that reads this topic may be reading those files."""
+        folder = f"{self.path.rstrip('/')}/batch_id={batch_id}"
+        if not _written(records.sparkSession, folder):
+            _as_records(records, topic, partition, batch_id * TASK_ROWS).write.mode("overwrite").parquet(folder)
+
+    def create(self, spark: SparkSession) -> FolderTopic:
+        """Make the folder, without records, so that a stream can read it before the first write."""
+        self.write_batch(spark.createDataFrame([], schemas.RECORD), -1)
+        return self
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(schemas.RECORD).parquet(self.path).select(*RECORD_COLUMNS)

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import domains
 from postlens.functions import hashtags as H
 from postlens.functions import posts as P
-from postlens.operators.hashtags import ranking_order, tag_occurrences, top_k
+from postlens.operators.hashtags import ranking_order, tag_occurrences, top_k, top_k_per_group
 from postlens.operators.records import RECORD_KEY
 from postlens.operators.results import encode_snapshot
 from postlens.streaming import runner
@@ -117,20 +117,38 @@ def shared_count_stream(records: DataFrame, labelers: dict[str, Callable[[DataFr
     return rows.groupBy("kind", "key").agg(F.count(F.lit(1)).alias("count"))
 
 
-class SharedPublisher:
-    """``foreachBatch`` handler for the shared count table: one snapshot
-    message per kind and trigger, each to its kind's result topic."""
+class LeadersPublisher:
+    """``foreachBatch`` handler for the changed rows (kind, key, count) of
+    running counts: publishes the leading keys of each kind after a trigger.
 
-    def __init__(self, sinks: dict):
-        self.sinks = sinks
+    Counts only grow, so a key that leads now either led before or has just
+    changed. The leaders of the last trigger and the changed rows are thus
+    enough, and the whole count table is neither sent nor written. Leaders are
+    kept below ``leaders_path``, one folder for each trigger.
+    """
 
-    def __call__(self, counts: DataFrame, batch_id: int) -> None:
-        counts = counts.persist()
-        try:
-            for kind, sink in self.sinks.items():
-                part = counts.where(F.col("kind") == kind).select("key", "count")
-                snapshot = top_k(part, domains.SNAPSHOT_SIZES[kind], "key")
-                message = encode_snapshot(snapshot, kind, "key").select(F.col("value").cast("binary").alias("value"))
-                sink.write_batch(message.withColumn("offset", F.lit(batch_id)), batch_id, topic=domains.RESULT_TOPICS[kind])
-        finally:
-            counts.unpersist()
+    def __init__(self, sinks: dict, leaders_path: str):
+        self.sinks = sinks
+        self.leaders_path = leaders_path
+
+    def __call__(self, changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        rows = changes.select("kind", "key", "count")
+        if batch_id > 0:
+            rows = rows.unionByName(self.leaders(spark, batch_id - 1).drop("rank"))
+        newest = rows.groupBy("kind", "key").agg(F.max("count").alias("count"))
+        most = F.element_at(F.create_map(*[F.lit(x) for item in domains.SNAPSHOT_SIZES.items() for x in item]), F.col("kind"))
+        leaders = top_k_per_group(newest, "kind", max(domains.SNAPSHOT_SIZES.values()), "key").where(F.col("rank") <= most)
+        leaders.coalesce(1).write.mode("overwrite").parquet(self._path(batch_id))
+        kept = self.leaders(spark, batch_id)
+        for kind, sink in self.sinks.items():
+            message = encode_snapshot(kept.where(F.col("kind") == kind), kind, "key")
+            message = message.select(F.col("value").cast("binary").alias("value"), F.lit(batch_id).alias("offset"))
+            sink.write_batch(message, batch_id, topic=domains.RESULT_TOPICS[kind])
+
+    def leaders(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The leading keys after a trigger: kind, rank, key, count."""
+        return spark.read.schema("kind STRING, rank BIGINT, key STRING, count BIGINT").parquet(self._path(batch_id))
+
+    def _path(self, batch_id: int) -> str:
+        return runner.sub(self.leaders_path, f"batch_id={batch_id}")

@@ -46,7 +46,7 @@ def test_hashtag_stream_equals_batch_across_triggers_and_restart(spark, odd_reco
     out = _folder(tmp_path, "out")
     topic = topics.FolderTopic(src, max_files_per_trigger=1)
     with runner.stream_settings(spark, state_partitions=4):
-        runner.drain(streams._start_hashtag_trend(spark, topic.read_stream(spark), out))
+        runner.drain(streams._start_hashtag_counts(spark, topic.read_stream(spark), out))
     got = spark_rows(spark.read.parquet(runner.sub(out, "counts")))
     assert got == spark_rows(hashtags.hashtag_counts(first))
     n_messages = spark.read.parquet(runner.sub(out, "t1")).count()
@@ -55,7 +55,7 @@ def test_hashtag_stream_equals_batch_across_triggers_and_restart(spark, odd_reco
     # More files land; the restarted query continues the counts.
     _split(second, src, 3)
     with runner.stream_settings(spark, state_partitions=4):
-        runner.drain(streams._start_hashtag_trend(spark, topic.read_stream(spark), out))
+        runner.drain(streams._start_hashtag_counts(spark, topic.read_stream(spark), out))
     got = spark_rows(spark.read.parquet(runner.sub(out, "counts")))
     assert got == spark_rows(hashtags.hashtag_counts(odd_records))
     last = streams._last_snapshot(spark, topics.FolderTopic(runner.sub(out, "t1")), "hashtag", "word")
