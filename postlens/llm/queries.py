@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import bpe, disclosure, language, main_text, mixing, near_copies, quality, token_files
+from postlens.llm import bpe, disclosure, language, main_text, mixing, near_copies, quality, token_files, toxicity
 from postlens.sources import tables, workspace
 
 #: Weights that sources take in turn, by code point.
@@ -89,3 +89,13 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of each document and whether it is kept."""
     found = quality.assess(_documents(spark, tables_dir).select("doc_id", "text"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labels, and how many sentences make it so."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    model = toxicity.fit(docs, tables.read_table(spark, tables_dir, "labels").where(~held_out))
+    found = toxicity.assess(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), F.size("offending").alias("offending_sentences"))
