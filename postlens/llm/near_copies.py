@@ -4,13 +4,14 @@ Rows of the incidence matrix are documents (equal ones share a row),
 columns are n-grams; its product with its transpose holds the overlap of
 every two documents. Only a sliver of that product is worked out:
 
-* The columns are cut into so many groups that two rows similar enough to
-  link must agree throughout in some group, whatever their differences;
-  their sizes say how many that takes. Rows that agree in no group are
-  discarded unseen, and the rest fall into clusters.
-* A cluster's product is worked out in blocks of bounded size. Columns with
-  one row, and rows that this leaves too small to reach the overlap their
-  size asks for, go first; the other overlaps are counted in packed bits.
+* Two rows similar enough to link have several of their first n-grams in
+  common, in any fixed order of all n-grams; their sizes say how many, and
+  how far to look. Rows that share fewer with all others are discarded.
+* The columns are cut into so many groups that two rows that link must agree
+  throughout in some group, whatever their differences. Rows that agree in
+  no group are discarded, and the rest fall into clusters.
+* A cluster's product is worked out in blocks of bounded size, row by row,
+  over the rows that share one of its rarest n-grams there.
 
 A block reports a link only where it joins what wasn't connected yet, so
 a large group of copies gives about as many links as it has members. The
@@ -37,8 +38,12 @@ from postlens.llm.storage import stored
 #: A row that has fewer groups in common with others is discarded; stock phrases alone seldom reach it.
 AGREEING = 0.25
 
+#: First n-grams that a row has to share, as a part of its size (one in so many), and that it
+#: gives besides those in which linked rows may differ. More of them discard more rows.
+SHARED_PART = 20
+
 #: N-grams in a block of rows: bounds a task's memory.
-BLOCK_GRAMS = 2_000_000
+BLOCK_GRAMS = 1_000_000
 
 #: Rows up to which a table is broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 500_000
@@ -82,6 +87,18 @@ def grams(text: bytes | None, n: int) -> np.ndarray:
     return np.unique(total)
 
 
+def first_grams(row: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The first of a row's sorted n-grams, and how many of them it must share with a row that it links to.
+
+    Of the ``overlap`` n-grams that linked rows share at least, all but
+    ``m - 1`` come after the ``m``-th; so the ``m``-th is among the first
+    ``size - overlap + m`` of either row.
+    """
+    overlap = -(-percent * len(row) // 100)  # no linked row is smaller than this
+    given = len(row) - overlap + len(row) // SHARED_PART + 1
+    return row[:given].view(np.int64), overlap // SHARED_PART + 1
+
+
 class SizeClasses:
     """Classes of row sizes, so that rows similar enough to link are at most one class apart."""
 
@@ -130,32 +147,43 @@ def group_keys(row: np.ndarray, classes: SizeClasses) -> tuple[np.ndarray, int]:
 def block_links(names: np.ndarray, rows: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect the rows of a block as their overlaps do, none of them in a circle."""
     sizes = np.array([len(row) for row in rows])
+    ends = np.cumsum(sizes)
     _, column, count = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
-    shared = count[column] > 1
-    owner = np.repeat(np.arange(len(rows)), sizes)[shared]
-    left = np.bincount(owner, minlength=len(rows))
-    able = 100 * left >= percent * sizes  # a link takes this share of either row
-    keep = able[owner]
-    owner, column = owner[keep], np.unique(column[shared][keep], return_inverse=True)[1]
-    at = np.nonzero(able)[0]
-    if len(at) < 2:
-        return []
-    order = np.full(len(rows), -1)
-    order[at] = np.arange(len(at))
-    names, sizes, left = names[at], sizes[at], left[at]
-    bits = np.zeros((len(at), int(column.max()) // 64 + 1), np.uint64)
-    np.bitwise_or.at(bits, (order[owner], column // 64), np.uint64(1) << (column % 64).astype(np.uint64))
-    part, links = np.arange(len(at)), []
-    for i in range(len(at) - 1):
-        others = i + 1 + np.nonzero(part[i + 1 :] != part[i])[0]
-        # Overlap that a pair of these sizes needs for its share of the union.
-        needed = percent * (sizes[i] + sizes[others]) / (100 + percent)
-        others, needed = (x[np.minimum(left[i], left[others]) >= needed] for x in (others, needed))
-        overlap = np.bitwise_count(bits[others] & bits[i]).sum(axis=1, dtype=np.int64)
-        for j in others[(100 + percent) * overlap >= percent * (sizes[i] + sizes[others])]:
+    # Number columns from the rarest on, and sort each row by them.
+    rank = np.empty(len(count), np.int32)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(count), dtype=np.int32)
+    column, alone = rank[column], int((count == 1).sum())
+    for start, end in zip(ends - sizes, ends):
+        column[start:end].sort()
+
+    # Linked rows share one of their rarest n-grams: so many that the others can't make up the overlap.
+    place = np.arange(len(column)) - np.repeat(ends - sizes, sizes)
+    rare = (place <= np.repeat(sizes + -percent * sizes // 100, sizes)) & (column >= alone)
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)[rare]
+    order = np.argsort(column[rare], kind="stable")
+    holders, held = owner[order], column[rare][order]
+
+    part, links, marked = np.arange(len(rows)), [], np.zeros(len(count), bool)
+    for i in range(len(rows) - 1):
+        if (part[i + 1 :] == part[i]).all():
+            continue
+        own = column[ends[i] - sizes[i] : ends[i]]
+        wanted = own[: sizes[i] + -percent * sizes[i] // 100 + 1]
+        wanted = wanted[wanted >= alone]
+        asked = np.zeros(len(rows), bool)
+        for first, last in zip(np.searchsorted(held, wanted), np.searchsorted(held, wanted, "right")):
+            asked[holders[first:last]] = True
+        asked[: i + 1] = False
+        others = np.flatnonzero(asked & (part != part[i]))
+        others = others[100 * np.minimum(sizes[i], sizes[others]) >= percent * np.maximum(sizes[i], sizes[others])]
+        marked[own] = True
+        for j in others.tolist():
             if part[i] != part[j]:
-                part[part == part[j]] = part[i]
-                links.append((int(names[i]), int(names[j])))
+                overlap = np.count_nonzero(marked[column[ends[j] - sizes[j] : ends[j]]])
+                if (100 + percent) * overlap >= percent * (sizes[i] + sizes[j]):
+                    part[part == part[j]] = part[i]
+                    links.append((int(names[i]), int(names[j])))
+        marked[own] = False
     return links
 
 
@@ -170,37 +198,47 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     with a null component.
     """
 
-    @F.arrow_udf("n_shingles long, row long, keys array<long>, least int")
-    def signed(texts: pa.Array) -> pa.Array:
-        classes, sizes, names, found = SizeClasses(percent), [], [], []
-        for text in texts.cast(pa.large_binary()):
-            row = grams(text.as_py(), n)
-            sizes.append(len(row))
-            names.append(xxhash.xxh3_64_intdigest(row.tobytes()) - (1 << 63) if len(row) else None)
-            found.append(group_keys(row, classes))
-        columns = [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array([k for k, _ in found], pa.list_(pa.int64())),
-                   pa.array([n for _, n in found], pa.int32())]
-        return pa.StructArray.from_arrays(columns, ["n_shingles", "row", "keys", "least"])
-
-    rows = stored(docs.select("doc_id", signed("text").alias("s")).select("doc_id", "s.*"), "rows")
-
-    # Rows that share enough column groups with others; then each is linked to a group's first such row.
-    def shared(keys: DataFrame) -> DataFrame:
-        groups = keys.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
-        return keys.join(small(stored(groups.select("key", "first"), "groups"), BROADCAST_ROWS), "key")
-
-    keys = rows.select("row", "least", F.explode("keys").alias("key"))
-    # Copies have equal keys: one of them is counted, so the keys of each are divided by their number.
-    counts = shared(keys).groupBy("row", "least").agg(F.count("*").alias("shared"))
-    copies = rows.groupBy("row").agg(F.count("*").alias("copies"))
-    able = counts.join(copies, "row").where(F.col("shared") >= F.col("least") * F.col("copies")).select("row")
-    keys = keys.join(small(stored(able, "able"), BROADCAST_ROWS), "row", "left_semi").select("row", "key")
-    clusters = stored(components(shared(keys).select("row", "first")), "clusters")
-
-    # One document stands for all with an equal row. Large clusters are cut into blocks of rows, and each
-    # two blocks meet once.
-    chosen = rows.groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    chosen = stored(chosen.join(small(clusters, BROADCAST_ROWS), chosen["row"] == clusters["node"]).drop("node"), "chosen")
+    @F.arrow_udf("n_shingles long, row long, firsts array<long>, least int")
+    def measured(texts: pa.Array) -> pa.Array:
+        rows = [grams(text.as_py(), n) for text in texts.cast(pa.large_binary())]
+        names = [xxhash.xxh3_64_intdigest(row.tobytes()) - (1 << 63) if len(row) else None for row in rows]
+        firsts = [first_grams(row, percent) for row in rows]
+        columns = [pa.array(map(len, rows), pa.int64()), pa.array(names, pa.int64()), pa.array([f for f, _ in firsts], pa.list_(pa.int64())),
+                   pa.array([least for _, least in firsts], pa.int32())]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "row", "firsts", "least"])
+
+    @F.arrow_udf("keys array<long>, least int")
+    def grouped(texts: pa.Array) -> pa.Array:
+        classes = SizeClasses(percent)
+        found = [group_keys(grams(text.as_py(), n), classes) for text in texts.cast(pa.large_binary())]
+        return pa.StructArray.from_arrays([pa.array([k for k, _ in found], pa.list_(pa.int64())), pa.array([n for _, n in found], pa.int32())], ["keys", "least"])
+
+    rows = stored(docs.select("doc_id", measured("text").alias("s")).select("doc_id", "s.*"), "rows")
+
+    # One document stands for all with an equal row.
+    apart = rows.where("row IS NOT NULL AND doc_id IS NOT NULL").groupBy("row").agg(
+        F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("size"), F.any_value("least").alias("least"), F.any_value("firsts").alias("firsts"))
+    apart = stored(apart, "apart")
+    firsts = apart.select("row", F.explode("firsts").alias("key"))
+    common = firsts.groupBy("key").count().where("count > 1").select("key")
+    shared = firsts.join(common.hint("merge"), "key").groupBy("row").agg(F.count("*").alias("shared"))
+    near = stored(apart.drop("firsts").join(shared, "row").where("shared >= least").select("row", "doc_id", "size"), "near")
+
+    # Rows that agree in enough column groups with others are linked to a group's first such row.
+    texts = docs.select("doc_id", "text").join(small(near, BROADCAST_ROWS), "doc_id")
+    keys = stored(texts.select("row", grouped("text").alias("s")).select("row", "s.*"), "keys")
+    keys = keys.select("row", "least", F.explode("keys").alias("key"))
+
+    def in_common(keys: DataFrame) -> DataFrame:
+        groups = keys.groupBy("key").agg(F.min("row").alias("first"), F.count("*").alias("members")).where("members > 1")
+        return keys.join(groups.select("key", "first").hint("merge"), "key")
+
+    able = in_common(keys).groupBy("row", "least").agg(F.count("*").alias("shared")).where("shared >= least").select("row")
+    keys = keys.select("row", "key").join(small(stored(able, "able"), BROADCAST_ROWS), "row", "left_semi")
+    clusters = stored(components(in_common(keys).select("row", "first")), "clusters")
+
+    # Large clusters are cut into blocks of rows, and each two blocks meet once.
+    chosen = stored(near.join(clusters, near["row"] == clusters["node"]).drop("node"), "chosen")
     blocks = chosen.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_GRAMS).cast("int").alias("blocks"))
     chosen = chosen.join(small(blocks, BROADCAST_ROWS), "component")
     own = F.pmod(F.col("row"), F.col("blocks")).cast("int")
@@ -221,7 +259,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     linked = components(met.groupBy("component", "a", "b").applyInArrow(product, "u long, v long"))
     linked = stored(linked, "linked")
-    named = rows.select("doc_id", "n_shingles", "row").join(small(linked, BROADCAST_ROWS), F.col("row") == F.col("node"), "left")
+    named = rows.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("row")).alias("row")).join(small(linked, BROADCAST_ROWS), F.col("row") == F.col("node"), "left")
     named = named.select("doc_id", "n_shingles", F.coalesce("component", "row").alias("part"))
     firsts = named.groupBy("part").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members"))
     firsts = firsts.where("part IS NOT NULL AND members > 1").drop("members")

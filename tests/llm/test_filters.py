@@ -84,6 +84,34 @@ def test_short_near_copies_share_as_many_keys_as_asked_for():
         assert len(np.intersect1d(found[0][0], found[1][0])) >= max(least for _, least in found)
 
 
+def test_linked_rows_share_as_many_first_ngrams_as_asked_for():
+    draw = np.random.default_rng(2)
+    for _ in range(5000):
+        size = int(draw.integers(1, 200))
+        longer = np.unique(draw.integers(1 << 64, size=size, dtype=np.uint64))
+        shorter = np.sort(draw.choice(longer, -(-80 * size // 100), replace=False))
+        found = [near_copies.first_grams(row, 80) for row in (longer, shorter)]
+        assert len(np.intersect1d(found[0][0], found[1][0])) >= max(least for _, least in found)
+
+
+def test_a_chain_of_near_copies_is_linked_in_one_block():
+    draw = np.random.default_rng(3)
+    row, rows = draw.integers(1 << 63, size=100, dtype=np.uint64), []
+    for _ in range(300):
+        row = row.copy()
+        row[draw.integers(0, 100, 9)] = draw.integers(1 << 63, size=9, dtype=np.uint64)
+        rows.append(np.unique(row))
+    rows.append(np.unique(draw.integers(1 << 63, size=100, dtype=np.uint64)))
+    links = near_copies.block_links(np.arange(301), [rows[i] for i in draw.permutation(301)], 80)
+    assert len(links) == 299
+
+
+def test_rows_without_an_id_join_no_group(spark):
+    rows = [(None, "one two three four five six"), (3, "one two three four five six"), (None, None), (4, "other words")]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (3, 3), (4, 4)]
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert near_copies.near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
