@@ -81,49 +81,45 @@ def _named_value(counts, label):
     return F.when(F.size(named) > 0, F.element_at(named, -1)["value"])
 
 
-def board_history(messages: DataFrame) -> DataFrame:
-    """The affected board right after each valid message.
+# Offsets whose messages one task folds.
+HISTORY_BLOCK = 10_000
+
+
+def label_history(messages: DataFrame, kind: str, block: int = HISTORY_BLOCK) -> DataFrame:
+    """A label board right after each of its messages, as in ``board_history``.
 
-    A hashtag message's board is its own entries. For a label message,
-    every domain label is paired with the message (a generator over the
-    fixed list, not a join) and takes the last non-null value of that
-    label over all messages of the kind up to this one. Rows: topic,
-    partition, offset, kind, position, label, count.
+    Values are carried forward in two levels. Within a block of offsets, each
+    message takes the last value of every label so far; what each block ends
+    with is then carried over the blocks, of which there are few.
     """
-    hashtag_rows = (
-        messages.where(F.col("kind") == domains.HASHTAG)
-        .select("topic", "partition", "offset", "kind", F.posexplode("counts").alias("position", "label", "count"))
-    )
-    out = hashtag_rows.select(
-        "topic", "partition", "offset", "kind", F.col("position").cast("bigint").alias("position"), "label", "count"
+    labels = domains.LABEL_DOMAINS[kind]
+    values = [f"value_{i}" for i in range(len(labels))]
+    order = ["offset", "partition", "topic"]
+    given = messages.where(F.col("kind") == kind).select(
+        *order, F.floor(F.col("offset") / F.lit(block)).alias("block"),
+        *[_named_value(F.col("counts"), F.lit(label)).alias(value) for label, value in zip(labels, values)],
     )
+    upto_now = Window.partitionBy("block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    folded = given.select(*order, "block", *[F.last(v, ignorenulls=True).over(upto_now).alias(v) for v in values])
+    ends = folded.groupBy("block").agg(F.max_by(F.struct(*values), F.struct(*order)).alias("end")).select("block", "end.*")
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("block", *[F.last(v, ignorenulls=True).over(earlier).alias(f"carried_{v}") for v in values])
+    entries = [
+        F.struct(F.lit(i).cast("bigint").alias("position"), F.lit(label).alias("label"), F.coalesce(v, f"carried_{v}", F.lit(0)).cast("bigint").alias("count"))
+        for i, (label, v) in enumerate(zip(labels, values))
+    ]
+    return folded.join(carried, "block").select("topic", "partition", "offset", F.lit(kind).alias("kind"), F.inline(F.array(*entries)))
+
+
+def board_history(messages: DataFrame) -> DataFrame:
+    """The affected board right after each valid message: topic, partition,
+    offset, kind, position, label, count. A hashtag message's board is its
+    own entries; a label board holds the last value given to each label."""
+    out = messages.where(F.col("kind") == domains.HASHTAG).select(
+        "topic", "partition", "offset", "kind", F.posexplode("counts").alias("position", "label", "count")
+    ).withColumn("position", F.col("position").cast("bigint"))
     for kind in (domains.CLASSIFICATION, domains.EMOTION):
-        labels = domains.LABEL_DOMAINS[kind]
-        per_label = messages.where(F.col("kind") == kind).select(
-            "topic",
-            "partition",
-            "offset",
-            "kind",
-            "counts",
-            F.posexplode(F.array(*[F.lit(x) for x in labels])).alias("position", "label"),
-        )
-        upto_now = (
-            Window.partitionBy("label")
-            .orderBy("offset", "partition", "topic")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        folded = per_label.select(
-            "topic",
-            "partition",
-            "offset",
-            "kind",
-            F.col("position").cast("bigint").alias("position"),
-            "label",
-            F.coalesce(F.last(_named_value(F.col("counts"), F.col("label")), ignorenulls=True).over(upto_now), F.lit(0))
-            .cast("bigint")
-            .alias("count"),
-        )
-        out = out.unionByName(folded)
+        out = out.unionByName(label_history(messages, kind))
     return out
 
 

@@ -63,15 +63,40 @@ def _distinct_lines(lines: DataFrame, *derived: Column) -> DataFrame:
     return lines.select("line_id", *derived).distinct()
 
 
+def yielding_lines(lines: DataFrame, *derived: Column) -> DataFrame:
+    """One row per line that yields a post, with columns derived from its raw text."""
+    return _distinct_lines(lines.where(_reason(_trimmed()).isNull()), *derived)
+
+
+def opened_lines(lines: DataFrame) -> DataFrame:
+    """Each line with what it holds: line_id, received_at, is_message,
+    yields_post, data (the post object as JSON text, if it yields one).
+    ``lines`` has each line_id once."""
+    trimmed = _trimmed()
+    yields = _reason(trimmed).isNull()
+    return lines.select(
+        "line_id", "received_at", (trimmed != "").alias("is_message"), yields.alias("yields_post"),
+        F.when(yields, _data_text(trimmed)).alias("data"),
+    )
+
+
+def intake_counts() -> list[Column]:
+    """Aggregates over lines with is_message and yields_post: lines, messages, posts."""
+    return [
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("is_message"), F.lit(1))).alias("messages"),
+        F.count(F.when(F.col("yields_post"), F.lit(1))).alias("posts"),
+    ]
+
+
 def unwrap_envelopes(lines: DataFrame) -> DataFrame:
     """One row per line that yields a post: line_id, received_at, id, text,
     edit_history_tweet_ids, and ``data`` (the post object as JSON text, all
     of its members kept, ready to be published as a record value)."""
     trimmed = _trimmed()
     post = P.parse_object(trimmed, schemas.ENVELOPE)["data"]
-    yields = _reason(trimmed).isNull()
-    return _distinct_lines(
-        lines.where(yields),
+    return yielding_lines(
+        lines,
         F.col("received_at"),
         post["id"].alias("id"),
         post["text"].alias("text"),
@@ -94,11 +119,7 @@ def ingest_count(lines: DataFrame) -> DataFrame:
         (trimmed != "").alias("is_message"),
         _reason(trimmed).isNull().alias("yields_post"),
     )
-    return flags.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("is_message"), F.lit(1))).alias("messages"),
-        F.count(F.when(F.col("yields_post"), F.lit(1))).alias("posts"),
-    )
+    return flags.agg(*intake_counts())
 
 
 def first_messages(lines: DataFrame, n: int = API_MESSAGE_QUOTA) -> DataFrame:
@@ -168,9 +189,7 @@ def ingest_lag(lines: DataFrame, record_table: DataFrame) -> DataFrame:
         F.when(F.col("yields_post") & F.col("published_at").isNotNull(), lag).alias("lag"),
     )
     return joined.groupBy("day", "hour").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("is_message"), F.lit(1))).alias("messages"),
-        F.count(F.when(F.col("yields_post"), F.lit(1))).alias("posts"),
+        *intake_counts(),
         F.count("lag").alias("forwarded"),
         F.sum("lag").cast("bigint").alias("lag_us_sum"),
         F.max("lag").cast("bigint").alias("lag_us_max"),

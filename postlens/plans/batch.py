@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens import domains, schemas
 from postlens.functions import posts as post_json
-from postlens.operators import approx, boards, classify, hashtags, ingest, records, related, results
+from postlens.operators import approx, archive, boards, classify, hashtags, ingest, records, related, results, rules
 from postlens.plans import inputs
 from postlens.plans.inputs import HOLDOUT_FROM
 from postlens.sources import tables, topics, workspace
@@ -49,6 +49,11 @@ def archive_hashtag_report(spark: SparkSession, tables_dir: str, show: bool = Tr
     return top
 
 
+def archive_current_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each post of the bounded post table once, in its latest version."""
+    return archive.current_posts(tables.read_table(spark, tables_dir, tables.TWEET_ARCHIVE))
+
+
 # Posts topic ------------------------------------------------------------------
 
 
@@ -175,6 +180,11 @@ def feed_hashtag_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hashtags.top_k(hashtags.count_tags(hashtags.text_tags(posts)), TOP_K)
 
 
+def rule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and top tags of each filter rule of the feed."""
+    return rules.rule_report(tables.feed_lines(spark, tables_dir), TOP_K)
+
+
 # Result log and boards --------------------------------------------------------
 
 

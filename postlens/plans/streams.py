@@ -24,6 +24,7 @@ from postlens.sources import tables, topics, workspace
 from postlens.streaming import analytics, landing, runner
 from postlens.streaming import boards as board_stream
 from postlens.streaming import ingest as ingest_stream
+from postlens.streaming import periods as period_stream
 from postlens.streaming import trends as trend_stream
 
 COUNTS_SCHEMA = "word STRING, count BIGINT"
@@ -113,6 +114,24 @@ def trending_hashtags(spark: SparkSession, tables_dir: str, state: str | None =
     return trend_stream.RisingTagsSink(out).rising(spark, runner.last_batch(spark, runner.sub(out, "checkpoint")))
 
 
+def _start_hourly_summaries(spark, records: DataFrame, out: str, trigger: dict | None = None):
+    return runner.start_foreach(
+        period_stream.hourly_tag_stream(records), period_stream.HourlySummariesSink(out), runner.sub(out, "checkpoint"),
+        "append", trigger,
+    )
+
+
+def period_hashtags(spark: SparkSession, tables_dir: str, state: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Top ten tags of each day and of the whole feed, estimated from the
+    hourly summaries that a stream keeps."""
+    out = state or workspace.run_folder(spark, "period-hashtags")
+    with runner.stream_settings(spark):
+        q = _start_hourly_summaries(spark, _records(spark, tables_dir, max_files_per_trigger), out)
+    runner.drain(q)
+    return period_stream.HourlySummariesSink(out).top_tags(spark, runner.last_batch(spark, runner.sub(out, "checkpoint")))
+
+
 # Topics and emotions ------------------------------------------------------------
 
 

@@ -81,13 +81,16 @@ class FolderTopic:
             last = None
         return 0 if last is None else last + 1
 
-    def write_batch(self, records: DataFrame, batch_id: int, topic: str | None = None, partition: int = 0) -> None:
+    def write_batch(self, records: DataFrame, batch_id: int, topic: str | None = None, partition: int = 0) -> bool:
         """Idempotent append of one stream micro-batch: a replay of a batch id
         replaces what an unfinished write left. A finished one stays as it is,
-        for a query that reads this topic may be reading those files."""
+        for a query that reads this topic may be reading those files. Returns
+        whether the records were written now."""
         folder = f"{self.path.rstrip('/')}/batch_id={batch_id}"
-        if not _written(records.sparkSession, folder):
-            _as_records(records, topic, partition, batch_id * TASK_ROWS).write.mode("overwrite").parquet(folder)
+        if _written(records.sparkSession, folder):
+            return False
+        _as_records(records, topic, partition, batch_id * TASK_ROWS).write.mode("overwrite").parquet(folder)
+        return True
 
     def create(self, spark: SparkSession) -> FolderTopic:
         """Make the folder, without records, so that a stream can read it before the first write."""

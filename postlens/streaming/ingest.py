@@ -4,7 +4,8 @@ Lines are de-duplicated on line_id across triggers; every trigger then
 unwraps its envelopes as the batch ingest does, appends the posts as
 unkeyed records (value: the post object as JSON) to the posts topic and
 records the trigger's line, message and post counts, whose sum is the
-running total.
+running total. The counts are observed while the posts are written, so each
+batch is read once.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postlens.operators import ingest
@@ -43,29 +44,28 @@ class FeedIngestSink:
         self.counts_path = counts_path
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        lines = lines.persist()
-        try:
-            spark = lines.sparkSession
-            self.posts_sink.write_batch(ingest.post_records(ingest.unwrap_envelopes(lines)), batch_id)
-            counts = ingest.ingest_count(lines)
-            previous = self._totals(spark, batch_id - 1) if batch_id > 0 else None
-            if previous is None:
-                totals = [F.col(c).alias(f"total_{c}") for c in COUNTS]
-            else:
-                totals = [(F.col(c) + F.lit(previous[f"total_{c}"])).alias(f"total_{c}") for c in COUNTS]
-            row = counts.select(*COUNTS, *totals).first()
-            spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").parquet(self._path(batch_id))
-            log.info("feed ingest after batch %d: %s lines, %s messages, %s posts received in total",
-                     batch_id, row["total_lines"], row["total_messages"], row["total_posts"])
-        finally:
-            lines.unpersist()
+        spark = lines.sparkSession
+        observed = Observation()
+        # No shuffle follows before the write, so a task that runs again isn't counted twice.
+        opened = ingest.opened_lines(lines)
+        posts = ingest.post_records(opened.observe(observed, *ingest.intake_counts()).where("yields_post"))
+        if self.posts_sink.write_batch(posts, batch_id):
+            counts = observed.get
+        else:  # written before a restart, which came before the counts were
+            counts = opened.agg(*ingest.intake_counts()).first().asDict()
+        previous = (self._totals(spark, batch_id - 1) if batch_id > 0 else None) or {}
+        row = {c: counts[c] for c in COUNTS}
+        row |= {f"total_{c}": counts[c] + previous.get(f"total_{c}", 0) for c in COUNTS}
+        spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").parquet(self._path(batch_id))
+        log.info("feed ingest after batch %d: %s lines, %s messages, %s posts received in total",
+                 batch_id, row["total_lines"], row["total_messages"], row["total_posts"])
 
     def _path(self, batch_id: int) -> str:
         return runner.sub(self.counts_path, f"batch_id={batch_id}")
 
-    def _totals(self, spark, batch_id: int):
+    def _totals(self, spark, batch_id: int) -> dict | None:
         try:
-            return spark.read.parquet(self._path(batch_id)).first()
+            return spark.read.parquet(self._path(batch_id)).first().asDict()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
