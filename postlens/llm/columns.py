@@ -39,6 +39,38 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+#: Elements of an array that are worked on at a time where each step copies what came before.
+BLOCK = 256
+
+
+def blocks_of(array: Column) -> Column:
+    """An array cut into arrays of at most ``BLOCK`` elements."""
+    return let(array, lambda a: F.transform(
+        F.when(F.size(a) > 0, F.sequence(F.lit(0), F.floor((F.size(a) - 1) / BLOCK).cast("int"))).otherwise(F.array().cast("array<int>")),
+        lambda i: F.slice(a, i * BLOCK + 1, F.lit(BLOCK))))
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """An array of ints with each element combined with all before it (a running sum or maximum, from 0 on).
+
+    Appending to an array copies it, so this goes by blocks, then over what
+    the blocks end with.
+    """
+    nothing = F.array().cast("array<int>")
+
+    def appended(values: Column) -> Column:
+        last = F.struct(F.lit(0).alias("last"), nothing.alias("all"))
+        return F.aggregate(values, last, lambda state, x: let(combine(state["last"], x), lambda now: F.struct(now.alias("last"), F.array_append(state["all"], now).alias("all"))),
+                           lambda state: state["all"])
+
+    def joined(blocks: Column) -> Column:
+        ends = appended(F.transform(blocks, lambda block: F.element_at(block, -1)))
+        return let(ends, lambda done: F.flatten(F.transform(blocks, lambda block, i: F.when(i == 0, block).otherwise(
+            let(F.get(done, i - 1), lambda before: F.transform(block, lambda x: combine(before, x)))))))
+
+    return let(F.transform(blocks_of(numbers), appended), joined)
+
+
 def small(table: DataFrame, rows: int) -> DataFrame:
     """``table`` with a broadcast hint if it has at most ``rows`` rows, else unchanged.
 

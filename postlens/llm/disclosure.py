@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.columns import BLANKS, ROW, let, packed, small, unpacked, words_of
+from postlens.llm.columns import BLANKS, ROW, blocks_of, let, packed, running, small, unpacked, words_of
 from postlens.llm.components import components
 
 #: Patterns by kind. A look-behind lets a match start only where a run of its characters starts, or
@@ -69,23 +69,22 @@ def _holds(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def _matches(text: Column, kind: str) -> Column:
-    """Matches of a kind that hold, as structs of kind, start, end (code points, end exclusive) and value."""
-    pattern = F.lit(PATTERNS[kind])
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
-    # The text between matches gives their positions.
-    steps = F.zip_with(F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, pattern, F.lit(0)),
-                       lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+def _placed(text: Column, pattern: str) -> Column:
+    """Matches of a pattern as structs of start, end (code points, end exclusive) and value."""
+    def spans(gaps: Column, values: Column) -> Column:
+        # The text between matches gives their positions.
+        ends = running(F.transform(values, lambda value, i: F.length(F.get(gaps, i)) + F.length(value)), lambda a, b: a + b)
+        return let(ends, lambda ends: F.transform(values, lambda value, i: F.struct(
+            (F.get(ends, i) - F.length(value)).alias("start"), F.get(ends, i).alias("end"), value.alias("value"))))
+
+    return let(F.split(text, pattern, -1), lambda gaps: let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda values: spans(gaps, values)))
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
-        end = start + F.length(step["value"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    steps = F.filter(steps, lambda step: step["value"].isNotNull())
-    placed = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
-    return F.when(text.rlike(HINTS[kind]), F.filter(placed, lambda s: _holds(kind, s["value"]))).otherwise(none)
+def _matches(text: Column, kind: str) -> Column:
+    """Matches of a kind that hold, as structs of kind, start, end and value."""
+    found = F.filter(_placed(text, PATTERNS[kind]), lambda s: _holds(kind, s["value"]))
+    found = F.transform(found, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
+    return F.when(text.rlike(HINTS[kind]), found).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>"))
 
 
 def _term(word: Column) -> Column:
@@ -151,7 +150,10 @@ def revealing_terms(docs: DataFrame, held: DataFrame) -> DataFrame:
     each = each.join(_origins(texts), "text_id").checkpoint()
     with_entity = each.groupBy("entity").agg(F.countDistinct("origin").alias("with_entity")).where(F.col("with_entity") >= LEAST_CONTEXTS)
     each = each.join(small(with_entity, BROADCAST_ROWS), "entity")
-    meetings = each.join(texts, "text_id").select("entity", "with_entity", "origin", F.explode("terms").alias("term")).where(F.length("term") >= 3)
+    # Terms of too few texts go before each entity of a text meets its terms.
+    terms = texts.select("text_id", F.explode("terms").alias("term")).where("term != ''")
+    often = terms.groupBy("term").agg(F.count("*").alias("texts")).where(F.col("texts") >= LEAST_CONTEXTS).select("term")
+    meetings = each.join(terms.join(often, "term"), "text_id")
     both = meetings.groupBy("entity", "with_entity", "term", "origin").agg(F.count("*").alias("texts"))
     both = both.groupBy("entity", "with_entity", "term").agg(F.count("*").alias("both"), F.sum("texts").alias("texts"))
     both = both.where(F.col("both") >= LEAST_CONTEXTS).checkpoint()
@@ -173,35 +175,36 @@ def revealing_terms(docs: DataFrame, held: DataFrame) -> DataFrame:
 
 def _term_spans(text: Column, terms: Column) -> Column:
     """Where the words that are ``terms`` stand in a text, without the punctuation around them."""
-    steps = F.zip_with(F.split(text, f"[^{BLANKS}]+", -1), F.regexp_extract_all(text, F.lit(f"[^{BLANKS}]+"), F.lit(0)),
-                       lambda gap, word: F.struct(gap.alias("gap"), word.alias("word")))
+    def bare(word: Column) -> Column:
+        lead = F.length(F.regexp_extract(word["value"], r"^[^\p{L}\p{N}]*", 0))
+        tail = F.length(F.regexp_extract(word["value"], r"[^\p{L}\p{N}]*$", 0))
+        return F.struct(F.lit(TERM).alias("kind"), (word["start"] + lead).alias("start"), (word["end"] - tail).alias("end"))
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + F.length(step["gap"])
-        end = start + F.length(step["word"])
-        lead = F.length(F.regexp_extract(step["word"], r"^[^\p{L}\p{N}]*", 0))
-        tail = F.length(F.regexp_extract(step["word"], r"[^\p{L}\p{N}]*$", 0))
-        span = F.array(F.struct(F.lit(TERM).alias("kind"), (start + lead).alias("start"), (end - tail).alias("end")))
-        return F.struct(end.alias("at"), F.when(F.array_contains(terms, _term(step["word"])), F.concat(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
-
-    steps = F.filter(steps, lambda step: step["word"].isNotNull())
-    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")), add, lambda state: state["spans"])
+    return F.transform(F.filter(_placed(text, f"[^{BLANKS}]+"), lambda word: F.array_contains(terms, _term(word["value"]))), bare)
 
 
 def _sanitised(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans the first counts."""
-    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    """The text with each span replaced by its kind in brackets; of overlapping spans the first counts.
 
-    def add(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        more = F.concat(state["done"], between, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        # What sticks out of an overlapping span is dropped with it.
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= state["at"], more).otherwise(state["done"]).alias("done"))
+    What sticks out of an overlapping span is dropped with it. Reaching a
+    place in a text means reading up to it, so the text is cut into the
+    parts of blocks of spans first.
+    """
+    def cuts(spans: Column, ends: Column) -> Column:
+        return F.transform(spans, lambda s, i: F.struct(F.coalesce(F.get(ends, i - 1), F.lit(0)).alias("at"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+
+    def replaced(block: Column) -> Column:
+        first, last = block[0]["at"], F.element_at(block, -1)
+        part = F.substring(text, first + 1, F.greatest(last["start"], last["at"]) - first)
+        return let(part, lambda part: F.array_join(F.transform(block, lambda cut: F.when(cut["start"] >= cut["at"], F.concat(
+            F.substring(part, cut["at"] - first + 1, cut["start"] - cut["at"]), F.lit("["), F.upper(cut["kind"]), F.lit("]"))).otherwise("")), ""))
 
-    return F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("done")), add,
-                       lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
+    def whole(spans: Column, ends: Column) -> Column:
+        parts = F.array_join(F.transform(blocks_of(cuts(spans, ends)), replaced), "")
+        return F.concat(parts, F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))
+
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return let(ordered, lambda spans: let(running(F.transform(spans, lambda s: s["end"]), F.greatest), lambda ends: whole(spans, ends)))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

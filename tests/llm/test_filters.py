@@ -1,13 +1,17 @@
 """Quality rules, near copies and personal data against plain statements of their rules."""
 
+import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from postlens.llm import disclosure, near_copies, quality
+from postlens.llm.columns import running
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -207,3 +211,45 @@ def test_copies_neither_hide_nor_make_revealing_terms(spark):
     for i in (0, 7, 250):
         assert found[i].sanitised == " ".join([*words(i if i < 10 else 0, 40), "[TERM] [EMAIL]"])
     assert {s.kind for i in range(20) for s in found[1000 + i].spans} == {"email"}
+
+
+def test_a_text_with_very_many_addresses_takes_seconds(spark):
+    # Made-up addresses, one of them among letters outside ASCII.
+    text = "ü " + " ".join(f"a{i}@b.example" for i in range(100_000))
+    began = time.time()
+    found = disclosure.sanitise(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.sanitised == "ü" + " [EMAIL]" * 100_000
+    assert [text[s.start : s.end] for s in found.spans] == text.split(" ")[1:]
+    assert time.time() - began < 60
+
+
+def test_running_totals_cross_blocks(spark):
+    for n in (0, 1, 255, 256, 257, 1000):
+        numbers = [(i * 7919) % 1000 for i in range(n)]
+        row = spark.createDataFrame([(numbers,)], "x array<int>").select(running("x", lambda a, b: a + b), running("x", F.greatest)).first()
+        assert list(row) == [list(accumulate(numbers)), list(accumulate(numbers, max))]
+
+
+def test_disclosure_is_the_share_of_the_entitys_information(spark):
+    # Made-up letters: names stand beside addresses in some texts, and alone in others.
+    draw = random.Random(11)
+    texts = set()
+    for i in range(300):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(30)]
+        who = draw.randrange(6)
+        if draw.random() < 0.3:
+            words += [f"p{who}@corp.example", draw.choice([f"name{who}", f"name{who}", "name0", "Li"])]
+        elif draw.random() < 0.2:
+            words += [f"name{who}"]
+        texts.add(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    terms = disclosure.revealing_terms(docs, disclosure.entities(docs).checkpoint())
+    sets = [set(text.lower().split()) for text in texts]
+    want = []
+    for entity in {w for s in sets for w in s if "@" in w}:
+        for term in set.union(*(s for s in sets if entity in s)):
+            both, held, told = (sum(x <= s for s in sets) for x in ({entity, term}, {entity}, {term}))
+            if both >= 3 and held >= 3:
+                share = math.log(both * len(sets) / (held * told)) / math.log(len(sets) / held)
+                want += [(term, round(share, 6))] * (share >= disclosure.LEAST_DISCLOSED)
+    assert sorted((r.term, round(r.disclosed, 6)) for r in terms.collect()) == sorted(want)
