@@ -24,25 +24,38 @@ from postlens.llm.columns import packed, unpacked
 
 #: Elements whose text is never part of the main text.
 LEFT_OUT = frozenset(
-    "script style noscript template head nav footer aside form button select textarea option iframe object svg canvas dialog menu".split())
+    "script style noscript template head nav footer aside button select textarea option iframe object svg canvas dialog menu".split())
 
 #: Words in class, id or role that mark such an element, unless it holds the page's main part: a layout
 #: "with sidebar" is named after what stands in it.
 LEFT_OUT_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsored promo nav navbar navigation menu breadcrumb breadcrumbs sidebar footer "
     "cookie cookies consent notice popup modal newsletter subscribe share sharing social related comment comments disqus "
-    "contentinfo complementary search hidden".split())
+    "contentinfo complementary hidden".split())
 
 #: Those of them that mark texts of their own, which can be longer than a short article.
 OWN_TEXT_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsored promo cookie cookies consent notice popup modal newsletter "
-    "related comment comments disqus".split())
+    "related comment comments disqus form".split())
 
 #: Elements that start and end a block; all others run on within one.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html "
     "li main nav ol p pre section summary table tbody td tfoot th thead title tr ul".split())
 
+#: Elements whose start ends an open one of the given kinds, unless it lies outside the given container.
+ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "tr": ({"tr"}, {"table"}),
+}
+
+#: A paragraph is ended by the start of any of these.
+AFTER_PARAGRAPH = BLOCKS - frozenset("body center dd dt html li summary tbody td tfoot th thead title tr".split())
+
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -57,10 +70,14 @@ def _hidden(attrs: list[tuple[str, str | None]]) -> bool:
     return any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
 
 
-def _marks(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
-    """Words by which attributes name an element as something beside the main text."""
+def _marks(tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    """Words by which an element is known as something beside the main text.
+
+    A form is one, but some servers wrap the whole page in a form.
+    """
     words = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-    return LEFT_OUT_WORDS.intersection(words.lower().replace("-", " ").replace("_", " ").split()) if words else frozenset()
+    found = LEFT_OUT_WORDS.intersection(words.lower().replace("-", " ").replace("_", " ").split()) if words else frozenset()
+    return found | {"form"} if tag == "form" or ("role", "search") in attrs else found
 
 
 class _Open(NamedTuple):
@@ -98,16 +115,18 @@ class _Lines(HTMLParser):
         self._tags += 1
         if tag in BLOCKS:
             self.end_line()
-            if tag == "p" and self._open[-1].tag == "p":
-                self._open.pop()
+            if tag in AFTER_PARAGRAPH:
+                self._end({"p"}, {"table", "td", "th", "button", "object"})
+            if tag in ENDS:
+                self._end(*ENDS[tag])
         elif tag == "br":
             self._text.append((" ", self._open[-1].marked))
         if tag in VOID:
             return
         _, region, marked, article, out = self._open[-1]
-        if attrs and tag not in ("html", "body"):
+        if (attrs or tag == "form") and tag not in ("html", "body"):
             out = out or _hidden(attrs)
-            if words := _marks(attrs):
+            if words := _marks(tag, attrs):
                 self._marked.append((marked, words))
                 marked = len(self._marked) - 1
         out = out or tag in LEFT_OUT
@@ -126,10 +145,16 @@ class _Lines(HTMLParser):
         self._tags += 1
         if tag in BLOCKS:
             self.end_line()
+        self._end({tag}, set())
+
+    def _end(self, tags: set[str], within: set[str]) -> None:
+        """End the last open element of some kinds, if it lies within the last container of others."""
         for at in range(len(self._open) - 1, 0, -1):
-            if self._open[at].tag == tag:
+            if self._open[at].tag in tags:
                 del self._open[at:]
                 break
+            if self._open[at].tag in within:
+                break
 
     def handle_data(self, data: str) -> None:
         _, _, marked, article, out = self._open[-1]
@@ -201,13 +226,15 @@ def main_text(html: str | None) -> str:
     if not (lines := parser.lines()):
         return ""
     texts, tags, regions = zip(*lines, strict=True)
-    ratios = _smooth(np.array([len(t) / max(1, n) for t, n in zip(texts, tags, strict=True)]))
-    dense = ratios >= ratios.std()
+    plain = np.array([len(t) / max(1, n) for t, n in zip(texts, tags, strict=True)])
+    ratios = _smooth(plain)
+    # A menu line next to a long paragraph is smoothed up, but short by itself.
+    dense = np.minimum(ratios, plain) >= ratios.std()
     if not dense.any():
         dense = ratios == ratios.max()
     kept = {region for region, content in zip(regions, dense, strict=True) if content}
-    if kept.isdisjoint(parser.article_regions):
-        kept = _within(kept, parser.around)
+    # Long texts beside an article are notices and the like.
+    kept = kept & parser.article_regions or _within(kept, parser.around)
     return "\n\n".join(text for text, region in zip(texts, regions, strict=True) if region in kept)
 
 

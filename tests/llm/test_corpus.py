@@ -103,6 +103,28 @@ def test_a_layout_named_after_its_parts_is_kept(name):
     assert main_text.main_text(f'<div class="{name}">{body}<div class="share">Share this</div></div>') == want
 
 
+LONG = "A sentence that is long enough to be taken for the text of a page, and then some more of it. " * 3
+
+
+@pytest.mark.parametrize("page, want", [
+    (f"<form action='/'><input type=hidden value=x><div><h1>Title</h1><p>{LONG}</p></div><button>Send</button></form>", f"Title\n\n{LONG.strip()}"),
+    (f"<article><p>{LONG}</p></article><form><label>Your name</label><p>{LONG}</p></form>", LONG.strip()),
+    (f"<article><p>{LONG}<ul><li class=share>Share<li>One<li>Two</ul><p>End.</article>", f"{LONG.strip()}\n\nOne\n\nTwo\n\nEnd."),
+    (f"<article><table><tr><td class=ad>Buy<td>One<tr><td>Two</table><dl><dt class=promo>Offer<dd>Three</dl><p>{LONG}</article>", f"One\n\nTwo\n\nThree\n\n{LONG.strip()}"),
+    (f"<article><p>{LONG}</p><div class='search results'>Found it</div></article>", f"{LONG.strip()}\n\nFound it"),
+    (f"<article><p>{LONG}</p></article><div><p>{LONG}All rights reserved.</p></div>", LONG.strip()),
+    (f"<div>Home</div><div><p>{LONG}</p><p>Short.</p><p>{LONG}</p></div><div>Imprint</div>", f"{LONG.strip()}\n\nShort.\n\n{LONG.strip()}"),
+])
+def test_pages_as_servers_and_authors_write_them(page, want):
+    assert main_text.main_text(page) == want
+    assert main_text.main_text(f"<html><head><title>T</title></head><body>{page}</body></html>") == want
+
+
+def test_very_long_and_deep_pages_are_read_whole():
+    assert main_text.main_text("<article>" + "<p>word " * 50_000 + "</article>").count("word") == 50_000
+    assert main_text.main_text("<div>" * 5000 + LONG) == LONG.strip()
+
+
 def test_short_paragraphs_between_long_ones_stay_without_an_article():
     long = "A paragraph that is long enough to be taken for the text of a page, and then some more of it. " * 3
     parts = ["Title", long, long, *[f"Short {i}." for i in range(9)], long, "End."]
