@@ -37,7 +37,9 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 def _letters(text: str | None) -> bytes:
     """Words in lower case with single blanks, so that case, digits and symbols don't count."""
-    return _NOT_LETTERS.sub(" ", text.lower()).strip().encode() if text else b""
+    # Fractions and raised or circled numbers pass for letters in a pattern.
+    words = _NOT_LETTERS.sub(" ", text.lower()).strip() if text else ""
+    return words.encode() if any(map(str.isalpha, words)) else b""
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "lang", snippets: int = SNIPPETS) -> dict[str, bytes]:

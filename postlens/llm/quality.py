@@ -41,7 +41,11 @@ BOILERPLATE = (
     r"all rights reserved|terms of (use|service)|privacy policy|sign (in|up) (to|for|with)|log in to|subscribe to our|"
     r"click here to|back to top|skip to (main )?content|share on (facebook|twitter)|add to cart)\b"
 )
-BOILERPLATE_WORDS = 25
+#: A line of such notices has one for every so many words; a sentence about them has more.
+BOILERPLATE_WORDS = 7
+
+#: A row of a table, whose bars are no symbols or separators.
+TABLE_ROW = r"^\s*\|.*\|\s*$"
 
 #: Found in every line that fails a rule, and in few others.
 SUSPECT = rf"[{SYMBOLS}»›·•]|\p{{Lu}}{{2}}|!!|{BOILERPLATE}"
@@ -79,15 +83,19 @@ def line_fails(line: Column) -> Column:
     """Whether a line breaks the symbol, capitals, navigation or boilerplate rule.
 
     Blank lines pass. No rule asks for a length or a final full stop alone,
-    so headings, lists and verse stay.
+    so headings, lists, tables and verse stay.
     """
+    return let(F.when(line.rlike(TABLE_ROW), F.replace(line, F.lit("|"), F.lit(" "))).otherwise(line), _breaks_rule)
+
+
+def _breaks_rule(line: Column) -> Column:
     n_words = F.regexp_count(line, F.lit(f"[^{BLANKS}]+"))
     symbols = F.regexp_count(line, F.lit(f"[{SYMBOLS}]"))
     return (
         (symbols > MOST_SYMBOLS * n_words) & (symbols >= 3)
         | (n_words >= 5) & (F.regexp_count(line, F.lit(SHOUTED)) > MOST_SHOUTED * n_words)
         | (n_words >= 5) & (F.regexp_count(line, F.lit(SEPARATOR)) > MOST_SEPARATORS * n_words)
-        | (n_words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE)
+        | line.rlike(BOILERPLATE) & (n_words <= BOILERPLATE_WORDS * F.regexp_count(line, F.lit(BOILERPLATE)))
     )
 
 

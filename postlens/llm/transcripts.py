@@ -84,7 +84,8 @@ def fit(labelled: DataFrame) -> SpeakerModel:
 
     Counts are summed over all transcripts on the cluster; the driver gets
     one row for each pair of states, marker word and shape. Lines without a
-    role are left out. Raises ``ValueError`` if there are none with one.
+    role are left out. Without any other, all of a transcript is one turn of
+    a speaker without a name.
     """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,10 +106,7 @@ def fit(labelled: DataFrame) -> SpeakerModel:
     known = {row.b for row in common.collect()} | {NO_MARKER}
     marker = F.when((F.col("kind") != "marker") | F.col("b").isin(list(known)), F.col("b")).otherwise(OTHER_MARKER)
     rows = found.groupBy("kind", "a", marker.alias("b")).agg(F.sum("count").alias("n")).collect()
-    names = sorted({row.a for row in rows if row.kind == "shape"})
-    if not names:
-        raise ValueError("no labelled lines")
-    roles = sorted({name[1:] for name in names})
+    roles = sorted({row.a[1:] for row in rows if row.kind == "shape"}) or [""]
     states = [(role, opens) for role in roles for opens in (True, False)]
     place = {f"{int(opens)}{role}": i for i, (role, opens) in enumerate(states)}
     moves = np.full((len(states), len(states)), SMOOTHING)
@@ -124,6 +122,8 @@ def fit(labelled: DataFrame) -> SpeakerModel:
             first[place[row.b]] += row.n
     for i, (role, _) in enumerate(states):  # a turn goes on only with its own speaker
         moves[i, [j for j, (other, opens) in enumerate(states) if not opens and other != role]] = 0
+    if not rows:
+        moves[:, 0] = 0
     with np.errstate(divide="ignore"):
         first, moves = np.log(first / first.sum()), np.log(moves / moves.sum(axis=1, keepdims=True))
         shares = {kind: sum(values.values()) for kind, values in seen.items()}

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -161,8 +162,31 @@ def test_speakers_are_recovered(spark):
     for row in transcripts.parse(chats.where("id >= 40").union(more), model).collect():
         assert [t.role for t in row.turns] == (["user", "bot"] * 3 if row.id < 900 else [])
         assert row.chat.startswith("<|user|>\nHow does it work?\n<|bot|>\nLike this:\nstep") or row.id >= 900
-    with pytest.raises(ValueError, match="no labelled lines"):
-        transcripts.fit(chats.where(F.lit(False)))
+    untaught = transcripts.fit(chats.where(F.lit(False)))
+    assert untaught.turns("User: one\ntwo\n\nBot: three") == [{"role": "", "text": "User: one\ntwo\n\nBot: three"}]
+    assert transcripts.parse(chats.where(F.lit(False)), untaught).count() == 0
+
+
+def test_viterbi_finds_the_likeliest_of_all_paths():
+    draw = np.random.default_rng(5)
+    states = [("a", True), ("a", False), ("b", True)]
+    markers, shapes = ({k: draw.normal(size=3) for k in kinds} for kinds in (("", "?", "x", "y"), ("blank", "question", "long", "short")))
+    model = transcripts.SpeakerModel(states, draw.normal(size=3), draw.normal(size=(3, 3)), markers, shapes)
+    for _ in range(50):
+        lines = [str(draw.choice(["x: hello", "y: why?", "", "z: so", "plain"])) for _ in range(6)]
+        seen = [markers.get(transcripts._marker(x)[0], markers["?"]) + shapes[transcripts._shape(x)] for x in lines]
+
+        def score(path):
+            return model.first[path[0]] + sum(model.moves[a, b] for a, b in zip(path, path[1:])) + sum(s[k] for s, k in zip(seen, path))
+
+        assert np.isclose(score(model.path(lines)), max(map(score, product(range(3), repeat=6))))
+
+
+def test_texts_without_a_letter_have_no_language(spark):
+    docs = spark.createDataFrame([(t, "x") for t in ("½ ²", "③", "12 + 3", "", None, "ab", "é")], "text string, Language string")
+    found = language.identify(docs, {"aa": b"abab", "bb": b"cdcd"})
+    assert [r.language != "und" for r in found.collect()] == [False] * 5 + [True] * 2
+    assert language.fit(docs.where("false"), label="Language") == {} and language.identify(docs.where("false"), {}).count() == 0
 
 
 def test_pipeline_stages_hand_on_documents(spark, tmp_path):

@@ -46,6 +46,9 @@ def test_lines_go_before_documents(spark):
         f"{prose}\nHome | News | Sport | Weather | Travel | Contact |\nIt fell by noon.": (True, f"{prose}\nIt fell by noon."),
         " ".join(f"{w}***" for w in prose.split()): (False, ""),
         prose.upper(): (False, ""),
+        f"{prose}\nSign in to read more\nAccept all cookies": (True, prose),
+        f"{prose}\nThe court found that the privacy policy was unclear.": (True, f"{prose}\nThe court found that the privacy policy was unclear."),
+        f"{prose}\n| town | level |\n|---|---|\n| Ulm | 3 |": (True, f"{prose}\n| town | level |\n|---|---|\n| Ulm | 3 |"),
         f"A heading\n\n{prose}\n- an item": (True, f"A heading\n\n{prose}\n- an item"),
     }
     table = spark.createDataFrame([(text,) for text in cases], "text string")
