@@ -92,9 +92,13 @@ def _term(word: Column) -> Column:
     return F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
 
 
+#: What lies between two terms: a run without letters and digits that holds a blank.
+_BETWEEN = rf"[^\p{{L}}\p{{N}}]*[{BLANKS}][^\p{{L}}\p{{N}}]*"
+
+
 def _terms(text: Column) -> Column:
-    """The different terms of a text."""
-    return F.array_distinct(F.transform(F.array_distinct(words_of(text)), _term))
+    """The different terms of a text, and an empty one."""
+    return F.array_distinct(F.split(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), _BETWEEN))
 
 
 def _entity(span: Column) -> Column:
