@@ -43,13 +43,13 @@ AGREEING = 0.25
 SHARED_PART = 20
 
 #: N-grams in a block of rows: bounds a task's memory.
-BLOCK_GRAMS = 1_000_000
+BLOCK_GRAMS = 500_000
 
 #: Rows up to which a table is broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 500_000
 
 #: Distinct words whose hashes a worker remembers.
-MOST_WORDS = 500_000
+MOST_WORDS = 100_000
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
@@ -200,11 +200,15 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     @F.arrow_udf("n_shingles long, row long, firsts array<long>, least int")
     def measured(texts: pa.Array) -> pa.Array:
-        rows = [grams(text.as_py(), n) for text in texts.cast(pa.large_binary())]
-        names = [xxhash.xxh3_64_intdigest(row.tobytes()) - (1 << 63) if len(row) else None for row in rows]
-        firsts = [first_grams(row, percent) for row in rows]
-        columns = [pa.array(map(len, rows), pa.int64()), pa.array(names, pa.int64()), pa.array([f for f, _ in firsts], pa.list_(pa.int64())),
-                   pa.array([least for _, least in firsts], pa.int32())]
+        sizes, names, firsts, least = [], [], [], []
+        for text in texts.cast(pa.large_binary()):
+            row = grams(text.as_py(), n)
+            first, shared = first_grams(row, percent)
+            sizes.append(len(row))
+            names.append(xxhash.xxh3_64_intdigest(row.tobytes()) - (1 << 63) if len(row) else None)
+            firsts.append(first.copy())  # so that the whole row can go
+            least.append(shared)
+        columns = [pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(firsts, pa.list_(pa.int64())), pa.array(least, pa.int32())]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "row", "firsts", "least"])
 
     @F.arrow_udf("keys array<long>, least int")
