@@ -10,6 +10,9 @@ every two documents. Only a sliver of that product is worked out:
 * The columns are cut into so many groups that two rows that link must agree
   throughout in some group, whatever their differences. Rows that agree in
   no group are discarded, and the rest fall into clusters.
+* Stock phrases chain rows that have little else in common, the more so the
+  more rows there are. A large cluster is therefore split again by the n-grams
+  that are rarest in it, as only rows that link share several of these.
 * A cluster's product is worked out in blocks of bounded size, row by row,
   over the rows that share one of its rarest n-grams there.
 
@@ -27,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.columns import small
@@ -187,6 +190,22 @@ def block_links(names: np.ndarray, rows: list[np.ndarray], percent: int) -> list
     return links
 
 
+def rarest_shared(keys: DataFrame, percent: int) -> DataFrame:
+    """The rarest n-grams of each row, as far as other rows have them, and how many
+    of them it must share with a row that it links to: row, least, key.
+
+    ``keys`` has row, its size and one of its n-grams as key. This is the rule
+    of ``first_grams`` with the n-grams in order of the rows that have them.
+    """
+    overlap = F.ceil(F.col("size") * percent / 100)
+    keys = keys.withColumn("members", F.count("*").over(Window.partitionBy("key"))).where("members > 1")
+    row = Window.partitionBy("row")
+    keys = keys.withColumn("place", F.row_number().over(row.orderBy("members", "key"))).withColumn("held", F.count("*").over(row))
+    # The n-grams that no other row has come first; they leave fewer places to the others.
+    keys = keys.where(F.col("place") <= F.col("held") - overlap + F.floor(F.col("size") / SHARED_PART) + 1)
+    return keys.select("row", (F.floor(overlap / SHARED_PART) + 1).cast("int").alias("least"), "key")
+
+
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
 
@@ -237,14 +256,28 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         groups = keys.groupBy("key").agg(F.min("row").alias("first"), F.count("*").alias("members")).where("members > 1")
         return keys.join(groups.select("key", "first").hint("merge"), "key")
 
-    able = in_common(keys).groupBy("row", "least").agg(F.count("*").alias("shared")).where("shared >= least").select("row")
-    keys = keys.select("row", "key").join(small(stored(able, "able"), BROADCAST_ROWS), "row", "left_semi")
-    clusters = stored(components(in_common(keys).select("row", "first")), "clusters")
+    def clustered(keys: DataFrame) -> DataFrame:
+        able = in_common(keys).groupBy("row", "least").agg(F.count("*").alias("shared")).where("shared >= least").select("row")
+        keys = keys.select("row", "key").join(small(stored(able, "able"), BROADCAST_ROWS), "row", "left_semi")
+        clusters = stored(components(in_common(keys).select("row", "first")), "clusters")
+        return stored(near.join(clusters, near["row"] == clusters["node"]).drop("node"), "chosen")
+
+    def in_blocks(chosen: DataFrame) -> DataFrame:
+        blocks = chosen.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_GRAMS).cast("int").alias("blocks"))
+        return chosen.join(small(blocks, BROADCAST_ROWS), "component")
+
+    @F.arrow_udf("array<long>")
+    def all_grams(texts: pa.Array) -> pa.Array:
+        return pa.array([grams(text.as_py(), n).view(np.int64) for text in texts.cast(pa.large_binary())], pa.list_(pa.int64()))
+
+    chosen = in_blocks(clustered(keys))
+    large = chosen.where("blocks > 1").select("row", "doc_id", "size")
+    if not large.isEmpty():
+        texts = docs.select("doc_id", "text").join(small(large, BROADCAST_ROWS), "doc_id")
+        rarest = stored(rarest_shared(texts.select("row", "size", F.explode(all_grams("text")).alias("key")), percent), "rarest")
+        chosen = in_blocks(stored(chosen.where("blocks = 1").drop("blocks").unionByName(clustered(rarest)), "chosen"))
 
-    # Large clusters are cut into blocks of rows, and each two blocks meet once.
-    chosen = stored(near.join(clusters, near["row"] == clusters["node"]).drop("node"), "chosen")
-    blocks = chosen.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_GRAMS).cast("int").alias("blocks"))
-    chosen = chosen.join(small(blocks, BROADCAST_ROWS), "component")
+    # Clusters that are still large are cut into blocks of rows, and each two blocks meet once.
     own = F.pmod(F.col("row"), F.col("blocks")).cast("int")
     with_grams = docs.select("doc_id", "text").join(small(chosen, BROADCAST_ROWS), "doc_id")
 

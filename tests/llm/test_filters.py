@@ -119,6 +119,19 @@ def test_rows_without_an_id_join_no_group(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (3, 3), (4, 4)]
 
 
+def test_rows_with_only_stock_phrases_in_common_stay_out_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_GRAMS", 1000)
+    tables, store = {}, near_copies.stored
+    monkeypatch.setattr(near_copies, "stored", lambda table, name: tables.setdefault(name, []).append(store(table, name)) or tables[name][-1])
+    # Made-up texts: three quarters of each are the same passage; the last is the first with another end.
+    stock = " ".join(f"stock{i}" for i in range(150))
+    rows = [(i, f"{stock} " + " ".join(f"own{i}-{j}" for j in range(50))) for i in range(40)]
+    rows.append((40, rows[0][1] + " end"))
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 40 for i in range(41)}
+    assert {r.doc_id for r in tables["chosen"][-1].collect()} == {0, 40}
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert near_copies.near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
