@@ -3,19 +3,19 @@
 Vectors are packed into R-trees by sort-tile-recursive packing: sorted by
 one coordinate and cut into slabs, each slab by the next, down to leaves of
 neighbours. The box around a leaf bounds each coordinate, and so the inner
-product of any vector in it with an anchor. Leaves are searched best first;
-those whose bounds miss the window of wanted scores, or lie below the k-th
-score found, are skipped.
+product of any vector in it with an anchor. Each search begins with the leaf
+that promises most; leaves whose bounds miss the window of wanted scores, or
+lie below the k-th score found, are skipped. Many searches visit a leaf at
+once, so that their scores are one matrix product.
 
 Spark sorts all vectors by their first coordinate, so each batch of rows that
 a task reads is a slab; the task packs it into a tree and searches it for a
 block of anchors. Blocks of anchors have a fixed size and are searched for
-one after another. Only the k best of each anchor and batch are shuffled.
+one after another. At most the k best of each anchor and batch are shuffled.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from functools import partial
 
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from postlens.llm.storage import stored
 from postlens.sources import workspace
 
-#: Vectors in a leaf, and searches that are sent to all tasks at once.
-LEAF, SEARCHES = 256, 4096
+#: Vectors in a leaf, searches that are sent to all tasks at once, and those that visit a leaf together.
+LEAF, SEARCHES, TOGETHER = 256, 4096, 256
 
 _FOUND = "search long, id long, score long"
 
@@ -48,38 +48,69 @@ def pack(vectors: np.ndarray) -> list[np.ndarray]:
     return leaves
 
 
-def search(vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray, searches: dict[str, np.ndarray], k: int, same: bool
-           ) -> tuple[list[int], list[int], list[int]]:
+def search(vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray, searches: dict[str, np.ndarray], k: int, same: bool,
+           best: np.ndarray | None = None) -> tuple[list[int], list[int], list[int]]:
     """The k best rows for each search: its number, their ids and scores.
 
     A search has a vector, the id and label of its anchor, and the least and
     most score wanted. With ``same`` it looks for other rows of the anchor's
     label, else for rows of other labels. Equal scores go by smaller id.
+    ``best`` holds the k best scores that each search found in other rows
+    (-inf: none yet) and is brought up to date; rows below them are left out.
     """
+    best = np.full((len(searches["search"]), k), -np.inf) if best is None else best
     leaves = pack(vectors)
-    low, high = (np.array([bound(vectors[rows], axis=0) for rows in leaves]) for bound in (np.min, np.max))
+    boxes = [np.array([bound(vectors[rows], axis=0) for rows in leaves]) for bound in (np.min, np.max)]
+    found: tuple[list[int], list[int], list[int]] = ([], [], [])
+    for start in range(0, len(best), TOGETHER):
+        part = slice(start, start + TOGETHER)
+        some = {name: values[part] for name, values in searches.items()}
+        who, rows, scores = _search_together(vectors, ids, labels, leaves, boxes, some, k, same, best[part])
+        for column, values in zip(found, (some["search"][who], ids[rows], scores.astype(np.int64))):
+            column.extend(values.tolist())
+    return found
+
+
+def _search_together(vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray, leaves: list[np.ndarray], boxes: list[np.ndarray],
+                     searches: dict[str, np.ndarray], k: int, same: bool, best: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``search`` for a few searches, which visit a leaf together: their places, rows and scores."""
+    low, high = boxes
     up, down = np.maximum(searches["vector"], 0), np.minimum(searches["vector"], 0)
     most, least = up @ high.T + down @ low.T, up @ low.T + down @ high.T
-    found: tuple[list[int], list[int], list[int]] = ([], [], [])
-    for i, vector in enumerate(searches["vector"]):
-        wanted_low, wanted_high, label = searches["low"][i], searches["high"][i], searches["label"][i]
-        in_reach = np.flatnonzero((most[i] >= wanted_low) & (least[i] <= wanted_high))
-        queue = [(-min(most[i, leaf], wanted_high), leaf) for leaf in in_reach.tolist()]
-        heapq.heapify(queue)
-        scores, rows = np.empty(0), np.empty(0, np.int64)
+    in_reach = (most >= searches["low"][:, None]) & (least <= searches["high"][:, None])
+    promising = np.where(in_reach, np.minimum(most, searches["high"][:, None]), -np.inf).argmax(axis=1)
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+
+    def visit(leaf: int, who: np.ndarray) -> None:
+        rows = leaves[leaf]
+        scores = searches["vector"][who] @ vectors[rows].T
+        fits = (scores >= np.maximum(searches["low"], best[:, 0])[who, None]) & (scores <= searches["high"][who, None])
+        own_label = labels[rows] == searches["label"][who, None]
+        fits &= own_label & (ids[rows] != searches["id"][who, None]) if same else ~own_label
+        hit = fits.any(axis=1)
+        if hit.any():
+            who, fits, scores = who[hit], fits[hit], scores[hit]
+            at, column = np.nonzero(fits)
+            found.append((who[at], rows[column], scores[at, column]))
+            # The k-th best score comes first.
+            best[who] = np.partition(np.hstack([best[who], np.where(fits, scores, -np.inf)]), -k, axis=1)[:, -k:]
+
+    # Each search begins with its most promising leaf, which spares it most others.
+    for leaf in np.unique(promising).tolist():
+        visit(leaf, np.flatnonzero((promising == leaf) & in_reach[:, leaf]))
+    for leaf in np.argsort(-most.max(axis=0)).tolist():
         # A leaf that can only tie with the k-th may still hold a smaller id.
-        while queue and (len(rows) < k or -queue[0][0] >= scores[-1]):
-            leaf = leaves[heapq.heappop(queue)[1]]
-            own = vectors[leaf] @ vector
-            fits = (own >= wanted_low) & (own <= wanted_high)
-            fits &= (labels[leaf] == label) & (ids[leaf] != searches["id"][i]) if same else labels[leaf] != label
-            if fits.any():
-                scores, rows = np.append(scores, own[fits]), np.append(rows, leaf[fits])
-                best = np.lexsort((ids[rows], -scores))[:k]
-                scores, rows = scores[best], rows[best]
-        for column, values in zip(found, ([int(searches["search"][i])] * len(rows), ids[rows].tolist(), scores.astype(np.int64).tolist())):
-            column.extend(values)
-    return found
+        who = np.flatnonzero(in_reach[:, leaf] & (promising != leaf) & (most[:, leaf] >= best[:, 0]))
+        if len(who):
+            visit(leaf, who)
+
+    who, rows, scores = (np.concatenate(column) for column in zip(*found))
+    kept = scores >= best[who, 0]
+    who, rows, scores = who[kept], rows[kept], scores[kept]
+    order = np.lexsort((ids[rows], -scores, who))
+    who, rows, scores = who[order], rows[order], scores[order]
+    first = np.arange(len(who)) - np.searchsorted(who, who) < k
+    return who[first], rows[first], scores[first]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -88,9 +119,10 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _search_batches(searches: dict[str, np.ndarray], k: int, same: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    best = np.full((len(searches["search"]), k), -np.inf)
     for batch in batches:
         if len(batch):
-            found = search(_matrix(batch["vector"]), batch["id"].to_numpy(), batch["label"].to_numpy(), searches, k, same)
+            found = search(_matrix(batch["vector"]), batch["id"].to_numpy(), batch["label"].to_numpy(), searches, k, same, best)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["search", "id", "score"])
 
 

@@ -75,3 +75,23 @@ def test_boxes_spare_most_leaves():
     most = np.maximum(anchor, 0) @ high.T + np.minimum(anchor, 0) @ low.T
     tenth = np.sort(vectors @ anchor)[-10]
     assert (most >= tenth).mean() < 0.2
+
+
+def test_searches_visit_leaves_together():
+    draw, visits = np.random.default_rng(4), []
+    vectors = np.floor(draw.normal(0, 100, (4000, 16)))
+    ids, labels = np.arange(4000), draw.integers(0, 3, 4000)
+    n = 400
+    wanted = {"search": ids[:n], "id": ids[:n], "label": labels[:n], "vector": vectors[:n], "low": np.full(n, -np.inf), "high": np.full(n, 90_000.0)}
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            visits.append(1)
+            return np.asarray(self) @ np.asarray(other)
+
+    found = hard_negatives.search(vectors.view(Counted), ids, labels, wanted | {"vector": vectors[:n].view(Counted)}, 5, False)
+    scores = vectors[:n] @ vectors.T
+    want = [(i, j, int(scores[i, j])) for i in range(n)
+            for j in sorted(np.flatnonzero((labels != labels[i]) & (scores[i] <= 90_000)).tolist(), key=lambda j: (-scores[i, j], j))[:5]]
+    assert [*zip(*found)] == want
+    assert len(visits) < n
