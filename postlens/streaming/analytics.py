@@ -139,7 +139,8 @@ class LeadersPublisher:
         newest = rows.groupBy("kind", "key").agg(F.max("count").alias("count"))
         most = F.element_at(F.create_map(*[F.lit(x) for item in domains.SNAPSHOT_SIZES.items() for x in item]), F.col("kind"))
         leaders = top_k_per_group(newest, "kind", max(domains.SNAPSHOT_SIZES.values()), "key").where(F.col("rank") <= most)
-        leaders.coalesce(1).write.mode("overwrite").parquet(self._path(batch_id))
+        # Not coalesced: one task would then rank all keys.
+        leaders.repartition(1).write.mode("overwrite").parquet(self._path(batch_id))
         kept = self.leaders(spark, batch_id)
         for kind, sink in self.sinks.items():
             message = encode_snapshot(kept.where(F.col("kind") == kind), kind, "key")

@@ -55,7 +55,8 @@ class RisingTagsSink:
         # An hour in which nothing rises any more gets an empty ranking.
         empty = F.array().cast(entries.schema["entries"].dataType)
         rankings = ranked_hours.join(entries, "hour", "left").select("hour", F.coalesce("entries", empty).alias("entries"))
-        self.rankings.write(rankings.coalesce(1), batch_id)
+        # Not coalesced: one task would then rank all hours.
+        self.rankings.write(rankings.repartition(1), batch_id)
 
     def rising(self, spark: SparkSession, batch_id: int | None) -> DataFrame:
         """The rankings after a trigger: hour (its start), rank, word, count, previous."""

@@ -88,6 +88,16 @@ def test_only_touched_hours_are_ranked_again(spark, tmp_path):
     assert sink.counts.changed(spark, last).count() == 2
 
 
+def test_ranking_is_not_left_to_one_task(spark, tmp_path, monkeypatch):
+    plans, write = [], changes.ChangeTable.write
+    monkeypatch.setattr(changes.ChangeTable, "write", lambda table, rows, batch_id: (
+        plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(table, rows, batch_id)))
+    source = str(tmp_path / "records")
+    _land(spark, _records(50, seed=7), source)
+    _run(spark, source, str(tmp_path / "out"))
+    assert len(plans) == 2 and "Window" in plans[1] and "Coalesce" not in plans[1]
+
+
 def test_change_table_reads_few_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(changes, "FAN", 3)
     table = changes.ChangeTable(str(tmp_path / "table"), ["key"], "key BIGINT, value STRING")
