@@ -14,7 +14,10 @@ every two documents. Only a sliver of that product is worked out:
   more rows there are. A large cluster is therefore split again by the n-grams
   that are rarest in it, as only rows that link share several of these.
 * A cluster's product is worked out in blocks of bounded size, row by row,
-  over the rows that share one of its rarest n-grams there.
+  over the rows that share one of its rarest n-grams there. What is still a
+  large cluster is a large group of near copies, as a rule: blocks drawn at
+  random connect most of it, and only rows that may link to another part of
+  it than their own meet all others.
 
 A block reports a link only where it joins what wasn't connected yet, so
 a large group of copies gives about as many links as it has members. The
@@ -30,7 +33,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.columns import small
@@ -192,7 +195,7 @@ def block_links(names: np.ndarray, rows: list[np.ndarray], percent: int) -> list
 
 def rarest_shared(keys: DataFrame, percent: int) -> DataFrame:
     """The rarest n-grams of each row, as far as other rows have them, and how many
-    of them it must share with a row that it links to: row, least, key.
+    of them it must share with a row that it links to: row, least, keys.
 
     ``keys`` has row, its size and one of its n-grams as key. This is the rule
     of ``first_grams`` with the n-grams in order of the rows that have them.
@@ -203,7 +206,7 @@ def rarest_shared(keys: DataFrame, percent: int) -> DataFrame:
     keys = keys.withColumn("place", F.row_number().over(row.orderBy("members", "key"))).withColumn("held", F.count("*").over(row))
     # The n-grams that no other row has come first; they leave fewer places to the others.
     keys = keys.where(F.col("place") <= F.col("held") - overlap + F.floor(F.col("size") / SHARED_PART) + 1)
-    return keys.select("row", (F.floor(overlap / SHARED_PART) + 1).cast("int").alias("least"), "key")
+    return keys.groupBy("row", (F.floor(overlap / SHARED_PART) + 1).cast("int").alias("least")).agg(F.collect_list("key").alias("keys"))
 
 
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -250,15 +253,15 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     # Rows that agree in enough column groups with others are linked to a group's first such row.
     texts = docs.select("doc_id", "text").join(small(near, BROADCAST_ROWS), "doc_id")
     keys = stored(texts.select("row", grouped("text").alias("s")).select("row", "s.*"), "keys")
-    keys = keys.select("row", "least", F.explode("keys").alias("key"))
 
     def in_common(keys: DataFrame) -> DataFrame:
+        keys = keys.select("row", "least", F.explode("keys").alias("key"))
         groups = keys.groupBy("key").agg(F.min("row").alias("first"), F.count("*").alias("members")).where("members > 1")
         return keys.join(groups.select("key", "first").hint("merge"), "key")
 
     def clustered(keys: DataFrame) -> DataFrame:
         able = in_common(keys).groupBy("row", "least").agg(F.count("*").alias("shared")).where("shared >= least").select("row")
-        keys = keys.select("row", "key").join(small(stored(able, "able"), BROADCAST_ROWS), "row", "left_semi")
+        keys = keys.join(small(stored(able, "able"), BROADCAST_ROWS), "row", "left_semi")
         clusters = stored(components(in_common(keys).select("row", "first")), "clusters")
         return stored(near.join(clusters, near["row"] == clusters["node"]).drop("node"), "chosen")
 
@@ -277,24 +280,40 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         rarest = stored(rarest_shared(texts.select("row", "size", F.explode(all_grams("text")).alias("key")), percent), "rarest")
         chosen = in_blocks(stored(chosen.where("blocks = 1").drop("blocks").unionByName(clustered(rarest)), "chosen"))
 
-    # Clusters that are still large are cut into blocks of rows, and each two blocks meet once.
-    own = F.pmod(F.col("row"), F.col("blocks")).cast("int")
-    with_grams = docs.select("doc_id", "text").join(small(chosen, BROADCAST_ROWS), "doc_id")
-
     @F.arrow_udf("binary")
     def gram_bytes(texts: pa.Array) -> pa.Array:
         return pa.array([grams(text.as_py(), n).tobytes() for text in texts.cast(pa.large_binary())], pa.binary())
 
-    with_grams = with_grams.select("component", "blocks", own.alias("own"), "row", gram_bytes("text").alias("grams"))
-    met = with_grams.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "row", "grams")
-
     def product(block: pa.Table) -> pa.Table:
         found = [np.frombuffer(x.as_py(), np.uint64) for x in block.column("grams")]
         links = block_links(block.column("row").to_numpy(), found, percent)
         return pa.table({"u": pa.array([u for u, _ in links], pa.int64()), "v": pa.array([v for _, v in links], pa.int64())})
 
-    linked = components(met.groupBy("component", "a", "b").applyInArrow(product, "u long, v long"))
+    def links_in(chosen: DataFrame, places: Column) -> DataFrame:
+        """Links within blocks; ``places`` are the blocks of a row, each a pair of numbers."""
+        met = docs.select("doc_id", "text").join(small(chosen, BROADCAST_ROWS), "doc_id")
+        met = met.select("component", "blocks", "row", gram_bytes("text").alias("grams"))
+        met = met.select("component", F.explode(places).alias("place"), "row", "grams")
+        return met.groupBy("component", "place").applyInArrow(product, "u long, v long")
+
+    own = F.pmod(F.col("row"), F.col("blocks")).cast("int")
+    other = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
+    copies, links = chosen.where("blocks > 1"), []
+    if not copies.isEmpty():
+        # Each row is in two blocks, which have few rows in common, so these connect what is alike throughout.
+        links.append(stored(links_in(copies, F.array(F.struct(F.lit(0).alias("a"), own.alias("b")), F.struct(F.lit(1).alias("a"), other.alias("b")))), "drawn"))
+        parts = stored(components(links[0]).select(F.col("node").alias("row"), F.col("component").alias("part")), "parts")
+        keys = rarest.join(small(copies.select("row"), BROADCAST_ROWS), "row", "left_semi").join(small(parts, BROADCAST_ROWS), "row", "left")
+        keys = keys.select("row", "least", F.coalesce("part", "row").alias("part"), F.explode("keys").alias("key"))
+        between = keys.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
+        apart = keys.join(between.hint("merge"), "key").groupBy("row", "least").agg(F.count("*").alias("shared")).where("shared >= least")
+        apart = copies.drop("blocks").join(small(stored(apart.select("row"), "open"), BROADCAST_ROWS), "row", "left_semi")
+        chosen = in_blocks(stored(chosen.where("blocks = 1").drop("blocks").unionByName(apart), "chosen"))
+
+    # Each two blocks of a cluster meet once.
+    meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(own, i).alias("a"), F.greatest(own, i).alias("b")))
+    links.append(links_in(chosen, meetings))
+    linked = components(functools.reduce(DataFrame.union, links))
     linked = stored(linked, "linked")
     named = rows.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("row")).alias("row")).join(small(linked, BROADCAST_ROWS), F.col("row") == F.col("node"), "left")
     named = named.select("doc_id", "n_shingles", F.coalesce("component", "row").alias("part"))

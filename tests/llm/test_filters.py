@@ -144,6 +144,36 @@ def test_large_clusters_meet_block_by_block(spark, monkeypatch):
     assert {r.component_id for r in near_copies.near_copies(table, 3, 90).collect()} == {0}
 
 
+def test_a_large_group_of_near_copies_grows_by_its_rows_alone(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_GRAMS", 2000)
+    tables, store = {}, near_copies.stored
+    monkeypatch.setattr(near_copies, "stored", lambda table, name: tables.setdefault(name, []).append(store(table, name)) or tables[name][-1])
+    # Made-up texts: one letter with a word changed in each copy, and one with its end changed that links to few of them.
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join([*words[: i % 100], f"new{i}", *words[i % 100 + 1 :]])) for i in range(300)]
+    rows.append((300, " ".join([*words[:91], *(f"end{i}" for i in range(9))])))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.near_copies(table, 3, 80).collect()}
+    assert found == _groups(rows, 3, 80)
+    assert tables["rarest"][0].count() <= len(rows)
+    assert tables["chosen"][-1].count() < len(rows) / 10
+
+
+def test_large_clusters_are_exactly_the_linked_documents(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_GRAMS", 400)
+    draw = random.Random(8)
+    bases = [[f"w{draw.randrange(40)}" for _ in range(60)] for _ in range(2)]
+    rows = []
+    for i in range(150):
+        words = list(bases[i % 2])
+        for _ in range(draw.randrange(6)):
+            words[draw.randrange(len(words))] = f"w{draw.randrange(40)}"
+        rows.append((i, " ".join(words)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.near_copies(table, 3, 80).collect()}
+    assert found == _groups(rows, 3, 80)
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
