@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postlens.llm.columns import packed, unpacked
-from postlens.llm.piece_ids import PieceIds, id_lists
+from postlens.llm.piece_ids import TEXTS_AT_A_TIME, PieceIds, id_lists
 from postlens.llm.word_split import WordSplitter, byte_symbols
 
 #: Moves a word's last character into a range of its own, so that one
@@ -32,7 +32,7 @@ WORD_END = 0x1000
 
 END_OF_TIME = 1 << 60
 
-#: Token pairs whose compatibility a worker remembers.
+#: Token pairs whose compatibility a task remembers.
 MAX_PAIRS = 500_000
 
 
@@ -46,7 +46,7 @@ class WordBpe:
     def __init__(self, path: str):
         splitter = WordSplitter(path)
         self._words_of = splitter.split
-        model = splitter.spec["model"]
+        model = splitter.spec.pop("model")  # large, and only needed here
         suffix = model.get("end_of_word_suffix")
         if model["type"] != "BPE" or not suffix:
             raise ValueError(f"{path} isn't a BPE over words with a word-end suffix")
@@ -73,6 +73,11 @@ class WordBpe:
         # A token that its own letters never merge into can't be part of any encoding.
         self._ids = {s: i for s, i in self._ids.items() if i not in self._parts or self._made(i)}
 
+    def forget(self) -> None:
+        """Drop what encoding has taught so far; results do not change."""
+        self._fits.clear()
+        self._spines.clear()
+
     def _spine(self, token: int, side: int) -> list[tuple[int, int]]:
         """Pieces that stand at one edge (0 left, 1 right) of ``token`` while it is built, with
         the rank of the merge that ends each."""
@@ -160,9 +165,27 @@ def _vocabulary(path: str) -> pa.Array:
 
 
 @functools.cache
-def _piece_ids(path: str) -> PieceIds:
-    """One encoder for each file and Python worker; what it has learned serves later tasks too."""
-    return PieceIds(WordBpe(path).encode_pieces)
+def _word_bpe(path: str) -> WordBpe:
+    """One encoder for each file and Python worker: reading the file takes a second."""
+    return WordBpe(path)
+
+
+def _id_lists(batches: Iterator[pa.Array], path: str) -> Iterator[pa.ListArray]:
+    """The ids of a task's texts, some texts at a time.
+
+    Python workers outlive a task and serve other operators next. So what
+    this one has learned about its words goes when it ends.
+    """
+    words = _word_bpe(path)
+    known = PieceIds(words.encode_pieces)
+    try:
+        for texts in batches:
+            for start in range(0, len(texts), TEXTS_AT_A_TIME):
+                yield id_lists(known.encode(texts.slice(start, TEXTS_AT_A_TIME)))
+    finally:
+        del known
+        words.forget()
+        pa.default_memory_pool().release_unused()
 
 
 def _texts(lists: pa.ListArray, path: str) -> pa.Array:
@@ -180,8 +203,8 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", output: str
     """
 
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        return id_lists(_piece_ids(tokenizer_path).encode(texts))
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _id_lists(batches, tokenizer_path)
 
     work = docs.select(packed(docs), ids(docs[text]).alias("ids"))
     return work.select(unpacked(docs, {output: F.col("ids")}))
@@ -211,9 +234,9 @@ def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Data
     """
 
     @F.arrow_udf("ids array<int>, decoded string")
-    def both(texts: pa.Array) -> pa.Array:
-        lists = id_lists(_piece_ids(tokenizer_path).encode(texts))
-        return pa.StructArray.from_arrays([lists, _texts(lists, tokenizer_path)], ["ids", "decoded"])
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in _id_lists(batches, tokenizer_path):
+            yield pa.StructArray.from_arrays([lists, _texts(lists, tokenizer_path)], ["ids", "decoded"])
 
     work = docs.select(packed(docs), both(docs[text]).alias("found"))
     return work.select(unpacked(docs, {"ids": F.col("found.ids"), "decoded": F.col("found.decoded")}))

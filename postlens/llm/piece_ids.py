@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Distinct pieces that a worker remembers: the first it meets, and so the
+#: Distinct pieces that a task remembers: the first it meets, and so the
 #: frequent ones. Others are encoded anew each time; results do not change.
 MAX_PIECES = 500_000
 

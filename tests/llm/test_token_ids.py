@@ -1,5 +1,6 @@
 """BPE ids, decoding and token files against the tokenizers library."""
 
+import gc
 import os
 import random
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postlens.llm import bpe, packed_blocks, token_files
+from postlens.llm.piece_ids import PieceIds
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -38,6 +40,16 @@ def test_ids_and_decoded_text_equal_the_librarys(docs, texts):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_workers_forget_the_words_of_a_task(spark, docs):
+    @F.udf("long")
+    def remembered(_):
+        held = gc.get_objects()
+        return sum(isinstance(o, PieceIds) for o in held) + sum(len(o._fits) + len(o._spines) for o in held if isinstance(o, bpe.WordBpe))
+
+    assert bpe.encode(docs, PATH).agg(F.sum(F.size("ids"))).first()[0] > 0
+    assert spark.range(0, 16, 1, 16).agg(F.sum(remembered("id"))).first()[0] == 0
+
+
 def test_token_files_read_back_in_order(spark, docs, texts, tmp_path):
     library, start = Tokenizer.from_file(PATH), 0
     token_files.write(docs, str(tmp_path / "files"), PATH, end_id=2)
